@@ -1,0 +1,10 @@
+import pytest
+
+from tests.compare import assert_same, duck_frame
+from tidepool.plans import shop
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_hot_items_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same(shop.hot_items(spark, d), duck_frame(shop.HOT_ITEMS_SQL, d))
