@@ -75,13 +75,13 @@ def bucketed(
     keys: Sequence[str],
     order_col: str,
     rows_per_bucket: int,
-    dedup_col: str | None = "seq",
+    dedup_col: str | Sequence[str] | None = "seq",
 ) -> DataFrame:
     """Split hot keys, shuffle once on ``(keys, _bucket)`` and drop repeated ``dedup_col`` there."""
     keys = _cols(keys)
     out = split_hot_keys(df, keys, order_col, rows_per_bucket).repartition(*keys, BUCKET)
     if dedup_col:
-        out = out.dropDuplicates([*keys, BUCKET, dedup_col])
+        out = out.dropDuplicates([*keys, BUCKET, *_cols(dedup_col)])
     return out
 
 
@@ -131,7 +131,7 @@ def running(
     order: Sequence[str],
     aggs: Sequence[Running],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    dedup_col: str | None = "seq",
+    dedup_col: str | Sequence[str] | None = "seq",
     prepared: bool = False,
 ) -> DataFrame:
     """Running aggregates per key in ``order``, exact for any key size.
@@ -209,7 +209,7 @@ def neighbors(
     before: int = 1,
     after: int = 1,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    dedup_col: str | None = "seq",
+    dedup_col: str | Sequence[str] | None = "seq",
     prepared: bool = False,
 ) -> DataFrame:
     """Add ``_prev`` (the ``before`` previous rows, nearest last) and ``_next`` (the ``after`` next

@@ -1,0 +1,35 @@
+"""Fixed-memory sketches expressed as set operations over Spark rows."""
+
+from __future__ import annotations
+
+import math
+from typing import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bloom_parameters(capacity: int, fp_rate: float) -> tuple[int, int]:
+    """Bits and hash count of a Bloom filter holding ``capacity`` members at ``fp_rate``."""
+    bits = int(math.ceil(-capacity * math.log(fp_rate) / (math.log(2) ** 2)))
+    hashes = max(1, int(round(bits / capacity * math.log(2))))
+    return bits, hashes
+
+
+def bloom_new_members(
+    members: DataFrame, group_cols: Sequence[str], member_col: str, order_col: str, capacity: int, fp_rate: float
+) -> DataFrame:
+    """Members that an ordered Bloom filter insertion would report as new.
+
+    Inserting members of a group in ``order_col`` order, a member is new when it sets at least one
+    bit that no earlier member set. A bit is first set by the earliest member hashing to it, so the
+    new members are exactly those that are the earliest for one of their bits. ``members`` must hold
+    one row per (group, member). Positions come from double hashing of two 64-bit hashes.
+    """
+    bits, k = bloom_parameters(capacity, fp_rate)
+    h1 = F.xxhash64(F.col(member_col))
+    h2 = F.xxhash64(F.col(member_col), F.lit("bloom-second-hash"))
+    positions = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(bits)))
+    exploded = members.select(*group_cols, member_col, order_col, F.explode(F.array_distinct(positions)).alias("_bit"))
+    firsts = exploded.groupBy(*group_cols, "_bit").agg(F.min_by(member_col, order_col).alias(member_col))
+    return firsts.select(*group_cols, member_col).distinct()

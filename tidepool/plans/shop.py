@@ -42,3 +42,148 @@ SELECT make_timestamp(u * 1800 * 1000000) AS window_start, make_timestamp((u * 1
        CAST(rank AS INTEGER) AS rank, item_id, item_count
 FROM r WHERE rank <= 3
 """
+
+
+def sql_top_n(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int = 300, delay: int = 2, n: int = 3) -> DataFrame:
+    """Top ``n`` items per one-hour window hopping every 5 minutes, as SQL over named views.
+
+    ``behavior_events`` is the feed with an event-time column ``et``; ``window_cutoffs`` holds, per
+    window end, the first arrival that moved the watermark (``delay`` behind) past it. Three chained
+    views count, rank and filter, the way the ranking would be written by an analyst.
+    """
+    from tidepool.operators.lateness import window_cutoffs
+
+    b = read_table(spark, tables_dir, "behaviors")
+    pv = page_view_rows(b).withColumn("et", F.timestamp_seconds("ts"))
+    pv.createOrReplaceTempView("behavior_events")
+    units = spark.sql(
+        f"SELECT CAST(unix_seconds(w.start) DIV {slide} AS BIGINT) AS _u "
+        f"FROM (SELECT window(et, '{size} seconds', '{slide} seconds') AS w FROM behavior_events)"
+    )
+    cut = window_cutoffs(b.select("seq", "ts"), units, size, slide, delay)
+    cut.select(F.timestamp_seconds(F.col("_u") * slide + size).alias("w_end"), F.col("_first_seq").alias("first_seq")).createOrReplaceTempView("window_cutoffs")
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY VIEW item_window_counts AS
+        SELECT e.item_id, e.w_end, count(*) AS item_count
+        FROM (SELECT item_id, seq, window(et, '{size} seconds', '{slide} seconds').end AS w_end FROM behavior_events) e
+        LEFT JOIN window_cutoffs c ON e.w_end = c.w_end
+        WHERE c.first_seq IS NULL OR c.first_seq > e.seq
+        GROUP BY e.item_id, e.w_end"""
+    )
+    spark.sql(
+        """CREATE OR REPLACE TEMPORARY VIEW ranked_item_counts AS
+        SELECT item_id, w_end, item_count,
+               row_number() OVER (PARTITION BY w_end ORDER BY item_count DESC, item_id ASC) AS rk
+        FROM item_window_counts"""
+    )
+    return spark.sql(f"SELECT item_id, w_end, item_count, CAST(rk AS BIGINT) AS rk FROM ranked_item_counts WHERE rk <= {n}")
+
+
+# Reference SQL (DuckDB) for sql_top_n.
+SQL_TOP_N_SQL = """
+WITH d AS (SELECT DISTINCT seq, item_id, behavior, ts FROM behaviors),
+pm AS (SELECT seq, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d),
+w AS (SELECT d.seq, d.item_id, pm.prior_max,
+             unnest(generate_series(CAST(floor((d.ts - 3600) / 300.0) AS BIGINT) + 1, CAST(floor(d.ts / 300.0) AS BIGINT))) AS u
+      FROM d JOIN pm USING (seq) WHERE d.behavior = 'pv'),
+c AS (SELECT u, item_id, count(*) AS item_count FROM w
+      WHERE prior_max IS NULL OR prior_max < u * 300 + 3600 + 2 GROUP BY u, item_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY u ORDER BY item_count DESC, item_id) AS rk FROM c)
+SELECT item_id, make_timestamp((u * 300 + 3600) * 1000000) AS w_end, item_count, CAST(rk AS BIGINT) AS rk
+FROM r WHERE rk <= 3
+"""
+
+
+def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of page views (distinct deliveries with behavior exactly 'pv')."""
+    b = read_table(spark, tables_dir, "behaviors")
+    return b.where(F.col("behavior") == PAGE_VIEW).agg(F.count_distinct("seq").alias("pv_count"))
+
+
+PAGE_VIEWS_SQL = "SELECT count(DISTINCT seq) AS pv_count FROM behaviors WHERE behavior = 'pv'"
+
+
+def unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct page-view users in arrival order: each user's first page view and the running count.
+
+    The count grows by one at each user's first page view, so ``uv`` is the rank of the user's
+    ``first_seq`` among all users' first page views.
+    """
+    from tidepool.operators.ordering import global_rank
+
+    b = read_table(spark, tables_dir, "behaviors")
+    firsts = b.where(F.col("behavior") == PAGE_VIEW).groupBy("user_id").agg(F.min("seq").alias("first_seq"))
+    return global_rank(firsts, "first_seq", "uv").select("user_id", "first_seq", "uv")
+
+
+UNIQUE_VISITORS_SQL = """
+SELECT user_id, first_seq, row_number() OVER (ORDER BY first_seq) AS uv
+FROM (SELECT user_id, min(seq) AS first_seq FROM behaviors WHERE behavior = 'pv' GROUP BY user_id)
+"""
+
+
+def _hourly_kept(spark: SparkSession, tables_dir: str, size: int, delay: int) -> DataFrame:
+    from tidepool.operators.lateness import UNIT, keep_on_time, window_cutoffs, window_units
+
+    b = read_table(spark, tables_dir, "behaviors")
+    pv = b.where(F.col("behavior") == PAGE_VIEW).select(
+        "seq", "user_id", F.explode(window_units(F.col("ts"), size, size)).alias(UNIT)
+    )
+    cut = window_cutoffs(b.select("seq", "ts"), pv, size, size, delay)
+    return keep_on_time(pv, cut)
+
+
+def hourly_visitors(spark: SparkSession, tables_dir: str, size: int = 3600, delay: int = 5) -> DataFrame:
+    """Exact distinct page-view users per one-hour window, leaving out rows late for the window.
+
+    Repeated deliveries share ``seq`` and user, so distinct users need no separate de-duplication.
+    """
+    kept = _hourly_kept(spark, tables_dir, size, delay)
+    return kept.groupBy("_u").agg(F.count_distinct("user_id").alias("uv")).select(
+        F.timestamp_seconds(F.col("_u") * size).alias("window_start"),
+        F.timestamp_seconds(F.col("_u") * size + size).alias("window_end"),
+        "uv",
+    )
+
+
+HOURLY_VISITORS_SQL = """
+WITH d AS (SELECT DISTINCT seq, user_id, behavior, ts FROM behaviors),
+pm AS (SELECT seq, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d),
+k AS (SELECT d.user_id, CAST(floor(d.ts / 3600.0) AS BIGINT) AS u, pm.prior_max FROM d JOIN pm USING (seq) WHERE d.behavior = 'pv')
+SELECT make_timestamp(u * 3600 * 1000000) AS window_start, make_timestamp((u + 1) * 3600 * 1000000) AS window_end,
+       count(DISTINCT user_id) AS uv
+FROM k WHERE prior_max IS NULL OR prior_max < (u + 1) * 3600 + 5 GROUP BY u
+"""
+
+
+def hourly_visitors_approx(
+    spark: SparkSession, tables_dir: str, size: int = 3600, delay: int = 5, capacity: int = 1_000_000, fp_rate: float = 0.01
+) -> DataFrame:
+    """Distinct page-view users per hour through a Bloom filter sized for ``capacity`` users.
+
+    Users are inserted in order of their first kept page view; a user counts when it sets a bit no
+    earlier user set. So the estimate never exceeds the exact count and misses only users whose
+    bits all collide. The work per window is bounded by the filter size, not the user count.
+    """
+    from tidepool.operators.sketches import bloom_new_members
+
+    kept = _hourly_kept(spark, tables_dir, size, delay)
+    firsts = kept.groupBy("_u", "user_id").agg(F.min("seq").alias("first_seq"))
+    counted = bloom_new_members(firsts, ["_u"], "user_id", "first_seq", capacity, fp_rate)
+    return counted.groupBy("_u").agg(F.count(F.lit(1)).alias("uv_estimate")).select(
+        F.timestamp_seconds(F.col("_u") * size).alias("window_start"),
+        F.timestamp_seconds(F.col("_u") * size + size).alias("window_end"),
+        "uv_estimate",
+    )
+
+
+def catalog_table_scan(spark: SparkSession, tables_dir: str, database: str = "shop", table: str = "behaviors") -> DataFrame:
+    """Store the behaviour feed as a table of a named database in the catalog and read it back by name."""
+    from tidepool.sources.catalog import register_feed_table
+
+    b = read_table(spark, tables_dir, "behaviors")
+    name = register_feed_table(spark, b, database, table)
+    return spark.table(name).select("seq", "user_id", "item_id", "category_id", "behavior", "ts")
+
+
+CATALOG_TABLE_SCAN_SQL = "SELECT seq, user_id, item_id, category_id, behavior, ts FROM behaviors"
