@@ -37,10 +37,14 @@ def split_hot_keys(
     keys: Sequence[str],
     order_col: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    halo: int = 0,
 ) -> DataFrame:
     """Add ``_bucket``: 0 for ordinary keys, a range number of ``order_col`` for hot keys.
 
-    Equal values of ``order_col`` always share a bucket, so ties stay together.
+    Equal values of ``order_col`` always share a bucket, so ties stay together. With ``halo > 0``,
+    a hot row whose order value lies within ``halo`` of the next bucket's start is also copied into
+    that bucket with ``_ctx`` true, so range frames reaching ``halo`` back see it there; buckets
+    are then at least ``halo`` wide.
     """
     keys = _cols(keys)
     hot = (
@@ -55,7 +59,7 @@ def split_hot_keys(
             *keys,
             "_lo",
             F.greatest(
-                F.lit(1),
+                F.lit(max(1, halo)),
                 F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_n")),
             ).cast("long").alias("_width"),
         )
@@ -65,9 +69,28 @@ def split_hot_keys(
     bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width"))
     )
-    return out.withColumn(BUCKET, bucket.cast("long")).withColumn("_hot", F.col("_width").isNotNull()).drop(
-        "_lo", "_width"
-    )
+    out = out.withColumn(BUCKET, bucket.cast("long")).withColumn("_hot", F.col("_width").isNotNull())
+    if halo:
+        next_start = F.col("_lo") + (F.col(BUCKET) + 1) * F.col("_width")
+        copy = F.col("_hot") & (F.col(order_col) >= next_start - F.lit(halo))
+        here = F.struct(F.col(BUCKET).alias("b"), F.lit(False).alias("c"))
+        there = F.struct((F.col(BUCKET) + 1).alias("b"), F.lit(True).alias("c"))
+        out = out.withColumn("_bc", F.explode(F.when(copy, F.array(here, there)).otherwise(F.array(here))))
+        out = out.withColumn(BUCKET, F.col("_bc.b")).withColumn("_ctx", F.col("_bc.c")).drop("_bc")
+    else:
+        out = out.withColumn("_ctx", F.lit(False))
+    return out.drop("_lo", "_width")
+
+
+ALL = "_all"
+
+
+def key_cols(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Keys to scan by; no keys means one global scan, keyed by a constant."""
+    keys = _cols(keys)
+    if keys:
+        return df, keys
+    return df.withColumn(ALL, F.lit(0)), [ALL]
 
 
 def bucketed(
@@ -76,12 +99,17 @@ def bucketed(
     order_col: str,
     rows_per_bucket: int,
     dedup_col: str | Sequence[str] | None = "seq",
+    halo: int = 0,
 ) -> DataFrame:
-    """Split hot keys, shuffle once on ``(keys, _bucket)`` and drop repeated ``dedup_col`` there."""
-    keys = _cols(keys)
-    out = split_hot_keys(df, keys, order_col, rows_per_bucket).repartition(*keys, BUCKET)
+    """Split hot keys, shuffle once on ``(keys, _bucket)`` and drop repeated ``dedup_col`` there.
+
+    With no keys the whole input is one key, which is split by ranges of ``order_col`` as soon as
+    it exceeds ``rows_per_bucket`` rows: a global scan in parallel ranges.
+    """
+    df, keys = key_cols(df, keys)
+    out = split_hot_keys(df, keys, order_col, rows_per_bucket, halo).repartition(*keys, BUCKET)
     if dedup_col:
-        out = out.dropDuplicates([*keys, BUCKET, *_cols(dedup_col)])
+        out = out.dropDuplicates([*keys, BUCKET, *_cols(dedup_col), "_ctx"])
     return out
 
 
@@ -91,7 +119,8 @@ class Running:
 
     kind: ``sum``, ``count``, ``min``, ``max`` (of a value); ``first``/``last`` (value of the first row
     or of the latest row in the frame, NULLs included); ``max_struct``/``min_struct`` (extreme of a
-    struct, NULL structs skipped, which gives ``max_by`` with any tie rule encoded in the struct).
+    struct, NULL structs skipped, which gives ``max_by`` with any tie rule encoded in the struct);
+    ``set`` (sorted distinct non-NULL values).
     exclusive: the frame ends at the previous row instead of the current one.
     """
 
@@ -125,6 +154,28 @@ def _merge(kind: str, carry: Column, row: Column) -> Column:
     raise ValueError(kind)
 
 
+def _set_carry(b: DataFrame, keys: list[str], hot_buckets: DataFrame, a: Running) -> DataFrame:
+    """Distinct values seen in earlier buckets, per hot bucket.
+
+    Each value is placed at the first bucket holding it; a range frame over bucket numbers then
+    gathers, for every bucket, the values first seen before it. Work grows with buckets plus
+    distinct values, not with their product.
+    """
+    part = [*keys, BUCKET]
+    firsts = (
+        b.where(F.col("_hot") & a.expr.isNotNull())
+        .select(*keys, BUCKET, a.expr.alias("_v"))
+        .groupBy(*keys, "_v")
+        .agg(F.min(BUCKET).alias(BUCKET))
+    )
+    marks = hot_buckets.withColumn("_v", F.lit(None).cast(firsts.schema["_v"].dataType))
+    both = firsts.select(*part, "_v").unionByName(marks)
+    w = Window.partitionBy(*keys).orderBy(BUCKET).rangeBetween(Window.unboundedPreceding, -1)
+    return both.select(*part, F.collect_set("_v").over(w).alias(f"_c_{a.name}")).groupBy(*part).agg(
+        F.first(f"_c_{a.name}").alias(f"_c_{a.name}")
+    )
+
+
 def running(
     df: DataFrame,
     keys: Sequence[str],
@@ -133,17 +184,25 @@ def running(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     dedup_col: str | Sequence[str] | None = "seq",
     prepared: bool = False,
+    frame: str = "rows",
 ) -> DataFrame:
     """Running aggregates per key in ``order``, exact for any key size.
 
     ``order`` must order a key's rows totally (for example ``seq``, or ``ts, seq``); its first
-    column decides the buckets. ``prepared`` means ``df`` already went through :func:`bucketed`
-    with the same keys and first order column.
+    column decides the buckets. With ``frame="range"`` the frame runs up to all rows with the same
+    first order value (ties share one result). ``prepared`` means ``df`` already went through
+    :func:`bucketed` with the same keys and first order column. No keys means one global scan.
     """
-    keys, order = _cols(keys), _cols(order)
-    b = df if prepared else bucketed(df, keys, order[0], rows_per_bucket, dedup_col)
+    order = _cols(order)
+    if not prepared:
+        df = bucketed(df, keys, order[0], rows_per_bucket, dedup_col)
+    keys = _cols(keys) or [ALL]
+    b = df.where(~F.col("_ctx"))
     part = [*keys, BUCKET]
-    w_inc = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if frame == "range":
+        w_inc = Window.partitionBy(*part).orderBy(order[0]).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        w_inc = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_exc = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
     rows = b.withColumn("_first_in_bucket", F.row_number().over(Window.partitionBy(*part).orderBy(*order)) == 1)
@@ -153,14 +212,18 @@ def running(
             val = F.first(a.expr).over(w)
         elif a.kind == "last":
             val = F.last(a.expr).over(w)
+        elif a.kind == "set":
+            val = F.collect_set(a.expr).over(w)
         else:
             val = _ROW_AGG[a.kind](a.expr).over(w)
         rows = rows.withColumn(f"_r_{a.name}", val)
 
     # Per hot bucket: the summary of the whole bucket, then combined over earlier buckets.
     ord_struct = F.struct(*[F.col(c) for c in order])
-    summ_exprs = []
+    summ_exprs = [F.count(F.lit(1)).alias("_s_rows")]
     for a in aggs:
+        if a.kind == "set":
+            continue
         if a.kind in ("first", "last"):
             pick = F.min_by if a.kind == "first" else F.max_by
             summ_exprs.append(pick(F.struct(a.expr.alias("v")), ord_struct).alias(f"_s_{a.name}"))
@@ -170,6 +233,8 @@ def running(
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for a in aggs:
+        if a.kind == "set":
+            continue
         s = F.col(f"_s_{a.name}")
         if a.kind == "first":
             c = F.first(s).over(wb)
@@ -181,6 +246,9 @@ def running(
             c = _ROW_AGG[a.kind](s).over(wb)
         carry_cols.append(c.alias(f"_c_{a.name}"))
     carry = summary.select(*part, *carry_cols)
+    for a in aggs:
+        if a.kind == "set":
+            carry = carry.join(_set_carry(b, keys, summary.select(*part), a), part, "left")
     # One row per hot bucket: at most total_rows / rows_per_bucket rows.
     rows = rows.join(F.broadcast(carry), part, "left")
 
@@ -194,6 +262,8 @@ def running(
                 val = r
         elif a.kind == "first":
             val = _merge("first", c, r)
+        elif a.kind == "set":
+            val = F.sort_array(F.when(c.isNull(), r).otherwise(F.array_union(c, r)))
         else:
             val = _merge(a.kind, c, r)
         rows = rows.withColumn(a.name, val)
@@ -201,6 +271,12 @@ def running(
     return rows.drop(*drop)
 
 
+def finish(df: DataFrame) -> DataFrame:
+    """Drop the scan's helper columns and context copies."""
+    out = df.where(~F.col("_ctx")) if "_ctx" in df.columns else df
+    return out.drop(*[c for c in (BUCKET, "_hot", "_ctx", ALL) if c in out.columns])
+
+
 def neighbors(
     df: DataFrame,
     keys: Sequence[str],
@@ -219,8 +295,9 @@ def neighbors(
     for the k-th next one. Rows near a hot bucket's edge take their neighbours from the adjacent
     buckets' edge rows, a table of at most ``before + after`` rows per hot bucket.
     """
-    keys, order, cols = _cols(keys), _cols(order), _cols(cols)
-    b = df if prepared else bucketed(df, keys, order[0], rows_per_bucket, dedup_col)
+    order, cols = _cols(order), _cols(cols)
+    b = (df if prepared else bucketed(df, keys, order[0], rows_per_bucket, dedup_col)).where(~F.col("_ctx"))
+    keys = _cols(keys) or [ALL]
     part = [*keys, BUCKET]
     item = F.struct(*[F.col(c) for c in cols])
     wo = Window.partitionBy(*part).orderBy(*order)

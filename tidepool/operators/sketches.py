@@ -27,9 +27,10 @@ def bloom_new_members(
     one row per (group, member). Positions come from double hashing of two 64-bit hashes.
     """
     bits, k = bloom_parameters(capacity, fp_rate)
-    h1 = F.xxhash64(F.col(member_col))
-    h2 = F.xxhash64(F.col(member_col), F.lit("bloom-second-hash"))
-    positions = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(h1 + i.cast("long") * h2, F.lit(bits)))
+    m = F.lit(bits).cast("long")
+    h1 = F.pmod(F.xxhash64(F.col(member_col)), m)
+    h2 = F.pmod(F.xxhash64(F.col(member_col), F.lit("bloom-second-hash")), m)
+    positions = F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: F.pmod(h1 + i.cast("long") * h2, m))
     exploded = members.select(*group_cols, member_col, order_col, F.explode(F.array_distinct(positions)).alias("_bit"))
     firsts = exploded.groupBy(*group_cols, "_bit").agg(F.min_by(member_col, order_col).alias(member_col))
     return firsts.select(*group_cols, member_col).distinct()

@@ -70,3 +70,82 @@ def sliding_top_n(
         F.col(key_col),
         F.col("n").alias("count"),
     )
+
+
+def running_top_k(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value_col: str,
+    k: int,
+    name: str = "top",
+    rows_per_bucket: int | None = None,
+) -> DataFrame:
+    """After each row, the key's ``k`` largest values so far, descending, repeats kept.
+
+    The fold keeps only ``k`` values per key, so it runs as an ordered pass over each partition
+    (``sortWithinPartitions`` then ``mapInPandas``) without collecting any group. Hot keys are cut
+    into ranges of ``order[0]``; each range starts from the top ``k`` of all earlier ranges, folded
+    over a table of ``k`` values per range.
+    """
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from tidepool.operators.keyed import BUCKET, DEFAULT_ROWS_PER_BUCKET, bucketed, finish
+
+    rpb = rows_per_bucket or DEFAULT_ROWS_PER_BUCKET
+    b = bucketed(df.where(F.col(value_col).isNotNull()), keys, order[0], rpb).where(~F.col("_ctx"))
+    part = [*keys, BUCKET]
+    value_type = df.schema[value_col].dataType
+
+    per_range = (
+        b.where(F.col("_hot"))
+        .withColumn("_r", F.row_number().over(Window.partitionBy(*part).orderBy(F.col(value_col).desc())))
+        .where(F.col("_r") <= k)
+        .groupBy(*part)
+        .agg(F.sort_array(F.collect_list(value_col), asc=False).alias("_top"))
+    )
+
+    def fold_ranges(batches):
+        state: dict = {}
+        for pdf in batches:
+            carries = []
+            for key, tops in zip(zip(*[pdf[c] for c in keys]), pdf["_top"]):
+                prev = state.get(key, [])
+                carries.append(list(prev))
+                state[key] = sorted(prev + list(tops), reverse=True)[:k]
+            yield pd.DataFrame({**{c: pdf[c] for c in part}, "_carry": carries})
+
+    carry_schema = T.StructType(
+        [b.schema[c] for c in part] + [T.StructField("_carry", T.ArrayType(value_type), True)]
+    )
+    carry = (
+        per_range.repartition(*keys)
+        .sortWithinPartitions(*part)
+        .mapInPandas(fold_ranges, carry_schema)
+    )
+    rows = b.join(F.broadcast(carry), part, "left").sortWithinPartitions(*part, *order)
+
+    def fold_rows(batches):
+        cur_group, top = None, []
+        for pdf in batches:
+            out = []
+            groups = list(zip(*[pdf[c] for c in part]))
+            values = pdf[value_col].tolist()
+            carries = pdf["_carry"].tolist()
+            for g, v, c in zip(groups, values, carries):
+                if g != cur_group:
+                    cur_group = g
+                    top = [] if c is None else list(c)
+                top.append(v)
+                top.sort(reverse=True)
+                del top[k:]
+                out.append(list(top))
+            res = pdf.drop(columns=["_carry"])
+            res[name] = out
+            yield res
+
+    out_schema = T.StructType(
+        [f for f in rows.schema.fields if f.name != "_carry"] + [T.StructField(name, T.ArrayType(value_type), True)]
+    )
+    return finish(rows.mapInPandas(fold_rows, out_schema))
