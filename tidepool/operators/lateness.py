@@ -67,3 +67,14 @@ def late_flag(rows: DataFrame, cutoffs: DataFrame, seq_col: str = "seq", name: s
     joined = rows.join(cutoffs, UNIT, "left")
     flag = F.coalesce(F.col(FIRST_SEQ) < F.col(seq_col), F.lit(False))
     return joined.withColumn(name, flag).drop(FIRST_SEQ)
+
+
+def drop_disordered(rows: DataFrame, all_rows: DataFrame, disorder: int, ts_col: str = "ts", seq_col: str = "seq") -> DataFrame:
+    """Rows not behind an earlier arrival by more than ``disorder`` (integer time units).
+
+    A row is dropped when some row with smaller ``seq`` has ``ts > row.ts + disorder``. The cutoff
+    table has one entry per distinct event time, so it is bounded by the time span in the unit used.
+    """
+    per = rows.withColumn(UNIT, F.col(ts_col).cast("long"))
+    cut = window_cutoffs(all_rows.select(seq_col, ts_col), per, 0, 1, disorder + 1, ts_col, seq_col)
+    return keep_on_time(per, cut, seq_col).drop(UNIT)
