@@ -7,10 +7,10 @@ import pytest
 from tests.compare import assert_same, duck_frame
 from tests.test_oracles import CASES
 
-SPLITTABLE = sorted(n for n, (fn, _) in CASES.items() if "rows_per_bucket" in inspect.signature(fn).parameters)
+SPLITTABLE = sorted(n for n, (fn, *_) in CASES.items() if "rows_per_bucket" in inspect.signature(fn).parameters)
 
 
 @pytest.mark.parametrize("name", SPLITTABLE)
 def test_split_hot_keys_same_result(spark, odd, name):
-    fn, sql = CASES[name]
+    fn, sql, *_ = CASES[name]
     assert_same(fn(spark, odd, rows_per_bucket=37), duck_frame(sql, odd))

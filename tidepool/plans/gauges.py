@@ -137,14 +137,9 @@ def running_collect(spark: SparkSession, tables_dir: str, rows_per_bucket: int =
     sorted ranges. The streaming form keeps the lists in checkpointed state
     (:func:`tidepool.streaming.state.collect_levels_stream`).
     """
-    from tidepool.operators.keyed import BUCKET, bucketed
+    from tidepool.operators.collect import ordered_lists
 
-    b = bucketed(readings(spark, tables_dir), ["id"], "seq", rows_per_bucket)
-    ranges = b.groupBy("id", BUCKET).agg(
-        F.sort_array(F.collect_list(F.when(F.col("vc").isNotNull(), F.struct("seq", "vc")))).alias("_l")
-    )
-    per_id = ranges.groupBy("id").agg(F.sort_array(F.collect_list(F.struct(BUCKET, "_l"))).alias("_r"))
-    return per_id.select("id", F.transform(F.flatten(F.transform("_r", lambda x: x["_l"])), lambda x: x["vc"]).alias("levels"))
+    return ordered_lists(readings(spark, tables_dir), ["id"], "seq", F.col("vc"), "levels", rows_per_bucket)
 
 
 RUNNING_COLLECT_SQL = f"""
