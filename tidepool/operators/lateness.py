@@ -32,7 +32,7 @@ def window_units(ts: Column, size: int, slide: int) -> Column:
 
 def window_cutoffs(
     all_rows: DataFrame,
-    units: DataFrame,
+    units: DataFrame | None,
     size: int,
     slide: int,
     delay: int,
@@ -40,16 +40,30 @@ def window_cutoffs(
     seq_col: str = "seq",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Table ``(_u, _first_seq)``: for each window number in ``units._u``, the smallest ``seq`` among
+    """Table ``(_u, _first_seq)``: for each window number ``u``, the smallest ``seq`` among
     ``all_rows`` with ``ts >= u*slide + size + delay`` (NULL when none).
 
     A row with ``ts >= u*slide + size + delay`` has ``floor((ts - size - delay) / slide) >= u``,
-    so a per-position minimum and a suffix minimum over positions give every window's cutoff.
+    so a per-position minimum and a suffix minimum over positions give every window's cutoff. The
+    table lists the windows of ``all_rows`` themselves (or those of ``units._u`` when given); both
+    come from one partial aggregate over the rows' times, without moving the rows.
     """
-    pos = F.floor((F.col(ts_col) - F.lit(size + delay)) / F.lit(slide)).cast("long")
-    per_pos = all_rows.groupBy(pos.alias(UNIT)).agg(F.min(seq_col).alias("_m"))
-    marks = units.select(UNIT).distinct().withColumn("_m", F.lit(None).cast("long"))
-    both = per_pos.unionByName(marks).groupBy(UNIT).agg(F.min("_m").alias("_m"))
+    ts = F.col(ts_col)
+    pos = F.floor((ts - F.lit(size + delay)) / F.lit(slide)).cast("long")
+    if units is None:
+        # One partial aggregate by (cutoff position, slide pane): at most two positions per pane.
+        panes = all_rows.groupBy(pos.alias(UNIT), F.floor(ts / F.lit(slide)).cast("long").alias("_pane")).agg(
+            F.min(seq_col).alias("_m")
+        )
+        span = -(-size // slide) if size else 0
+        marks = panes.select(F.explode(F.sequence(F.col("_pane") - F.lit(span), F.col("_pane"))).alias(UNIT)).withColumn(
+            "_m", F.lit(None).cast("long")
+        )
+        both = panes.select(UNIT, "_m").unionByName(marks)
+    else:
+        per_pos = all_rows.select(pos.alias(UNIT), F.col(seq_col).alias("_m"))
+        both = per_pos.unionByName(units.select(UNIT).withColumn("_m", F.lit(None).cast("long")))
+    both = both.groupBy(UNIT).agg(F.min("_m").alias("_m"))
     # One row per window position of the time span: small, ordered in a single task.
     suffix = Window.orderBy(F.col(UNIT).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     table = both.select(UNIT, F.min("_m").over(suffix).alias(FIRST_SEQ))
@@ -76,5 +90,5 @@ def drop_disordered(rows: DataFrame, all_rows: DataFrame, disorder: int, ts_col:
     table has one entry per distinct event time, so it is bounded by the time span in the unit used.
     """
     per = rows.withColumn(UNIT, F.col(ts_col).cast("long"))
-    cut = window_cutoffs(all_rows.select(seq_col, ts_col), per, 0, 1, disorder + 1, ts_col, seq_col)
+    cut = window_cutoffs(all_rows.select(seq_col, ts_col), None, 0, 1, disorder + 1, ts_col, seq_col)
     return keep_on_time(per, cut, seq_col).drop(UNIT)

@@ -28,11 +28,32 @@ def windowed_counts(
     counted, already free of repeated ``seq``. Windows are ``size`` long and start every ``slide``
     at multiples of ``slide`` since the epoch. Returns ``(_u, key, n)``; window ``_u`` starts at
     ``_u * slide``.
+
+    A window's cutoff never decreases with its number, so a row that is on time for its earliest
+    window is on time for all of them. Such rows are counted per (key, first window, last window)
+    before fanning out to their windows; only the rare rows late for some of their windows are
+    checked window by window. The fan-out then multiplies groups, not rows.
     """
-    per_window = selected.select(seq_col, key_col, F.explode(window_units(F.col(ts_col), size, slide)).alias(UNIT))
-    cut = window_cutoffs(all_rows, per_window, size, slide, delay, ts_col, seq_col)
-    kept = keep_on_time(per_window, cut, seq_col)
-    return kept.groupBy(UNIT, key_col).agg(F.count(F.lit(1)).alias("n"))
+    from tidepool.operators.lateness import FIRST_SEQ
+
+    ts = F.col(ts_col)
+    lo = (F.floor((ts - F.lit(size)) / F.lit(slide)) + 1).cast("long")
+    hi = F.floor(ts / F.lit(slide)).cast("long")
+    cut = window_cutoffs(all_rows, None, size, slide, delay, ts_col, seq_col)
+    rows = selected.select(seq_col, key_col, lo.alias(UNIT), hi.alias("_hi"))
+    first = rows.join(cut, UNIT, "left")
+    on_time_everywhere = F.col(FIRST_SEQ).isNull() | (F.col(FIRST_SEQ) > F.col(seq_col))
+    whole = (
+        first.where(on_time_everywhere)
+        .groupBy(key_col, UNIT, "_hi")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(key_col, F.explode(F.sequence(F.col(UNIT), F.col("_hi"))).alias(UNIT), "n")
+    )
+    partly = first.where(~on_time_everywhere).select(
+        seq_col, key_col, F.explode(F.sequence(F.col(UNIT), F.col("_hi"))).alias(UNIT)
+    )
+    partly = keep_on_time(partly, cut, seq_col).select(key_col, UNIT, F.lit(1).cast("long").alias("n"))
+    return whole.unionByName(partly).groupBy(UNIT, key_col).agg(F.sum("n").alias("n"))
 
 
 def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:

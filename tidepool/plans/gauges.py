@@ -505,7 +505,7 @@ def _tagged_windows(spark: SparkSession, tables_dir: str, size: int, delay: int)
     """Distinct readings with their tumbling window ``_u`` and an ``is_late`` flag."""
     rows = distinct_readings(spark, tables_dir)
     per = rows.withColumn(UNIT, F.floor(F.col("ts") / F.lit(size)).cast("long"))
-    cut = window_cutoffs(readings(spark, tables_dir).select("seq", "ts"), per, size, size, delay)
+    cut = window_cutoffs(readings(spark, tables_dir).select("seq", "ts"), None, size, size, delay)
     return late_flag(per, cut)
 
 
@@ -536,7 +536,7 @@ SELECT seq, id, make_timestamp(u * 5000 * 1000) AS window_start,
 def _dropping_window(spark: SparkSession, tables_dir: str, size: int, delay: int) -> DataFrame:
     rows = distinct_readings(spark, tables_dir)
     per = rows.withColumn(UNIT, F.floor(F.col("ts") / F.lit(size)).cast("long"))
-    cut = window_cutoffs(readings(spark, tables_dir).select("seq", "ts"), per, size, size, delay)
+    cut = window_cutoffs(readings(spark, tables_dir).select("seq", "ts"), None, size, size, delay)
     kept = keep_on_time(per, cut)
     out = kept.groupBy("id", UNIT).agg(F.count(F.lit(1)).alias("n"), F.sum("vc").cast("long").alias("vc_sum"))
     return out.select("id", F.timestamp_millis(F.col(UNIT) * size).alias("window_start"), "n", "vc_sum")
@@ -577,8 +577,8 @@ def allowed_lateness(spark: SparkSession, tables_dir: str, size: int = WINDOW_MS
     rows = distinct_readings(spark, tables_dir)
     per = rows.withColumn(UNIT, F.floor(F.col("ts") / F.lit(size)).cast("long"))
     drivers = readings(spark, tables_dir).select("seq", "ts")
-    late = window_cutoffs(drivers, per, size, size, delay)
-    gone = window_cutoffs(drivers, per, size, size, delay + lateness)
+    late = window_cutoffs(drivers, None, size, size, delay)
+    gone = window_cutoffs(drivers, None, size, size, delay + lateness)
     tagged = late_flag(late_flag(per, late, name="_late"), gone, name="_gone").where(~F.col("_gone"))
     on_time = tagged.where(~F.col("_late")).groupBy("id", UNIT).agg(F.count(F.lit(1)).alias("_on_n"), F.sum("vc").alias("_on_s"))
     w = Window.partitionBy("id", UNIT).orderBy("seq")

@@ -18,15 +18,18 @@ def login_failures(spark: SparkSession, tables_dir: str, within: int = 2, rows_p
 
     A user holds at most one failure: after each failure, the later-stamped of the held one and the
     new one. Any other event clears it. So the held failure before a row is the latest-stamped
-    failure since the user's last other event: a running maximum per (user, run), where runs are
-    counted by a running sum of non-failure events. Pairs overlap.
+    failure since the user's last other event. Runs are numbered by a running count of other
+    events; the running maximum of ``(run, ts)`` over earlier failures then carries the current
+    run's latest failure exactly when one exists. Both scans share one shuffle. Pairs overlap.
     """
-    rows = read_table(spark, tables_dir, "logins")
+    from tidepool.operators.keyed import bucketed
+
+    rows = bucketed(read_table(spark, tables_dir, "logins"), ["user_id"], "seq", rows_per_bucket)
     is_fail = F.col("event_type") == FAIL
-    r = finish(running(rows, ["user_id"], ["seq"], [Running("_run", "sum", (~is_fail).cast("long"))], rows_per_bucket))
-    r = finish(
-        running(r, ["user_id", "_run"], ["seq"], [Running("held_ts", "max", F.when(is_fail, F.col("ts")), exclusive=True)], rows_per_bucket, dedup_col=None)
-    )
+    r = running(rows, ["user_id"], ["seq"], [Running("_run", "sum", (~is_fail).cast("long"))], prepared=True)
+    held = F.when(is_fail, F.struct(F.col("_run").alias("run"), F.col("ts").alias("ts")))
+    r = finish(running(r, ["user_id"], ["seq"], [Running("_held", "max_struct", held, exclusive=True)], prepared=True))
+    r = r.withColumn("held_ts", F.when(F.col("_held.run") == F.col("_run"), F.col("_held.ts")))
     alerts = r.where(is_fail & F.col("held_ts").isNotNull() & (F.abs(F.col("ts") - F.col("held_ts")) <= within))
     return alerts.select("user_id", "seq", "ts", "held_ts")
 

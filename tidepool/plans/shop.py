@@ -56,11 +56,7 @@ def sql_top_n(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int
     b = read_table(spark, tables_dir, "behaviors")
     pv = page_view_rows(b).withColumn("et", F.timestamp_seconds("ts"))
     pv.createOrReplaceTempView("behavior_events")
-    units = spark.sql(
-        f"SELECT CAST(unix_seconds(w.start) DIV {slide} AS BIGINT) AS _u "
-        f"FROM (SELECT window(et, '{size} seconds', '{slide} seconds') AS w FROM behavior_events)"
-    )
-    cut = window_cutoffs(b.select("seq", "ts"), units, size, slide, delay)
+    cut = window_cutoffs(b.select("seq", "ts"), None, size, slide, delay)
     cut.select(F.timestamp_seconds(F.col("_u") * slide + size).alias("w_end"), F.col("_first_seq").alias("first_seq")).createOrReplaceTempView("window_cutoffs")
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW item_window_counts AS
@@ -129,7 +125,7 @@ def _hourly_kept(spark: SparkSession, tables_dir: str, size: int, delay: int) ->
     pv = b.where(F.col("behavior") == PAGE_VIEW).select(
         "seq", "user_id", F.explode(window_units(F.col("ts"), size, size)).alias(UNIT)
     )
-    cut = window_cutoffs(b.select("seq", "ts"), pv, size, size, delay)
+    cut = window_cutoffs(b.select("seq", "ts"), None, size, size, delay)
     return keep_on_time(pv, cut)
 
 
