@@ -7,6 +7,8 @@ and a grouped aggregate.
 
 from __future__ import annotations
 
+import functools
+
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -22,19 +24,26 @@ def sum_of_args(*cols: Column) -> Column:
     return F.sum(total).cast("double")
 
 
-@pandas_udf("double")
-def variadic_sum_udaf(*values: pd.Series) -> float:
-    """Grouped-aggregate form of :func:`sum_of_args` for use in ``groupBy().agg`` or SQL."""
+def _variadic_sum(*values: pd.Series) -> float:
     return float(sum(v.fillna(0).astype("float64").sum() for v in values))
 
 
-@pandas_udf("string")
-def upper_udf(s: pd.Series) -> pd.Series:
-    """Scalar function: upper case by the full Unicode mapping (``ß`` becomes ``SS``)."""
+def _upper(s: pd.Series) -> pd.Series:
     return s.str.upper()
 
 
-@udtf(returnType="pos: int, word_upper: string, len: int")
+@functools.cache
+def variadic_sum_udaf():
+    """Grouped-aggregate form of :func:`sum_of_args` for use in ``groupBy().agg`` or SQL."""
+    return pandas_udf(_variadic_sum, "double", functionType=None)
+
+
+@functools.cache
+def upper_udf():
+    """Scalar function: upper case by the full Unicode mapping (``ß`` becomes ``SS``)."""
+    return pandas_udf(_upper, "string")
+
+
 class WordLengths:
     """Table function: each space-separated word of a line of at least 10 characters, upper-cased,
     with its length; shorter lines give no rows."""
@@ -49,8 +58,14 @@ class WordLengths:
                 yield pos, piece.upper(), len(piece)
 
 
+@functools.cache
+def word_lengths_udtf():
+    """:class:`WordLengths` as a table function usable in lateral joins."""
+    return udtf(WordLengths, returnType="pos: int, word_upper: string, len: int")
+
+
 def register_functions(spark: SparkSession) -> None:
     """Make the functions callable by name from SQL."""
-    spark.udf.register("upper_udf", upper_udf)
-    spark.udf.register("variadic_sum", variadic_sum_udaf)
-    spark.udtf.register("word_lengths", WordLengths)
+    spark.udf.register("upper_udf", upper_udf())
+    spark.udf.register("variadic_sum", variadic_sum_udaf())
+    spark.udtf.register("word_lengths", word_lengths_udtf())
