@@ -32,6 +32,30 @@ def _cols(names: Sequence[str] | str) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
+def same_input(b: DataFrame) -> Column:
+    """An aggregate touching every input column, for side branches of a scan.
+
+    Side tables (carries, edges) read the same shuffled rows as the main branch. When both
+    branches read the same columns, Spark recognises the shuffle as one and runs it once. The side
+    table keeps only groups where this value is present (all of them), so it is never pruned.
+    """
+    return F.first(F.struct(*[F.col(c) for c in b.columns])).alias("_same_input")
+
+
+def join_carry(rows: DataFrame, carry: DataFrame, part: Sequence[str]) -> DataFrame:
+    """Left-join a per-bucket carry table (broadcast) onto the rows by ``part``.
+
+    The condition is null-safe, so the optimizer infers no extra filter for the carry's own
+    branch; both branches then read the very same shuffle, which Spark plans once and reuses.
+    """
+    c = carry.select(*[F.col(k).alias(f"_k_{k}") for k in part], *[x for x in carry.columns if x not in part])
+    cond = None
+    for k in part:
+        term = rows[k].eqNullSafe(c[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    return rows.join(F.broadcast(c), cond, "left").drop(*[f"_k_{k}" for k in part])
+
+
 def split_hot_keys(
     df: DataFrame,
     keys: Sequence[str],
@@ -164,9 +188,11 @@ def _set_carry(b: DataFrame, keys: list[str], hot_buckets: DataFrame, a: Running
     part = [*keys, BUCKET]
     firsts = (
         b.where(F.col("_hot") & a.expr.isNotNull())
-        .select(*keys, BUCKET, a.expr.alias("_v"))
+        .withColumn("_v", a.expr)
         .groupBy(*keys, "_v")
-        .agg(F.min(BUCKET).alias(BUCKET))
+        .agg(F.min(BUCKET).alias(BUCKET), same_input(b))
+        .where(F.col("_same_input").isNotNull())
+        .drop("_same_input")
     )
     marks = hot_buckets.withColumn("_v", F.lit(None).cast(firsts.schema["_v"].dataType))
     both = firsts.select(*part, "_v").unionByName(marks)
@@ -220,7 +246,7 @@ def running(
 
     # Per hot bucket: the summary of the whole bucket, then combined over earlier buckets.
     ord_struct = F.struct(*[F.col(c) for c in order])
-    summ_exprs = [F.count(F.lit(1)).alias("_s_rows")]
+    summ_exprs = [F.count(F.lit(1)).alias("_s_rows"), same_input(b)]
     for a in aggs:
         if a.kind == "set":
             continue
@@ -229,7 +255,7 @@ def running(
             summ_exprs.append(pick(F.struct(a.expr.alias("v")), ord_struct).alias(f"_s_{a.name}"))
         else:
             summ_exprs.append(_ROW_AGG[a.kind](a.expr).alias(f"_s_{a.name}"))
-    summary = b.where(F.col("_hot")).groupBy(*part).agg(*summ_exprs)
+    summary = b.where(F.col("_hot")).groupBy(*part).agg(*summ_exprs).where(F.col("_same_input").isNotNull())
     wb = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     carry_cols = []
     for a in aggs:
@@ -250,7 +276,7 @@ def running(
         if a.kind == "set":
             carry = carry.join(_set_carry(b, keys, summary.select(*part), a), part, "left")
     # One row per hot bucket: at most total_rows / rows_per_bucket rows.
-    rows = rows.join(F.broadcast(carry), part, "left")
+    rows = join_carry(rows, carry, part)
 
     for a in aggs:
         r, c = F.col(f"_r_{a.name}"), F.col(f"_c_{a.name}")
@@ -266,7 +292,9 @@ def running(
             val = F.sort_array(F.when(c.isNull(), r).otherwise(F.array_union(c, r)))
         else:
             val = _merge(a.kind, c, r)
-        rows = rows.withColumn(a.name, val)
+        # Only hot buckets have a carry; reading the flag here also keeps both branches of the
+        # plan on the same shuffle, which Spark then runs once.
+        rows = rows.withColumn(a.name, F.when(F.col("_hot"), val).otherwise(r))
     drop = [f"_r_{a.name}" for a in aggs] + [f"_c_{a.name}" for a in aggs] + ["_first_in_bucket"]
     return rows.drop(*drop)
 
@@ -313,10 +341,11 @@ def neighbors(
     )
     edge_rows = out.where(F.col("_hot") & ((F.col("_rn") <= after) | (F.col("_rd") <= before)))
     edges = edge_rows.groupBy(*part).agg(
+        same_input(b),
         F.sort_array(F.collect_list(F.struct(F.col("_rn").alias("rn"), (F.col("_rd") <= before).alias("t"),
                                              (F.col("_rn") <= after).alias("h"), item.alias("v")))).alias("_e")
     )
-    edges = edges.select(
+    edges = edges.where(F.col("_same_input").isNotNull()).select(
         *part,
         F.transform(F.filter("_e", lambda x: x["t"]), lambda x: x["v"]).alias("_tail"),
         F.transform(F.filter("_e", lambda x: x["h"]), lambda x: x["v"]).alias("_head"),
@@ -328,11 +357,14 @@ def neighbors(
         F.flatten(F.collect_list("_head").over(wb.rowsBetween(1, max(after, 1)))).alias("_nhead"),
     )
     # At most before + after rows per hot bucket.
-    out = out.join(F.broadcast(carry), part, "left")
+    out = join_carry(out, carry, part)
+    # Only hot buckets have edges to borrow; reading the flag also keeps both branches of the plan
+    # on the same shuffle, which Spark then runs once.
+    hot = F.col("_hot")
     if before:
-        prev_all = F.when(F.col("_ptail").isNull(), F.col("_p_in")).otherwise(F.concat(F.col("_ptail"), F.col("_p_in")))
+        prev_all = F.when(hot & F.col("_ptail").isNotNull(), F.concat(F.col("_ptail"), F.col("_p_in"))).otherwise(F.col("_p_in"))
         out = out.withColumn("_prev", F.slice(prev_all, F.greatest(F.size(prev_all) - before + 1, F.lit(1)), before))
     if after:
-        next_all = F.when(F.col("_nhead").isNull(), F.col("_n_in")).otherwise(F.concat(F.col("_n_in"), F.col("_nhead")))
+        next_all = F.when(hot & F.col("_nhead").isNotNull(), F.concat(F.col("_n_in"), F.col("_nhead"))).otherwise(F.col("_n_in"))
         out = out.withColumn("_next", F.slice(next_all, 1, after))
     return out.drop("_p_in", "_n_in", "_ptail", "_nhead", "_rn", "_rd")

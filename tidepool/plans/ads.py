@@ -25,7 +25,7 @@ def click_counts(
     Clicks 1 to ``limit`` pass with their number; click ``limit + 1`` raises one alert; later clicks
     of that day are dropped.
     """
-    clicks = read_table(spark, tables_dir, "ad_clicks").withColumn("day", local_day(F.col("ts"), offset_hours))
+    clicks = read_table(spark, tables_dir, "ad_clicks").select("seq", "user_id", "ad_id", local_day(F.col("ts"), offset_hours).alias("day"))
     keys = ["user_id", "ad_id", "day"]
     r = finish(running(clicks, keys, ["seq"], [Running("click_count", "count", F.lit(1))], rows_per_bucket))
     r = r.select("seq", "user_id", "ad_id", "day", F.col("click_count").cast("long"))

@@ -123,7 +123,7 @@ GROUP_AGGREGATE_SQL = "SELECT id, CAST(sum(vc) AS BIGINT) AS vc_sum FROM (SELECT
 
 def running_sum(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """Running level total per gauge after each reading with a level."""
-    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull())
+    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull()).select("seq", "id", "vc")
     r = running(rows, ["id"], ["seq"], [Running("vc_sum", "sum", F.col("vc"))], rows_per_bucket)
     return finish(r).select("seq", "id", F.col("vc_sum").cast("long"))
 

@@ -107,7 +107,7 @@ FROM d WHERE vc IS NOT NULL WINDOW w AS ({_BY_SEQ})
 
 def running_avg(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """Running mean level per gauge over readings with a level, as a double."""
-    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull())
+    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull()).select("seq", "id", "vc")
     r = running(rows, ["id"], ["seq"], [Running("_s", "sum", F.col("vc")), Running("_n", "count", F.col("vc"))], rows_per_bucket)
     return finish(r).select("seq", "id", (F.col("_s") / F.col("_n")).cast("double").alias("vc_avg"))
 
@@ -120,7 +120,8 @@ SELECT seq, id, CAST(avg(vc) OVER w AS DOUBLE) AS vc_avg FROM d WHERE vc IS NOT
 
 def running_distinct(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """After each reading, the sorted distinct levels the gauge has reported so far."""
-    r = running(readings(spark, tables_dir), ["id"], ["seq"], [Running("levels", "set", F.col("vc"))], rows_per_bucket)
+    rows = readings(spark, tables_dir).select("seq", "id", "vc")
+    r = running(rows, ["id"], ["seq"], [Running("levels", "set", F.col("vc"))], rows_per_bucket)
     return finish(r).select("seq", "id", F.sort_array("levels").alias("levels"))
 
 
@@ -150,7 +151,7 @@ SELECT id, coalesce(list(vc ORDER BY seq) FILTER (WHERE vc IS NOT NULL), []) AS
 
 def retract_changelog(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """Changelog of the running level sum: a retraction of the old sum, then the new sum."""
-    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull())
+    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull()).select("seq", "id", "vc")
     r = finish(running(rows, ["id"], ["seq"], [Running("vc_sum", "sum", F.col("vc")), Running("_n", "count", F.lit(1))], rows_per_bucket))
     add = F.struct(F.lit(True).alias("is_add"), F.col("vc_sum").alias("s"))
     retract = F.struct(F.lit(False).alias("is_add"), (F.col("vc_sum") - F.col("vc")).alias("s"))
@@ -170,7 +171,7 @@ UNION ALL SELECT seq, false AS is_add, id, s - vc AS vc_sum FROM r WHERE rn > 1
 
 def running_top_k(spark: SparkSession, tables_dir: str, k: int = 3, rows_per_bucket: int = RPB) -> DataFrame:
     """After each reading with a level, the gauge's ``k`` highest levels so far, descending, repeats kept."""
-    out = _running_top_k(readings(spark, tables_dir), ["id"], ["seq"], "vc", k, "top3", rows_per_bucket)
+    out = _running_top_k(readings(spark, tables_dir).select("seq", "id", "vc"), ["id"], ["seq"], "vc", k, "top3", rows_per_bucket)
     return out.select("seq", "id", "top3")
 
 
@@ -286,7 +287,7 @@ SELECT id, make_timestamp(min(ts) * 1000) AS session_start, make_timestamp(max(r
 def window_count_tumbling(spark: SparkSession, tables_dir: str, size: int = 3, rows_per_bucket: int = RPB) -> DataFrame:
     """One window per ``size`` consecutive readings of a gauge in arrival order; full windows only."""
     out = windows.count_windows_tumbling(
-        readings(spark, tables_dir), ["id"], size,
+        readings(spark, tables_dir).select("seq", "id", "vc"), ["id"], size,
         [F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.sum("vc").cast("long").alias("vc_sum")],
         rows_per_bucket=rows_per_bucket,
     )
@@ -303,7 +304,8 @@ FROM n GROUP BY id, window_no HAVING count(*) = 3
 
 def window_count_sliding(spark: SparkSession, tables_dir: str, size: int = 5, slide: int = 2, rows_per_bucket: int = RPB) -> DataFrame:
     """Every ``slide``-th reading of a gauge emits the sum over its last ``size`` readings."""
-    r = running(readings(spark, tables_dir), ["id"], ["seq"], [Running("row_no", "count", F.lit(1))], rows_per_bucket)
+    rows = readings(spark, tables_dir).select("seq", "id", "vc")
+    r = running(rows, ["id"], ["seq"], [Running("row_no", "count", F.lit(1))], rows_per_bucket)
     r = neighbors(r, ["id"], ["seq"], ["vc"], before=size - 1, after=0, prepared=True)
     r = finish(r).where(F.col("row_no") % slide == 0)
     prev = F.transform("_prev", lambda x: x["vc"])

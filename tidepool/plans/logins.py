@@ -24,7 +24,7 @@ def login_failures(spark: SparkSession, tables_dir: str, within: int = 2, rows_p
     """
     from tidepool.operators.keyed import bucketed
 
-    rows = bucketed(read_table(spark, tables_dir, "logins"), ["user_id"], "seq", rows_per_bucket)
+    rows = bucketed(read_table(spark, tables_dir, "logins").select("seq", "user_id", "event_type", "ts"), ["user_id"], "seq", rows_per_bucket)
     is_fail = F.col("event_type") == FAIL
     r = running(rows, ["user_id"], ["seq"], [Running("_run", "sum", (~is_fail).cast("long"))], prepared=True)
     held = F.when(is_fail, F.struct(F.col("_run").alias("run"), F.col("ts").alias("ts")))
@@ -50,7 +50,7 @@ def login_failures_pattern(
     Rows more than ``disorder`` seconds behind an earlier arrival are dropped as late, as a stream
     with that watermark would; any other event between two failures breaks the pair.
     """
-    rows = read_table(spark, tables_dir, "logins")
+    rows = read_table(spark, tables_dir, "logins").select("seq", "user_id", "event_type", "ts")
     kept = drop_disordered(rows, rows, disorder)
     r = finish(neighbors(kept, ["user_id"], ["ts", "seq"], ["seq", "ts", "event_type"], before=1, after=0, rows_per_bucket=rows_per_bucket))
     prev = F.try_element_at("_prev", F.lit(1))

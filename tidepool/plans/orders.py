@@ -53,7 +53,7 @@ def order_timeout_pattern(
     ``timeout``; pays not matched that way are ``no_create`` (so a late pay is reported as both).
     """
     ev = read_table(spark, tables_dir, "order_events")
-    rows = ev.where(F.col("event_type").isin("create", "pay"))
+    rows = ev.where(F.col("event_type").isin("create", "pay")).select("seq", "order_id", "event_type", "ts")
     kept = drop_disordered(rows, rows, disorder)
     r = finish(neighbors(kept, ["order_id"], ["ts", "seq"], ["event_type", "ts"], before=1, after=1, rows_per_bucket=rows_per_bucket))
     nxt = F.try_element_at("_next", F.lit(1))

@@ -21,8 +21,9 @@ ORDER = ["ts", "seq"]
 A, B, C, STOP = "pv", "cart", "buy", "fav"
 
 
-def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "behaviors").select("seq", "user_id", "item_id", "behavior", "ts")
+def events(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+    """The behaviour feed narrowed to what the patterns read (plus ``extra`` columns)."""
+    return read_table(spark, tables_dir, "behaviors").select("seq", "user_id", *extra, "behavior", "ts")
 
 
 def is_(stage: str):
@@ -281,13 +282,12 @@ FROM l WHERE len >= 2 AND (CASE len WHEN 3 THEN b3 ELSE b2 END) IN ('pv', 'cart'
 def pattern_optional(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
     """Every add-to-cart alone (form ``b``), and also with its two directly preceding page views (``aab``)."""
     r = with_next(events(spark, tables_dir), KEY, ORDER, ["seq", "behavior"], 0, before=2, rows_per_bucket=rows_per_bucket)
-    carts = r.where(is_(B))
     p1, p2 = nth("_prev", -1), nth("_prev", -2)
-    alone = carts.select("user_id", F.col("seq").alias("b_seq"), F.lit("b").alias("form"), F.lit(None).cast("long").alias("a1_seq"), F.lit(None).cast("long").alias("a2_seq"))
-    both = carts.where((p1["behavior"] == A) & (p2["behavior"] == A)).select(
-        "user_id", F.col("seq").alias("b_seq"), F.lit("aab").alias("form"), p2["seq"].alias("a1_seq"), p1["seq"].alias("a2_seq")
-    )
-    return alone.unionByName(both)
+    alone = F.struct(F.lit("b").alias("form"), F.lit(None).cast("long").alias("a1_seq"), F.lit(None).cast("long").alias("a2_seq"))
+    both = F.struct(F.lit("aab").alias("form"), p2["seq"].alias("a1_seq"), p1["seq"].alias("a2_seq"))
+    forms = F.when((p1["behavior"] == A) & (p2["behavior"] == A), F.array(alone, both)).otherwise(F.array(alone))
+    out = r.where(is_(B)).select("user_id", F.col("seq").alias("b_seq"), F.explode(forms).alias("_f"))
+    return out.select("user_id", "b_seq", "_f.form", "_f.a1_seq", "_f.a2_seq")
 
 
 PATTERN_OPTIONAL_SQL = f"""
@@ -348,7 +348,7 @@ def pattern_iterative(spark: SparkSession, tables_dir: str, limit: int = 3600, r
     the page view matched in stage one, less than ``limit`` seconds later. Reading the earlier match
     turns into a key: the scan runs per (user, item).
     """
-    ev = events(spark, tables_dir).where(F.col("item_id").isNotNull())
+    ev = events(spark, tables_dir, "item_id").where(F.col("item_id").isNotNull())
     r = first_later(ev, ["user_id", "item_id"], is_(B), [], "_b", rows_per_bucket=rows_per_bucket)
     r = r.where(is_(A) & (F.col("_b.ts") - F.col("ts") < limit))
     return r.select("user_id", "item_id", F.col("seq").alias("a_seq"), F.col("_b.seq").alias("b_seq"))
