@@ -361,3 +361,19 @@ n AS (SELECT *, min(CASE WHEN behavior = 'cart' THEN {{'ts': ts, 'seq': seq}} EN
       FROM d WHERE item_id IS NOT NULL)
 SELECT user_id, item_id, seq AS a_seq, fb.seq AS b_seq FROM n WHERE behavior = 'pv' AND fb.ts - ts < 3600
 """
+
+
+def pattern_conditions(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
+    """Combined stage conditions: a page view or favourite (OR) whose very next event is an
+    add-to-cart that also (AND) comes within 10 minutes."""
+    r = with_next(events(spark, tables_dir), KEY, ORDER, ["seq", "ts", "behavior"], 1, rows_per_bucket=rows_per_bucket)
+    n = nth("_next", 1)
+    first = is_(A) | is_(STOP)
+    second = (n["behavior"] == B) & (n["ts"] - F.col("ts") < 600)
+    return r.where(first & second).select("user_id", F.col("seq").alias("a_seq"), n["seq"].alias("b_seq"))
+
+
+PATTERN_CONDITIONS_SQL = f"""
+WITH {_DEDUP}, n AS (SELECT *, lead(behavior) OVER w AS nb, lead(seq) OVER w AS nseq, lead(ts) OVER w AS nts FROM d WINDOW w AS ({_W}))
+SELECT user_id, seq AS a_seq, nseq AS b_seq FROM n WHERE (behavior = 'pv' OR behavior = 'fav') AND nb = 'cart' AND nts - ts < 600
+"""

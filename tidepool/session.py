@@ -29,16 +29,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the running context first, then from ``spark.checkpoint.dir``. A cluster must
-    set it to storage every executor can reach; the library never invents a machine-local one.
+    set it to storage every executor can reach; only a local-mode session without the setting gets
+    a fresh folder of its own.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
         if not path:
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at shared storage before running stateful jobs"
-            )
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    "spark.checkpoint.dir is not set; point it at shared storage before running these jobs"
+                )
+            # A single-machine session with no setting: its own fresh folder is shared by all its tasks.
+            import tempfile
+
+            path = tempfile.mkdtemp(prefix="tidepool-checkpoints-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir()
     return path
