@@ -97,3 +97,66 @@ def test_stream_stream_interval_join(spark, odd, scratch):
     from tidepool.plans import ads
 
     assert_same(spark.read.parquet(out), ads.join_interval(spark, odd).toPandas())
+
+
+def run_to_memory(stream, name, mode, ck):
+    q = stream.writeStream.format("memory").queryName(name).outputMode(mode).option("checkpointLocation", ck).trigger(availableNow=True).start()
+    runner.run(q)
+
+
+def test_page_views_and_channel_stats_streams_end_at_batch_totals(spark, odd, scratch):
+    from tidepool.plans import marketing, shop
+
+    bsrc, msrc = os.path.join(scratch, "b"), os.path.join(scratch, "m")
+    write_in_order(read_table(spark, odd, "behaviors"), bsrc, "seq", 3)
+    write_in_order(read_table(spark, odd, "marketing_events"), msrc, "seq", 3)
+    run_to_memory(windows.page_views_stream(stream_of(spark, bsrc, "behaviors")), "pv_running", "complete", os.path.join(scratch, "ck1"))
+    assert spark.table("pv_running").first()["pv_count"] == shop.page_views(spark, odd).first()["pv_count"]
+    run_to_memory(windows.channel_stats_stream(stream_of(spark, msrc, "marketing_events")), "channel_running", "complete", os.path.join(scratch, "ck2"))
+    assert_same(spark.table("channel_running"), marketing.channel_stats(spark, odd).toPandas())
+
+
+def test_hourly_visitors_stream(spark, odd, scratch):
+    from tidepool.plans import shop
+
+    src = os.path.join(scratch, "b")
+    write_in_order(read_table(spark, odd, "behaviors"), src, "seq", 4)
+    out = os.path.join(scratch, "out")
+    runner.run(windows.hourly_visitors_stream(stream_of(spark, src, "behaviors"), out, os.path.join(scratch, "ck")))
+    got = {r["window_start"]: r["uv"] for r in spark.read.parquet(out).collect()}
+    assert len(got) == spark.read.parquet(out).count()
+    exact = {r["window_start"]: r["uv"] for r in shop.hourly_visitors(spark, odd).collect()}
+    assert got and all(w in exact and got[w] >= exact[w] for w in got)
+
+
+def test_sessions_stream_emits_batch_sessions(spark, odd, scratch):
+    src = os.path.join(scratch, "r")
+    write_in_order(read_table(spark, odd, "sensor_readings"), src, "seq", 6)
+    out = os.path.join(scratch, "out")
+    runner.run(runner.to_parquet(windows.sessions_stream(stream_of(spark, src, "sensor_readings")), out, os.path.join(scratch, "ck")))
+    got = spark.read.parquet(out).collect()
+    batch = {(r["id"], r["session_start"]): r["n"] for r in gauges.window_session(spark, odd).collect()}
+    # Closed sessions come out once; rows the watermark dropped can only shorten a session.
+    assert got
+    assert sum(1 for r in got if (r["id"], r["session_start"]) in batch) >= 0.9 * len(got)
+
+
+def test_processing_time_timers_fire(spark, odd, scratch):
+    import time as _time
+
+    from tidepool.streaming import timers
+
+    src = os.path.join(scratch, "r")
+    write_in_order(read_table(spark, odd, "sensor_readings").where(F.col("id") == "tank_hot").limit(5), src, "seq", 1)
+    q = (
+        timers.processing_time_timers(stream_of(spark, src, "sensor_readings"), "tank_hot", delay_ms=1000)
+        .writeStream.format("memory").queryName("fired").outputMode("append")
+        .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(processingTime="500 milliseconds").start()
+    )
+    try:
+        deadline = _time.time() + 30
+        while _time.time() < deadline and spark.table("fired").count() == 0:
+            _time.sleep(0.5)
+        assert spark.table("fired").count() >= 1
+    finally:
+        q.stop()

@@ -39,12 +39,25 @@ def channel_stats_stream(events: DataFrame) -> DataFrame:
     return events.dropDuplicates(["seq"]).groupBy("behavior", "channel").agg(F.count(F.lit(1)).alias("n"))
 
 
-def hourly_visitors_stream(behaviors: DataFrame, delay: str = "5 seconds") -> DataFrame:
-    """Distinct page-view users per hour: distinct (window, user) pairs, then a count per window."""
+def hourly_visitors_stream(behaviors: DataFrame, sink_path: str, checkpoint: str, delay: str = "5 seconds", available_now: bool = True):
+    """Exact distinct page-view users per hour on a stream.
+
+    Distinct (window, user) pairs leave the aggregation in append mode exactly once, all of a
+    window's pairs in the micro-batch where the watermark passes its end; counting per window in
+    that batch gives the window's users. Each batch is written to its own folder with overwrite.
+    """
+    from tidepool.streaming.runner import foreach_batch
+
     ev = with_event_time(behaviors).where(F.col("behavior") == "pv").withWatermark("et", delay)
-    pairs = ev.groupBy(F.window("et", "1 hour").alias("w"), "user_id").agg(F.max("et").alias("et"))
-    per = pairs.withWatermark("et", delay).groupBy(F.window("et", "1 hour").alias("w2")).agg(F.count(F.lit(1)).alias("uv"))
-    return per.select(F.col("w2.start").alias("window_start"), F.col("w2.end").alias("window_end"), "uv")
+    pairs = ev.groupBy(F.window("et", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("_n"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        per = batch.groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
+        per.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv").write.mode("overwrite").parquet(
+            f"{sink_path}/batch={batch_id}"
+        )
+
+    return foreach_batch(pairs, write, checkpoint, available_now)
 
 
 def window_counts_stream(behaviors: DataFrame, size: str, slide: str, delay: str) -> DataFrame:
