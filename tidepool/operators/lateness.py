@@ -14,9 +14,10 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators.keyed import DEFAULT_ROWS_PER_BUCKET, Running, finish, running
 from tidepool.operators.small import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
 
 UNIT = "_u"
@@ -39,6 +40,7 @@ def window_cutoffs(
     ts_col: str = "ts",
     seq_col: str = "seq",
     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Table ``(_u, _first_seq)``: for each window number ``u``, the smallest ``seq`` among
     ``all_rows`` with ``ts >= u*slide + size + delay`` (NULL when none).
@@ -63,10 +65,11 @@ def window_cutoffs(
     else:
         per_pos = all_rows.select(pos.alias(UNIT), F.col(seq_col).alias("_m"))
         both = per_pos.unionByName(units.select(UNIT).withColumn("_m", F.lit(None).cast("long")))
-    both = both.groupBy(UNIT).agg(F.min("_m").alias("_m"))
-    # One row per window position of the time span: small, ordered in a single task.
-    suffix = Window.orderBy(F.col(UNIT).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    table = both.select(UNIT, F.min("_m").over(suffix).alias(FIRST_SEQ))
+    both = both.groupBy(UNIT).agg(F.min("_m").alias("_m")).withColumn("_nu", -F.col(UNIT))
+    # A suffix minimum over positions: one row per position of the time span, scanned backwards
+    # in parallel ranges once the table outgrows one range.
+    scanned = running(both, [], ["_nu"], [Running(FIRST_SEQ, "min", F.col("_m"))], rows_per_bucket, dedup_col=None)
+    table = finish(scanned).select(UNIT, FIRST_SEQ)
     return broadcast_if_small(table, max_broadcast_rows)
 
 
