@@ -133,7 +133,9 @@ def bucketed(
     df, keys = key_cols(df, keys)
     out = split_hot_keys(df, keys, order_col, rows_per_bucket, halo).repartition(*keys, BUCKET)
     if dedup_col:
-        out = out.dropDuplicates([*keys, BUCKET, *_cols(dedup_col), "_ctx"])
+        # Repeats are equal in every column, so a distinct over all of them drops them; it is a
+        # hash aggregate on the partitioning already in place (no extra shuffle, no sort).
+        out = out.distinct()
     return out
 
 
@@ -330,10 +332,13 @@ def neighbors(
     item = F.struct(*[F.col(c) for c in cols])
     wo = Window.partitionBy(*part).orderBy(*order)
     out = b
+    # Offset functions (no frame buffers); missing neighbours are NULL and dropped from the arrays.
     if before:
-        out = out.withColumn("_p_in", F.collect_list(item).over(wo.rowsBetween(-before, -1)))
+        prev = F.array(*[F.lag(item, k).over(wo) for k in range(before, 0, -1)])
+        out = out.withColumn("_p_in", F.filter(prev, lambda x: x.isNotNull()))
     if after:
-        out = out.withColumn("_n_in", F.collect_list(item).over(wo.rowsBetween(1, after)))
+        nxt = F.array(*[F.lead(item, k).over(wo) for k in range(1, after + 1)])
+        out = out.withColumn("_n_in", F.filter(nxt, lambda x: x.isNotNull()))
 
     # Edge rows of each hot bucket (first `after`, last `before`), carried to the neighbouring buckets.
     out = out.withColumn("_rn", F.row_number().over(wo)).withColumn(

@@ -50,14 +50,14 @@ FROM c WHERE click_count <= 101
 
 
 def _clicks_and_views(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    clicks = read_table(spark, tables_dir, "ad_clicks").dropDuplicates(["seq"]).select(
+    clicks = read_table(spark, tables_dir, "ad_clicks").distinct().select(
         "user_id", F.col("seq").alias("click_seq"), "ad_id", F.col("ts").alias("click_ts")
     )
     views = (
         read_table(spark, tables_dir, "behaviors")
         .where(F.col("behavior") == "pv")
         .select("seq", "user_id", "item_id", "ts")
-        .dropDuplicates(["seq"])
+        .distinct()
         .select("user_id", F.col("seq").alias("view_seq"), "item_id", F.col("ts").alias("view_ts"))
     )
     return clicks, views

@@ -114,7 +114,7 @@ SQL_OVER_VIEW_SQL = "SELECT id, count(*) AS n, CAST(sum(vc) AS BIGINT) AS vc_sum
 
 def group_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Filter, group and sum: total level per gauge over distinct readings with a level."""
-    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull()).dropDuplicates(["seq"])
+    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull()).distinct()
     return rows.groupBy("id").agg(F.sum("vc").cast("long").alias("vc_sum"))
 
 
@@ -136,7 +136,7 @@ FROM (SELECT DISTINCT seq, id, vc FROM sensor_readings WHERE vc IS NOT NULL)
 
 def row_number_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of each category numbered by descending page views, with rank and dense rank too."""
-    b = read_table(spark, tables_dir, "behaviors").where(F.col("behavior") == "pv").dropDuplicates(["seq"])
+    b = read_table(spark, tables_dir, "behaviors").where(F.col("behavior") == "pv").distinct()
     counts = b.groupBy("category_id", "item_id").agg(F.count(F.lit(1)).alias("pv_count"))
     w = Window.partitionBy("category_id").orderBy(F.col("pv_count").desc(), F.col("item_id"))
     wr = Window.partitionBy("category_id").orderBy(F.col("pv_count").desc())
@@ -206,7 +206,7 @@ FROM sensor_readings
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines").dropDuplicates(["seq"])
+    return read_table(spark, tables_dir, "text_lines").distinct()
 
 
 def udf_scalar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,7 +246,7 @@ def udaf_variadic_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each task first sums its own rows per gauge natively, so the pandas aggregate sees one value
     per gauge and task, not every reading of a busy gauge.
     """
-    rows = readings(spark, tables_dir).dropDuplicates(["seq"]).withColumn("_p", F.spark_partition_id())
+    rows = readings(spark, tables_dir).distinct().withColumn("_p", F.spark_partition_id())
     partial = rows.groupBy("id", "_p").agg(F.sum(F.col("ts").cast("double")).alias("a"), F.sum(F.col("vc").cast("double")).alias("b"))
     return partial.groupBy("id").agg(variadic_sum_udaf()("a", "b").alias("total"))
 
@@ -264,7 +264,7 @@ def udf_table_aggregate(spark: SparkSession, tables_dir: str, k: int = 2) -> Dat
     A native partial top-``k`` per task runs first, so the pandas function receives at most ``k``
     rows per gauge and task.
     """
-    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull()).dropDuplicates(["seq"])
+    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull()).distinct()
     w = Window.partitionBy("id").orderBy(F.col("vc").desc())
     short = rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).select("id", "vc")
 
@@ -319,7 +319,7 @@ def keyed_process(spark: SparkSession, tables_dir: str, limit: int = 10) -> Data
     Rows are partitioned by key and sorted inside each task, and the function walks them as a
     stream of Arrow batches, holding one value per key; no group is collected in memory.
     """
-    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull()).dropDuplicates(["seq"])
+    rows = readings(spark, tables_dir).where(F.col("vc").isNotNull()).distinct()
     ordered = rows.repartition("id").sortWithinPartitions("id", "seq")
 
     def walk(batches):

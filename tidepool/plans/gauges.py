@@ -27,7 +27,7 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per ``seq`` (a redelivery repeats every column)."""
-    return readings(spark, tables_dir).dropDuplicates(["seq"])
+    return readings(spark, tables_dir).distinct()
 
 
 _DEDUP = "d AS (SELECT DISTINCT seq, id, ts, vc FROM sensor_readings)"

@@ -96,12 +96,12 @@ def reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     pays = (
         read_table(spark, tables_dir, "order_events")
         .where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull())
-        .dropDuplicates(["seq"])
+        .distinct()
         .select("tx_id", "order_id", F.col("seq").alias("pay_seq"), F.col("ts").alias("pay_ts"))
     )
     receipts = (
         read_table(spark, tables_dir, "receipts")
-        .dropDuplicates(["seq"])
+        .distinct()
         .select("tx_id", F.col("seq").alias("receipt_seq"), "pay_channel", F.col("ts").alias("receipt_ts"))
     )
     return pays.join(receipts, "tx_id").select("tx_id", "order_id", "pay_seq", "pay_ts", "receipt_seq", "pay_channel", "receipt_ts")

@@ -105,7 +105,7 @@ FROM n WHERE behavior = 'pv'
 
 def pattern_followed_by_any(spark: SparkSession, tables_dir: str, within: int = 60) -> DataFrame:
     """Each page view with every later add-to-cart of the user less than ``within`` seconds after it."""
-    ev = events(spark, tables_dir).dropDuplicates(["seq"])
+    ev = events(spark, tables_dir).distinct()
     a = ev.where(is_(A)).select("user_id", F.col("seq").alias("a_seq"), F.col("ts").alias("a_ts"), F.floor(F.col("ts") / within).cast("long").alias("_b"))
     b0 = ev.where(is_(B)).select("user_id", F.col("seq").alias("b_seq"), F.col("ts").alias("b_ts"), F.floor(F.col("ts") / within).cast("long").alias("_bb"))
     b = b0.withColumn("_b", F.explode(F.array(F.col("_bb"), F.col("_bb") - 1)))
@@ -221,7 +221,7 @@ FROM a x JOIN a y ON x.user_id = y.user_id AND x.seg = y.seg AND y.i > x.i AND y
 
 def pattern_combinations(spark: SparkSession, tables_dir: str, within: int = 60, rows_per_bucket: int = RPB) -> DataFrame:
     """Every ordered pair of a user's page views less than ``within`` seconds apart."""
-    views = events(spark, tables_dir).where(is_(A)).dropDuplicates(["seq"])
+    views = events(spark, tables_dir).where(is_(A)).distinct()
     pairs = time_bucket_self_pairs(views, ["user_id"], "ts", within, ["seq", "ts"], ["ts", "seq"])
     return pairs.select("user_id", "first_seq", "second_seq")
 

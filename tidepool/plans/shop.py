@@ -13,7 +13,7 @@ PAGE_VIEW = "pv"
 
 def page_view_rows(behaviors: DataFrame) -> DataFrame:
     """Page views (behavior exactly 'pv'), one row per ``seq``."""
-    return behaviors.where(F.col("behavior") == PAGE_VIEW).select("seq", "user_id", "item_id", "ts").dropDuplicates(["seq"])
+    return behaviors.where(F.col("behavior") == PAGE_VIEW).select("seq", "user_id", "item_id", "ts").distinct()
 
 
 def hot_items(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int = 1800, delay: int = 5, n: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from tidepool.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines").dropDuplicates(["seq"])
+    return read_table(spark, tables_dir, "text_lines").distinct()
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tidepool.sources.tables import read_table
 
 def access_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """(good, bad) access lines, one row per ``seq``."""
-    lines = read_table(spark, tables_dir, "access_log").dropDuplicates(["seq"])
+    lines = read_table(spark, tables_dir, "access_log").distinct()
     return split_access_log(lines)
 
 

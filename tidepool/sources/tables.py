@@ -2,7 +2,8 @@
 
 Every feed is read with an explicit schema (never inferred). Feeds carry ``seq``, the arrival
 order the collector assigns; a redelivered row repeats its ``seq`` and is equal in every column,
-so ``seq`` is the identity used to drop repeats.
+so jobs drop repeats with a distinct over their selected columns (always including ``seq``): a hash
+aggregate with partial de-duplication before the shuffle, and no sort.
 """
 
 from __future__ import annotations
@@ -50,3 +51,4 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trig
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(table_path(tables_dir, name))
+
