@@ -356,6 +356,26 @@ SELECT make_timestamp(u * 5000 * 1000) AS window_start, make_timestamp((u * 5000
 """
 
 
+def window_reduce(spark: SparkSession, tables_dir: str, size: int = WINDOW_MS) -> DataFrame:
+    """Same-shape reduction per gauge and 5-second window: the window's first reading (by arrival)
+    with its level replaced by the window's level sum, plus the key and the window bounds.
+
+    The reduction is associative, so it runs as a partial aggregate before the shuffle.
+    """
+    rows = distinct_readings(spark, tables_dir)
+    out = windows.window_aggregate(
+        rows, ["id"], "ts", size, [F.min_by("ts", "seq").alias("ts"), F.sum("vc").cast("long").alias("vc")]
+    )
+    return out.select("id", "window_start", "window_end", "ts", "vc")
+
+
+WINDOW_REDUCE_SQL = f"""
+WITH {_DEDUP}, u AS (SELECT *, CAST(floor(ts / 5000.0) AS BIGINT) AS u FROM d)
+SELECT id, make_timestamp(u * 5000 * 1000) AS window_start, make_timestamp((u * 5000 + 5000) * 1000) AS window_end,
+       arg_min(ts, seq) AS ts, CAST(sum(vc) AS BIGINT) AS vc FROM u GROUP BY id, u
+"""
+
+
 def window_aggregate(spark: SparkSession, tables_dir: str, size: int = WINDOW_MS) -> DataFrame:
     """Count and mean level per gauge and 5-second window, over readings with a level."""
     rows = distinct_readings(spark, tables_dir).where(F.col("vc").isNotNull())
