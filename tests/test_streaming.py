@@ -160,3 +160,27 @@ def test_processing_time_timers_fire(spark, odd, scratch):
         assert spark.table("fired").count() >= 1
     finally:
         q.stop()
+
+
+def test_sql_top_n_stream_ranks_closed_windows(spark, odd, scratch):
+    src = os.path.join(scratch, "b")
+    write_in_order(read_table(spark, odd, "behaviors"), src, "seq", 3)
+    out = os.path.join(scratch, "out")
+    runner.run(windows.sql_top_n_stream(stream_of(spark, src, "behaviors"), out, os.path.join(scratch, "ck")))
+    ranked = spark.read.parquet(out)
+    per = ranked.groupBy("w_end").agg(F.count("*").alias("c"), F.max("rk").alias("m")).collect()
+    assert per and all(r["c"] == r["m"] <= 3 for r in per)
+
+
+def test_consumer_group_resumes_after_commit(spark, odd, scratch):
+    from tidepool.sources.messages import commit_offsets, committed_offsets, records_after
+
+    recs = read_table(spark, odd, "messages")
+    offsets = os.path.join(scratch, "group-a")
+    assert records_after(recs, committed_offsets(spark, offsets)).count() == 0  # no commits: start at latest
+    first = records_after(recs, committed_offsets(spark, offsets), default="earliest").where(F.col("offset") < 300)
+    n_first = first.count()
+    commit_offsets(first, offsets)  # after the results are written
+    rest = records_after(recs, committed_offsets(spark, offsets))
+    assert n_first + rest.count() == recs.where(F.col("offset") < 300).count() + recs.where(F.col("offset") >= 300).count()
+    assert rest.where(F.col("offset") < 300).count() == 0

@@ -105,3 +105,31 @@ def join_interval_stream(clicks: DataFrame, views: DataFrame, before: int = 5, a
         & (F.col("v_et") <= F.col("c_et") + F.expr(f"INTERVAL {after} SECONDS"))
     )
     return c.join(v, cond).select(F.col("c_user").alias("user_id"), "click_seq", "ad_id", "click_ts", "view_seq", "item_id", "view_ts")
+
+
+def sql_top_n_stream(behaviors: DataFrame, sink_path: str, checkpoint: str, n: int = 3, available_now: bool = True):
+    """The hopping-window top-N as SQL over a registered streaming view with a 2 s watermark.
+
+    ``behavior_stream`` carries the event-time column ``et``; the counting view is plain SQL with
+    ``window(et, '1 hour', '5 minutes')``; each closed window's counts are ranked once per
+    micro-batch with ``row_number``.
+    """
+    from tidepool.streaming.runner import foreach_batch
+
+    spark = behaviors.sparkSession
+    with_event_time(behaviors).withWatermark("et", "2 seconds").createOrReplaceTempView("behavior_stream")
+    counts = spark.sql(
+        """SELECT window(et, '1 hour', '5 minutes') AS w, item_id, count(*) AS item_count
+        FROM (SELECT * FROM behavior_stream WHERE behavior = 'pv') GROUP BY window(et, '1 hour', '5 minutes'), item_id"""
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.createOrReplaceTempView("closed_window_counts")
+        ranked = batch.sparkSession.sql(
+            f"""SELECT item_id, w.end AS w_end, item_count, rk FROM (
+                  SELECT *, row_number() OVER (PARTITION BY w ORDER BY item_count DESC, item_id) AS rk FROM closed_window_counts)
+                WHERE rk <= {n}"""
+        )
+        ranked.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+
+    return foreach_batch(counts, write, checkpoint, available_now)
