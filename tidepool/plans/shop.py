@@ -28,7 +28,7 @@ def hot_items(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int
     return top.select("window_start", "window_end", "rank", "item_id", F.col("count").alias("item_count"))
 
 
-# Reference SQL (DuckDB) for hot_items: lateness from the running maximum of earlier event times.
+# The result of hot_items as SQL (DuckDB), with lateness from the running maximum of earlier event times.
 HOT_ITEMS_SQL = """
 WITH d AS (SELECT DISTINCT seq, item_id, behavior, ts FROM behaviors),
 pm AS (SELECT seq, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d),
@@ -75,7 +75,7 @@ def sql_top_n(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int
     return spark.sql(f"SELECT item_id, w_end, item_count, CAST(rk AS BIGINT) AS rk FROM ranked_item_counts WHERE rk <= {n}")
 
 
-# Reference SQL (DuckDB) for sql_top_n.
+# The result of sql_top_n as SQL (DuckDB).
 SQL_TOP_N_SQL = """
 WITH d AS (SELECT DISTINCT seq, item_id, behavior, ts FROM behaviors),
 pm AS (SELECT seq, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d),

@@ -46,9 +46,12 @@ def upsert_jdbc(
     batch_size: int = 10, retries: int = 5,
 ) -> None:
     """Replace rows of ``table`` by ``keys`` with the rows of ``df`` (one per key)."""
+    import uuid
+
     props = dict(properties or {})
-    staging = f"{table}_staging"
-    df.write.option("batchsize", batch_size).jdbc(url, staging, mode="overwrite", properties=props)
+    # A staging table of this run only; it is dropped again once the merge has committed.
+    staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
+    df.write.option("batchsize", batch_size).jdbc(url, staging, mode="errorifexists", properties=props)
     sql = merge_statement(table, staging, keys, df.columns)
     jvm = df.sparkSession.sparkContext._jvm
     jprops = jvm.java.util.Properties()
@@ -59,6 +62,7 @@ def upsert_jdbc(
             conn = jvm.java.sql.DriverManager.getConnection(url, jprops)
             try:
                 conn.createStatement().executeUpdate(sql)
+                conn.createStatement().executeUpdate(f"DROP TABLE {staging}")
             finally:
                 conn.close()
             return

@@ -44,7 +44,8 @@ def hourly_visitors_stream(behaviors: DataFrame, sink_path: str, checkpoint: str
 
     Distinct (window, user) pairs leave the aggregation in append mode exactly once, all of a
     window's pairs in the micro-batch where the watermark passes its end; counting per window in
-    that batch gives the window's users. Each batch is written to its own folder with overwrite.
+    that batch gives the window's users. Each batch is written once to its own folder; a replay
+    leaves an existing folder as it is.
     """
     from tidepool.streaming.runner import foreach_batch
 
@@ -53,7 +54,7 @@ def hourly_visitors_stream(behaviors: DataFrame, sink_path: str, checkpoint: str
 
     def write(batch: DataFrame, batch_id: int) -> None:
         per = batch.groupBy("w").agg(F.count(F.lit(1)).alias("uv"))
-        per.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv").write.mode("overwrite").parquet(
+        per.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "uv").write.mode("ignore").parquet(
             f"{sink_path}/batch={batch_id}"
         )
 
@@ -78,15 +79,15 @@ def rank_closed_windows(counts: DataFrame, n: int = 3) -> DataFrame:
 def hot_items_stream(behaviors: DataFrame, sink_path: str, checkpoint: str, available_now: bool = True):
     """Hot items on a stream: window counts in append mode, each closed window ranked once.
 
-    Each micro-batch's ranking is written to its own folder (``batch=<id>``) with overwrite, so a
-    replayed batch rewrites the same files.
+    Each micro-batch's ranking is written to its own folder (``batch=<id>``); a replayed batch finds
+    its folder already written and leaves it as it is.
     """
     from tidepool.streaming.runner import foreach_batch
 
     counts = window_counts_stream(behaviors, "1 hour", "30 minutes", "5 seconds")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rank_closed_windows(batch).write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        rank_closed_windows(batch).write.mode("ignore").parquet(f"{sink_path}/batch={batch_id}")
 
     return foreach_batch(counts, write, checkpoint, available_now)
 
@@ -130,6 +131,6 @@ def sql_top_n_stream(behaviors: DataFrame, sink_path: str, checkpoint: str, n: i
                   SELECT *, row_number() OVER (PARTITION BY w ORDER BY item_count DESC, item_id) AS rk FROM closed_window_counts)
                 WHERE rk <= {n}"""
         )
-        ranked.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        ranked.write.mode("ignore").parquet(f"{sink_path}/batch={batch_id}")
 
     return foreach_batch(counts, write, checkpoint, available_now)
