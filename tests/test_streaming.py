@@ -184,3 +184,23 @@ def test_consumer_group_resumes_after_commit(spark, odd, scratch):
     rest = records_after(recs, committed_offsets(spark, offsets))
     assert n_first + rest.count() == recs.where(F.col("offset") < 300).count() + recs.where(F.col("offset") >= 300).count()
     assert rest.where(F.col("offset") < 300).count() == 0
+
+
+def test_unique_visitors_stream_grows_to_batch_total(spark, odd, scratch):
+    from tidepool.plans import shop
+
+    src = os.path.join(scratch, "b")
+    write_in_order(read_table(spark, odd, "behaviors"), src, "seq", 3)
+    run_to_memory(windows.unique_visitors_stream(stream_of(spark, src, "behaviors")), "uv_running", "update", os.path.join(scratch, "ck"))
+    counts = [r["uv"] for r in spark.table("uv_running").collect()]
+    assert counts == sorted(counts) and len(set(counts)) == len(counts)
+    assert max(counts) == shop.unique_visitors(spark, odd).agg(F.max("uv")).first()[0]
+
+
+def test_ingest_writes_valid_and_quarantined(spark, odd, scratch):
+    from tidepool.plans import bus
+
+    bus.ingest_sensor_records(spark, odd, "json", os.path.join(scratch, "valid"), os.path.join(scratch, "bad"))
+    valid, bad = spark.read.parquet(os.path.join(scratch, "valid")), spark.read.parquet(os.path.join(scratch, "bad"))
+    total = read_table(spark, odd, "messages").where(F.col("topic") == "sensor-json").count()
+    assert valid.count() + bad.count() == total and bad.count() > 0

@@ -41,6 +41,14 @@ def ingest_sensor_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid
 
 
+def ingest_sensor_records(spark: SparkSession, tables_dir: str, fmt: str, valid_path: str, quarantine_path: str) -> None:
+    """Write valid ``fmt`` sensor records to one table and quarantined ones (with their raw value)
+    to another, both as parquet under caller-chosen new paths."""
+    valid, bad = sensor_records(messages(spark, tables_dir), fmt)
+    valid.write.mode("errorifexists").parquet(valid_path)
+    bad.write.mode("errorifexists").parquet(quarantine_path)
+
+
 _CSV = """c AS (SELECT partition, "offset", string_split(value, ',') AS f FROM messages WHERE topic = 'sensor-csv' AND value IS NOT NULL),
 cv AS (SELECT partition, "offset", f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS ts, TRY_CAST(f[3] AS INTEGER) AS vc FROM c
        WHERE len(f) = 3 AND length(f[1]) > 0 AND regexp_matches(f[2], '^[+-]?[0-9]+$') AND regexp_matches(f[3], '^[+-]?[0-9]+$')

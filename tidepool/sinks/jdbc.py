@@ -113,3 +113,16 @@ def upsert_dbapi(
             conn.close()
 
     df.foreachPartition(run)
+
+
+def upsert_jdbc_stream(
+    stream: DataFrame, url: str, table: str, keys: Sequence[str], order: str, checkpoint: str,
+    properties: dict | None = None, every: str = "200 milliseconds", batch_size: int = 10, retries: int = 5,
+):
+    """Upsert a stream's latest row per key every ``every``; a replayed micro-batch merges the same rows."""
+    cols = [c for c in stream.columns if c not in keys and c != order]
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        upsert_jdbc(latest_per_key(batch, keys, order, cols), url, table, keys, properties, batch_size, retries)
+
+    return stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(processingTime=every).start()

@@ -134,3 +134,12 @@ def sql_top_n_stream(behaviors: DataFrame, sink_path: str, checkpoint: str, n: i
         ranked.write.mode("ignore").parquet(f"{sink_path}/batch={batch_id}")
 
     return foreach_batch(counts, write, checkpoint, available_now)
+
+
+def unique_visitors_stream(behaviors: DataFrame) -> DataFrame:
+    """Distinct page-view users so far; in update mode a row is emitted only when the count grows.
+
+    ``dropDuplicates`` keeps one state entry per user; the count changes only on a user's first
+    page view.
+    """
+    return behaviors.where(F.col("behavior") == "pv").select("user_id").dropDuplicates(["user_id"]).agg(F.count(F.lit(1)).alias("uv"))
