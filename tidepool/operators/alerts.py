@@ -60,9 +60,10 @@ def rising_alerts(
     r = neighbors(r, keys, order, [ts_col], before=0, after=1, prepared=True)
     r = finish(r).withColumn("_next_ts", F.try_element_at("_next", F.lit(1))[ts_col])
     runs = r.groupBy(*keys, "_run").agg(
-        F.sort_array(F.collect_list(F.struct(F.col(ts_col).alias("t"), F.col("seq").alias("s")))).alias("_rows"),
-        F.max_by("_next_ts", F.struct(ts_col, "seq")).alias("_after"),
+        F.sort_array(F.collect_list(F.struct(F.col(ts_col).alias("t"), F.col("seq").alias("s"), F.col("_next_ts").alias("n")))).alias("_rows")
     )
+    # The row after the run follows the run's last row.
+    runs = runs.withColumn("_after", F.element_at("_rows", -1)["n"])
     first = F.col("_rows")[0]["t"]
     chain = F.aggregate(
         F.slice("_rows", 2, F.greatest(F.size("_rows") - 1, F.lit(1))),

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+ALL = "_all"
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 
 
@@ -39,7 +40,7 @@ def same_input(b: DataFrame) -> Column:
     branches read the same columns, Spark recognises the shuffle as one and runs it once. The side
     table keeps only groups where this value is present (all of them), so it is never pruned.
     """
-    return F.first(F.struct(*[F.col(c) for c in b.columns])).alias("_same_input")
+    return F.max(F.xxhash64(*[F.col(c) for c in b.columns])).alias("_same_input")
 
 
 def join_carry(rows: DataFrame, carry: DataFrame, part: Sequence[str]) -> DataFrame:
@@ -48,7 +49,8 @@ def join_carry(rows: DataFrame, carry: DataFrame, part: Sequence[str]) -> DataFr
     The condition is null-safe, so the optimizer infers no extra filter for the carry's own
     branch; both branches then read the very same shuffle, which Spark plans once and reuses.
     """
-    c = carry.select(*[F.col(k).alias(f"_k_{k}") for k in part], *[x for x in carry.columns if x not in part])
+    part = [k for k in part if k != ALL]
+    c = carry.select(*[F.col(k).alias(f"_k_{k}") for k in part], *[x for x in carry.columns if x not in part and x != ALL])
     cond = None
     for k in part:
         term = rows[k].eqNullSafe(c[f"_k_{k}"])
@@ -71,6 +73,8 @@ def split_hot_keys(
     are then at least ``halo`` wide.
     """
     keys = _cols(keys)
+    if keys == [ALL]:
+        return _split_global(df, order_col, rows_per_bucket, halo)
     hot = (
         df.groupBy(*keys)
         .agg(
@@ -89,7 +93,11 @@ def split_hot_keys(
         )
     )
     # At most total_rows / rows_per_bucket hot keys exist, which bounds the broadcast side.
-    out = df.join(F.broadcast(hot), keys, "left")
+    return _assign_buckets(df.join(F.broadcast(hot), keys, "left"), order_col, halo)
+
+
+def _assign_buckets(out: DataFrame, order_col: str, halo: int) -> DataFrame:
+    """Range number from ``_lo`` and ``_width`` (NULL width: not split), with halo copies."""
     bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
         F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width"))
     )
@@ -106,7 +114,19 @@ def split_hot_keys(
     return out.drop("_lo", "_width")
 
 
-ALL = "_all"
+
+
+def _split_global(df: DataFrame, order_col: str, rows_per_bucket: int, halo: int) -> DataFrame:
+    """Ranges of ``order_col`` for a scan over all rows: statistics from one scalar subquery."""
+    stats = df.select(
+        F.struct(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
+    ).scalar()
+    hot = stats["n"] > F.lit(rows_per_bucket)
+    width = F.greatest(
+        F.lit(max(1, halo)), F.ceil((stats["hi"] - stats["lo"] + 1) * F.lit(rows_per_bucket) / stats["n"])
+    ).cast("long")
+    out = df.withColumn("_lo", stats["lo"]).withColumn("_width", F.when(hot, width))
+    return _assign_buckets(out, order_col, halo)
 
 
 def key_cols(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:

@@ -63,3 +63,32 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make the ``tidepool`` package importable in Python workers of a local session.
+
+    Jobs run user functions, data sources and keyed-state processors in Python workers, which
+    import this package. A cluster installs it or ships it with ``--py-files``; a local session
+    started from any folder gets a zipped copy through ``addPyFile`` once per application.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import tempfile
+    import zipfile
+
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tidepool-pyfiles-")
+    archive = os.path.join(folder, "tidepool.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _dirs, names in os.walk(package):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(root, n)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

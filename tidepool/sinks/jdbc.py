@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:
-    """The row with the largest ``order`` per key, as ``keys + cols`` (a partial aggregate)."""
-    best = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(order))
-    return df.groupBy(*keys).agg(best.alias("_b")).select(*keys, *[F.col("_b")[c].alias(c) for c in cols])
+    """The row with the largest ``order`` per key, as ``keys + cols`` (a partial aggregate).
+
+    ``order`` is unique per key, so one ``max_by`` per column picks every value from the same row.
+    """
+    return df.groupBy(*keys).agg(*[F.max_by(F.col(c), F.col(order)).alias(c) for c in cols])
 
 
 def merge_statement(target: str, staging: str, keys: Sequence[str], cols: Sequence[str]) -> str:

@@ -102,4 +102,7 @@ class SensorFeedSource(DataSource):
 
 
 def register(spark) -> None:
+    from tidepool.session import ensure_importable
+
+    ensure_importable(spark)
     spark.dataSource.register(SensorFeedSource)

@@ -12,6 +12,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 def use_rocksdb_state(spark: SparkSession) -> None:
     """Keyed state in RocksDB (required by ``transformWithStateInPandas``; spills to local disk)."""
+    from tidepool.session import ensure_importable
+
+    ensure_importable(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
