@@ -14,11 +14,12 @@ check.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.keyed import DEFAULT_ROWS_PER_BUCKET, Running, finish, running
-from tidepool.operators.small import DEFAULT_MAX_BROADCAST_ROWS, broadcast_if_small
+from tidepool.operators.small import DEFAULT_MAX_BROADCAST_ROWS
+from tidepool.session import checkpoint_root
 
 UNIT = "_u"
 FIRST_SEQ = "_first_seq"
@@ -65,12 +66,21 @@ def window_cutoffs(
     else:
         per_pos = all_rows.select(pos.alias(UNIT), F.col(seq_col).alias("_m"))
         both = per_pos.unionByName(units.select(UNIT).withColumn("_m", F.lit(None).cast("long")))
-    both = both.groupBy(UNIT).agg(F.min("_m").alias("_m")).withColumn("_nu", -F.col(UNIT))
-    # A suffix minimum over positions: one row per position of the time span, scanned backwards
-    # in parallel ranges once the table outgrows one range.
-    scanned = running(both, [], ["_nu"], [Running(FIRST_SEQ, "min", F.col("_m"))], rows_per_bucket, dedup_col=None)
-    table = finish(scanned).select(UNIT, FIRST_SEQ)
-    return broadcast_if_small(table, max_broadcast_rows)
+    both = both.groupBy(UNIT).agg(F.min("_m").alias("_m"))
+    # One row per position of the time span, written once to the shared checkpoint folder.
+    checkpoint_root(both.sparkSession)
+    both = both.checkpoint(eager=True)
+    positions = both.count()
+    if positions <= rows_per_bucket:
+        # A suffix minimum over positions, in one ordered task.
+        suffix = Window.orderBy(F.col(UNIT).desc()).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        table = both.select(UNIT, F.min("_m").over(suffix).alias(FIRST_SEQ))
+    else:
+        # Scanned backwards in parallel ranges once the table outgrows one range.
+        scanned = running(both.withColumn("_nu", -F.col(UNIT)), [], ["_nu"], [Running(FIRST_SEQ, "min", F.col("_m"))], rows_per_bucket, dedup_col=None)
+        table = finish(scanned).select(UNIT, FIRST_SEQ)
+    # The table has exactly one row per position, so its size is known here.
+    return F.broadcast(table) if positions <= max_broadcast_rows else table
 
 
 def keep_on_time(rows: DataFrame, cutoffs: DataFrame, seq_col: str = "seq") -> DataFrame:
