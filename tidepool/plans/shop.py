@@ -48,23 +48,42 @@ def sql_top_n(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int
     """Top ``n`` items per one-hour window hopping every 5 minutes, as SQL over named views.
 
     ``behavior_events`` is the feed with an event-time column ``et``; ``window_cutoffs`` holds, per
-    window end, the first arrival that moved the watermark (``delay`` behind) past it. Three chained
-    views count, rank and filter, the way the ranking would be written by an analyst.
+    window end, the first arrival that moved the watermark (``delay`` behind) past it. Page views on
+    time for every window holding them (all but a few) are counted per 5-minute pane first and only
+    then spread over the panes' windows; the rest are checked window by window. Chained views then
+    rank and filter.
     """
     from tidepool.operators.lateness import window_cutoffs
 
+    span = size // slide
     b = read_table(spark, tables_dir, "behaviors")
     pv = page_view_rows(b).withColumn("et", F.timestamp_seconds("ts"))
     pv.createOrReplaceTempView("behavior_events")
     cut = window_cutoffs(b.select("seq", "ts"), None, size, slide, delay)
-    cut.select(F.timestamp_seconds(F.col("_u") * slide + size).alias("w_end"), F.col("_first_seq").alias("first_seq")).createOrReplaceTempView("window_cutoffs")
+    cut.select(F.timestamp_seconds(F.col("_u") * slide + size).alias("w_end"), F.col("_first_seq").alias("first_seq")).createOrReplaceTempView(
+        "window_cutoffs"
+    )
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY VIEW pane_events AS
+        SELECT e.item_id, e.seq, e.pane, c.first_seq AS earliest_cutoff
+        FROM (SELECT item_id, seq, window(et, '{slide} seconds').start AS pane FROM behavior_events) e
+        LEFT JOIN window_cutoffs c ON c.w_end = e.pane + make_interval(0, 0, 0, 0, 0, 0, {slide})"""
+    )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW item_window_counts AS
-        SELECT e.item_id, e.w_end, count(*) AS item_count
-        FROM (SELECT item_id, seq, window(et, '{size} seconds', '{slide} seconds').end AS w_end FROM behavior_events) e
-        LEFT JOIN window_cutoffs c ON e.w_end = c.w_end
-        WHERE c.first_seq IS NULL OR c.first_seq > e.seq
-        GROUP BY e.item_id, e.w_end"""
+        SELECT item_id, w_end, sum(n) AS item_count FROM (
+          SELECT item_id, pane + make_interval(0, 0, 0, 0, 0, 0, (k + 1) * {slide}) AS w_end, n
+          FROM (SELECT item_id, pane, count(*) AS n FROM pane_events
+                WHERE earliest_cutoff IS NULL OR earliest_cutoff > seq GROUP BY item_id, pane)
+          LATERAL VIEW explode(sequence(0, {span - 1})) AS k
+          UNION ALL
+          SELECT p.item_id, p.w_end, 1 AS n
+          FROM (SELECT item_id, seq, pane + make_interval(0, 0, 0, 0, 0, 0, (k + 1) * {slide}) AS w_end FROM pane_events
+                LATERAL VIEW explode(sequence(0, {span - 1})) AS k
+                WHERE NOT (earliest_cutoff IS NULL OR earliest_cutoff > seq)) p
+          LEFT JOIN window_cutoffs c ON c.w_end = p.w_end
+          WHERE c.first_seq IS NULL OR c.first_seq > p.seq)
+        GROUP BY item_id, w_end"""
     )
     spark.sql(
         """CREATE OR REPLACE TEMPORARY VIEW ranked_item_counts AS
