@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.lateness import UNIT, keep_on_time, window_cutoffs, window_units
+from tidepool.operators.lateness import UNIT, keep_on_time, window_cutoffs
 
 
 def epoch_seconds_to_ts(c: Column) -> Column:
@@ -41,19 +41,21 @@ def windowed_counts(
     hi = F.floor(ts / F.lit(slide)).cast("long")
     cut = window_cutoffs(all_rows, None, size, slide, delay, ts_col, seq_col)
     rows = selected.select(seq_col, key_col, lo.alias(UNIT), hi.alias("_hi"))
+    # One pass, one branch: a row on time for its earliest window becomes a single window range;
+    # any other row becomes its windows one by one, each checked against its own cutoff.
     first = rows.join(cut, UNIT, "left")
-    on_time_everywhere = F.col(FIRST_SEQ).isNull() | (F.col(FIRST_SEQ) > F.col(seq_col))
-    whole = (
-        first.where(on_time_everywhere)
-        .groupBy(key_col, UNIT, "_hi")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(key_col, F.explode(F.sequence(F.col(UNIT), F.col("_hi"))).alias(UNIT), "n")
+    whole = F.col(FIRST_SEQ).isNull() | (F.col(FIRST_SEQ) > F.col(seq_col))
+    span = F.array(F.struct(F.col(UNIT).alias("a"), F.col("_hi").alias("b")))
+    singles = F.transform(F.sequence(F.col(UNIT), F.col("_hi")), lambda u: F.struct(u.alias("a"), u.alias("b")))
+    parts = first.select(seq_col, key_col, whole.alias("_whole"), F.explode(F.when(whole, span).otherwise(singles)).alias("_r"))
+    check = cut.select(F.col(UNIT).alias("_ca"), F.col(FIRST_SEQ).alias("_cf"))
+    checked = parts.join(check, parts["_r.a"] == check["_ca"], "left")
+    keep = F.col("_whole") | F.col("_cf").isNull() | (F.col("_cf") > F.col(seq_col))
+    ranges = checked.where(keep).groupBy(key_col, F.col("_r.a").alias("_a"), F.col("_r.b").alias("_b")).agg(
+        F.count(F.lit(1)).alias("n")
     )
-    partly = first.where(~on_time_everywhere).select(
-        seq_col, key_col, F.explode(F.sequence(F.col(UNIT), F.col("_hi"))).alias(UNIT)
-    )
-    partly = keep_on_time(partly, cut, seq_col).select(key_col, UNIT, F.lit(1).cast("long").alias("n"))
-    return whole.unionByName(partly).groupBy(UNIT, key_col).agg(F.sum("n").alias("n"))
+    spread = ranges.select(key_col, F.explode(F.sequence(F.col("_a"), F.col("_b"))).alias(UNIT), "n")
+    return spread.groupBy(UNIT, key_col).agg(F.sum("n").alias("n"))
 
 
 def top_n_per_group(df: DataFrame, group_cols: list[str], order: list[Column], n: int, rank_col: str = "rank") -> DataFrame:

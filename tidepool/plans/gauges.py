@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import alerts, overs, windows
 from tidepool.operators.keyed import DEFAULT_ROWS_PER_BUCKET, Running, finish, neighbors, running
-from tidepool.operators.lateness import UNIT, keep_on_time, late_flag, window_cutoffs, window_units
+from tidepool.operators.lateness import UNIT, keep_on_time, late_flag, window_cutoffs
 from tidepool.operators.small import broadcast_if_small
 from tidepool.operators.topn import running_top_k as _running_top_k
 from tidepool.sources.tables import read_table

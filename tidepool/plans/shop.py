@@ -50,8 +50,8 @@ def sql_top_n(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int
     ``behavior_events`` is the feed with an event-time column ``et``; ``window_cutoffs`` holds, per
     window end, the first arrival that moved the watermark (``delay`` behind) past it. Page views on
     time for every window holding them (all but a few) are counted per 5-minute pane first and only
-    then spread over the panes' windows; the rest are checked window by window. Chained views then
-    rank and filter.
+    then spread over the panes' windows; the rest are checked window by window, in the same pass.
+    Chained views then rank and filter.
     """
     from tidepool.operators.lateness import window_cutoffs
 
@@ -69,20 +69,25 @@ def sql_top_n(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int
         FROM (SELECT item_id, seq, window(et, '{slide} seconds').start AS pane FROM behavior_events) e
         LEFT JOIN window_cutoffs c ON c.w_end = e.pane + make_interval(0, 0, 0, 0, 0, 0, {slide})"""
     )
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY VIEW window_candidates AS
+        SELECT item_id, seq, whole, r.a AS first_end, r.b AS last_end FROM (
+          SELECT item_id, seq, (earliest_cutoff IS NULL OR earliest_cutoff > seq) AS whole,
+                 explode(CASE WHEN earliest_cutoff IS NULL OR earliest_cutoff > seq
+                              THEN array(named_struct('a', pane + make_interval(0, 0, 0, 0, 0, 0, {slide}),
+                                                      'b', pane + make_interval(0, 0, 0, 0, 0, 0, {span * slide})))
+                              ELSE transform(sequence(1, {span}), k -> named_struct('a', pane + make_interval(0, 0, 0, 0, 0, 0, k * {slide}),
+                                                                                   'b', pane + make_interval(0, 0, 0, 0, 0, 0, k * {slide}))) END) AS r
+          FROM pane_events)"""
+    )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW item_window_counts AS
         SELECT item_id, w_end, sum(n) AS item_count FROM (
-          SELECT item_id, pane + make_interval(0, 0, 0, 0, 0, 0, (k + 1) * {slide}) AS w_end, n
-          FROM (SELECT item_id, pane, count(*) AS n FROM pane_events
-                WHERE earliest_cutoff IS NULL OR earliest_cutoff > seq GROUP BY item_id, pane)
-          LATERAL VIEW explode(sequence(0, {span - 1})) AS k
-          UNION ALL
-          SELECT p.item_id, p.w_end, 1 AS n
-          FROM (SELECT item_id, seq, pane + make_interval(0, 0, 0, 0, 0, 0, (k + 1) * {slide}) AS w_end FROM pane_events
-                LATERAL VIEW explode(sequence(0, {span - 1})) AS k
-                WHERE NOT (earliest_cutoff IS NULL OR earliest_cutoff > seq)) p
-          LEFT JOIN window_cutoffs c ON c.w_end = p.w_end
-          WHERE c.first_seq IS NULL OR c.first_seq > p.seq)
+          SELECT item_id, explode(sequence(first_end, last_end, make_interval(0, 0, 0, 0, 0, 0, {slide}))) AS w_end, n FROM (
+            SELECT c.item_id, c.first_end, c.last_end, count(*) AS n
+            FROM window_candidates c LEFT JOIN window_cutoffs x ON x.w_end = c.first_end
+            WHERE c.whole OR x.first_seq IS NULL OR x.first_seq > c.seq
+            GROUP BY c.item_id, c.first_end, c.last_end))
         GROUP BY item_id, w_end"""
     )
     spark.sql(
