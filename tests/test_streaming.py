@@ -204,3 +204,22 @@ def test_ingest_writes_valid_and_quarantined(spark, odd, scratch):
     valid, bad = spark.read.parquet(os.path.join(scratch, "valid")), spark.read.parquet(os.path.join(scratch, "bad"))
     total = read_table(spark, odd, "messages").where(F.col("topic") == "sensor-json").count()
     assert valid.count() + bad.count() == total and bad.count() > 0
+
+
+def test_snapshot_and_document_streams_end_at_batch_results(spark, odd, scratch):
+    from tidepool.plans import delivery
+    from tidepool.sinks import stores
+
+    src = os.path.join(scratch, "r")
+    write_in_order(read_table(spark, odd, "sensor_readings"), src, "seq", 3)
+    run_to_memory(windows.window_global_stream(stream_of(spark, src, "sensor_readings")), "gauge_snapshot", "complete", os.path.join(scratch, "ck1"))
+    assert_same(spark.table("gauge_snapshot"), gauges.window_global(spark, odd).toPandas())
+    folder = os.path.join(scratch, "index")
+    q = stores.upsert_documents_stream(
+        windows.search_documents_stream(stream_of(spark, src, "sensor_readings")), stores.FileStoreFactory(folder), os.path.join(scratch, "ck2"), batch_size=50
+    )
+    q.processAllAvailable()
+    q.stop()
+    docs = stores.replay_store(folder)["docs"]
+    want = {r["doc_id"]: (r["ts"], r["vc_sum"]) for r in delivery.search_index_upsert(spark, odd).collect()}
+    assert {k: (v["ts"], v["vc_sum"]) for k, v in docs.items()} == want

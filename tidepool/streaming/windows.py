@@ -143,3 +143,21 @@ def unique_visitors_stream(behaviors: DataFrame) -> DataFrame:
     page view.
     """
     return behaviors.where(F.col("behavior") == "pv").select("user_id").dropDuplicates(["user_id"]).agg(F.count(F.lit(1)).alias("uv"))
+
+
+def window_global_stream(readings: DataFrame) -> DataFrame:
+    """Per-gauge snapshot of everything seen (complete mode refreshes it as rows arrive)."""
+    return readings.dropDuplicates(["seq"]).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("vc").cast("long").alias("vc_sum"), F.min("ts").alias("min_ts"), F.max("ts").alias("max_ts")
+    )
+
+
+def search_documents_stream(readings: DataFrame) -> DataFrame:
+    """Per-gauge search documents (update mode): time of the first reading and the level sum so far.
+
+    Each micro-batch emits the documents whose sum changed; upserting them by id overwrites the
+    stored document, so replaying a batch never counts twice.
+    """
+    return readings.dropDuplicates(["seq"]).groupBy("id").agg(
+        F.min_by("ts", "seq").alias("ts"), F.sum("vc").cast("long").alias("vc_sum")
+    ).select(F.col("id").alias("doc_id"), "ts", "vc_sum")
