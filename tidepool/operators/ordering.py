@@ -14,8 +14,8 @@ def global_rank(df: DataFrame, order_col: str, name: str = "rank", buckets: int
     Rows are cut into ``buckets`` equal ranges of the order value; each range is numbered inside its
     own task, and a prefix sum over the per-range counts (one row per range) supplies the offset.
     """
-    lo = df.select(F.min(order_col)).scalar()
-    hi = df.select(F.max(order_col)).scalar()
+    stats = df.select(F.struct(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))).scalar()
+    lo, hi = stats["lo"], stats["hi"]
     width = F.greatest(F.lit(1), F.ceil((hi - lo + 1) / F.lit(buckets))).cast("long")
     b = df.withColumn("_rb", F.floor((F.col(order_col) - lo) / width).cast("long"))
     counts = b.groupBy("_rb").agg(F.count(F.lit(1)).alias("_cnt"))
