@@ -88,7 +88,7 @@ def split_hot_keys(
             "_lo",
             F.greatest(
                 F.lit(max(1, halo)),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1) * F.lit(rows_per_bucket) / F.col("_n")),
+                F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_bucket)) / F.col("_n")),
             ).cast("long").alias("_width"),
         )
     )
@@ -123,7 +123,7 @@ def _split_global(df: DataFrame, order_col: str, rows_per_bucket: int, halo: int
     ).scalar()
     hot = stats["n"] > F.lit(rows_per_bucket)
     width = F.greatest(
-        F.lit(max(1, halo)), F.ceil((stats["hi"] - stats["lo"] + 1) * F.lit(rows_per_bucket) / stats["n"])
+        F.lit(max(1, halo)), F.ceil((stats["hi"] - stats["lo"] + 1).cast("double") * F.lit(float(rows_per_bucket)) / stats["n"])
     ).cast("long")
     out = df.withColumn("_lo", stats["lo"]).withColumn("_width", F.when(hot, width))
     return _assign_buckets(out, order_col, halo)
