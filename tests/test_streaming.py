@@ -223,3 +223,22 @@ def test_snapshot_and_document_streams_end_at_batch_results(spark, odd, scratch)
     docs = stores.replay_store(folder)["docs"]
     want = {r["doc_id"]: (r["ts"], r["vc_sum"]) for r in delivery.search_index_upsert(spark, odd).collect()}
     assert {k: (v["ts"], v["vc_sum"]) for k, v in docs.items()} == want
+
+
+def test_arrival_order_folds_on_streams_equal_batch(spark, odd, scratch):
+    from tidepool.plans import ads, logins
+    from tidepool.streaming import folds
+
+    cases = [
+        ("sensor_readings", folds.jump_alert_stream, lambda: gauges.jump_alert(spark, odd)),
+        ("sensor_readings", folds.rolling_sum_stream, lambda: gauges.rolling_sum(spark, odd)),
+        ("logins", folds.login_failures_stream, lambda: logins.login_failures(spark, odd)),
+        ("ad_clicks", folds.ad_click_blacklist_stream, lambda: ads.ad_click_blacklist(spark, odd)),
+    ]
+    for i, (table, stream_fn, batch_fn) in enumerate(cases):
+        src = os.path.join(scratch, f"in{i}")
+        write_in_order(read_table(spark, odd, table), src, "seq", 3)
+        out = os.path.join(scratch, f"out{i}")
+        runner.run(runner.to_parquet(stream_fn(stream_of(spark, src, table)), out, os.path.join(scratch, f"ck{i}")))
+        want = batch_fn()
+        assert_same(spark.read.parquet(out).select(*want.columns), want.toPandas())

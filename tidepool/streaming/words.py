@@ -29,8 +29,11 @@ class OccurrenceCounter(StatefulProcessor):
         self.count = handle.getValueState("count", COUNT_STATE)
 
     def handleInputRows(self, key, rows, timerValues):
+        frames = [f for f in rows if len(f)]
+        if not frames:
+            return
         seen = self.count.get()[0] if self.count.exists() else 0
-        batch = pd.concat(list(rows), ignore_index=True).sort_values(["seq", "pos"], kind="stable")
+        batch = pd.concat(frames, ignore_index=True).sort_values(["seq", "pos"], kind="stable")
         n = len(batch)
         batch["running_count"] = range(seen + 1, seen + n + 1)
         self.count.update((seen + n,))
@@ -47,8 +50,10 @@ class MessageNumberer(StatefulProcessor):
         self.count = handle.getValueState("count", COUNT_STATE)
 
     def handleInputRows(self, key, rows, timerValues):
-        seen = self.count.get()[0] if self.count.exists() else 0
         n = sum(len(p) for p in rows)
+        if not n:
+            return
+        seen = self.count.get()[0] if self.count.exists() else 0
         word = key[0]
         ks = range(seen + 1, seen + n + 1)
         self.count.update((seen + n,))
