@@ -60,35 +60,34 @@ def sql_top_n(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int
     pv = page_view_rows(b).withColumn("et", F.timestamp_seconds("ts"))
     pv.createOrReplaceTempView("behavior_events")
     cut = window_cutoffs(b.select("seq", "ts"), None, size, slide, delay)
-    cut.select(F.timestamp_seconds(F.col("_u") * slide + size).alias("w_end"), F.col("_first_seq").alias("first_seq")).createOrReplaceTempView(
+    # Window ends as epoch seconds: integer keys join and step faster than timestamps.
+    cut.select((F.col("_u") * slide + size).alias("end_s"), F.col("_first_seq").alias("first_seq")).createOrReplaceTempView(
         "window_cutoffs"
     )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW pane_events AS
-        SELECT e.item_id, e.seq, e.pane, c.first_seq AS earliest_cutoff
-        FROM (SELECT item_id, seq, window(et, '{slide} seconds').start AS pane FROM behavior_events) e
-        LEFT JOIN window_cutoffs c ON c.w_end = e.pane + make_interval(0, 0, 0, 0, 0, 0, {slide})"""
+        SELECT e.item_id, e.seq, e.pane_s, c.first_seq AS earliest_cutoff
+        FROM (SELECT item_id, seq, unix_seconds(window(et, '{slide} seconds').start) AS pane_s FROM behavior_events) e
+        LEFT JOIN window_cutoffs c ON c.end_s = e.pane_s + {slide}"""
     )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW window_candidates AS
-        SELECT item_id, seq, whole, r.a AS first_end, r.b AS last_end FROM (
+        SELECT item_id, seq, whole, r.a AS first_end_s, r.b AS last_end_s FROM (
           SELECT item_id, seq, (earliest_cutoff IS NULL OR earliest_cutoff > seq) AS whole,
                  explode(CASE WHEN earliest_cutoff IS NULL OR earliest_cutoff > seq
-                              THEN array(named_struct('a', pane + make_interval(0, 0, 0, 0, 0, 0, {slide}),
-                                                      'b', pane + make_interval(0, 0, 0, 0, 0, 0, {span * slide})))
-                              ELSE transform(sequence(1, {span}), k -> named_struct('a', pane + make_interval(0, 0, 0, 0, 0, 0, k * {slide}),
-                                                                                   'b', pane + make_interval(0, 0, 0, 0, 0, 0, k * {slide}))) END) AS r
+                              THEN array(named_struct('a', pane_s + {slide}, 'b', pane_s + {span * slide}))
+                              ELSE transform(sequence(1, {span}), k -> named_struct('a', pane_s + k * {slide}, 'b', pane_s + k * {slide})) END) AS r
           FROM pane_events)"""
     )
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY VIEW item_window_counts AS
-        SELECT item_id, w_end, sum(n) AS item_count FROM (
-          SELECT item_id, explode(sequence(first_end, last_end, make_interval(0, 0, 0, 0, 0, 0, {slide}))) AS w_end, n FROM (
-            SELECT c.item_id, c.first_end, c.last_end, count(*) AS n
-            FROM window_candidates c LEFT JOIN window_cutoffs x ON x.w_end = c.first_end
+        SELECT item_id, timestamp_seconds(end_s) AS w_end, sum(n) AS item_count FROM (
+          SELECT item_id, explode(sequence(first_end_s, last_end_s, {slide})) AS end_s, n FROM (
+            SELECT c.item_id, c.first_end_s, c.last_end_s, count(*) AS n
+            FROM window_candidates c LEFT JOIN window_cutoffs x ON x.end_s = c.first_end_s
             WHERE c.whole OR x.first_seq IS NULL OR x.first_seq > c.seq
-            GROUP BY c.item_id, c.first_end, c.last_end))
-        GROUP BY item_id, w_end"""
+            GROUP BY c.item_id, c.first_end_s, c.last_end_s))
+        GROUP BY item_id, end_s"""
     )
     spark.sql(
         """CREATE OR REPLACE TEMPORARY VIEW ranked_item_counts AS
