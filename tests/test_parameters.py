@@ -41,3 +41,29 @@ def test_not_followed_by_relaxed(spark, odd):
                     break
     got = {tuple(r) for r in patterns.pattern_not_followed_by(spark, odd, relaxed=True, rows_per_bucket=53).collect()}
     assert got == want
+
+
+def test_split_outputs_cover_every_row_once(spark, odd):
+    from pyspark.sql import functions as F
+
+    from tidepool.plans import weblog
+
+    main, late = gauges.late_side_output_routes(spark, odd)
+    distinct = duck_frame("SELECT count(DISTINCT seq) AS n FROM sensor_readings", odd)["n"][0]
+    assert main.count() + late.count() == distinct and late.count() > 0
+    assert main.join(late, "seq").count() == 0
+    matched, timed_out = patterns.pattern_timeout_routes(spark, odd)
+    views = duck_frame("SELECT count(DISTINCT seq) AS n FROM behaviors WHERE behavior = 'pv'", odd)["n"][0]
+    assert matched.count() + timed_out.count() == views
+    good = weblog.ingest_access_log(spark, odd)
+    bad = weblog.quarantined_access_lines(spark, odd)
+    lines = duck_frame("SELECT count(DISTINCT seq) AS n FROM access_log", odd)["n"][0]
+    assert good.count() + bad.count() == lines and bad.where(F.col("raw").isNull()).count() == 0
+
+
+def test_window_process_with_user_function(spark, odd):
+    from pyspark.sql import functions as F
+
+    out = gauges.window_process(spark, odd, process=lambda readings: F.size(readings))
+    total = out.agg(F.sum("readings")).first()[0]
+    assert total == duck_frame("SELECT count(DISTINCT seq) AS n FROM sensor_readings", odd)["n"][0]
