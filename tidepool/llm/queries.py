@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import decontaminate, simhash
+from tidepool.llm import bpe, decontaminate, simhash, token_store
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,20 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token count and digests of the ids and of the decoded bytes of every document."""
+    tokens = bpe.decode(bpe.encode(table(spark, tables_dir, "documents")))
+    return tokens.select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the ids of every document to token files and check them from what the files hold."""
+    stored = token_store.read_tokens(token_store.write_tokens(table(spark, tables_dir, "documents"), end_id=2))
+    return stored.select(
+        "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
+    )
