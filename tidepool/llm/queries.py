@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, decontaminate, simhash, token_store
+from tidepool.llm import bpe, decontaminate, language, neighbours, ngram_lm, quality, sampling, simhash, token_store, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -41,3 +41,37 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(
         "doc_id", "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32")
     )
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, learned from three of four parts of the documents."""
+    docs = table(spark, tables_dir, "documents").withColumn("held_out", sampling.remainder("doc_id", 4) == 2)
+    kernel = language.train(docs.where(~F.col("held_out")))
+    return language.with_languages(docs.select("doc_id", "text", "held_out"), kernel).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of three of four parts."""
+    docs = table(spark, tables_dir, "documents").withColumn("held_out", sampling.remainder("doc_id", 4) == 2)
+    labels = table(spark, tables_dir, "labels").where(sampling.remainder("doc_id", 4) != 2)
+    machine = quality.train(docs, labels)
+    scored = quality.with_scores(docs.select("doc_id", "text", "n_chars", "held_out"), machine)
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive every page with revisit records for repeated payloads, then read all records back."""
+    index = warc.write_archives(table(spark, tables_dir, "pages"), min_revisit_bytes=0)
+    return warc.read_archives(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product of every 20th vector."""
+    return neighbours.nearest(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them; one tenth of all sets its weights."""
+    left = sampling.remainder("doc_id", 10)
+    scores = ngram_lm.score_texts(table(spark, tables_dir, "documents"), F.when(left > 1, 1).when(left == 1, 2).otherwise(0))
+    return scores.select("doc_id", (left == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
