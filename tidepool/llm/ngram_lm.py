@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tidepool.llm import arrays
 from tidepool.session import ensure_importable, scratch_path
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 #: Context buckets: never seen, then by powers of two of the context's count.
 BUCKETS = 24
 #: Held-out tokens are added up by the logarithm of their estimates: this many bins for each factor of ten.
@@ -35,13 +35,16 @@ _NO_ID = np.iinfo(np.int64).min
 
 
 def _small(values: np.ndarray) -> bytes:
-    """Counts in the fewest bytes: their item size, then the items."""
-    kind = np.min_scalar_type(int(values.max()) if values.size else 0)
-    return bytes([kind.itemsize]) + values.astype(kind).tobytes()
+    """Counts in a byte each; those over 254 follow the bytes in full."""
+    large = values > 254
+    return len(values).to_bytes(8, "little") + np.where(large, 255, values).astype(np.uint8).tobytes() + values[large].astype("<i8").tobytes()
 
 
 def _counts(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.int64)
+    n = int.from_bytes(data[:8], "little")
+    values = np.frombuffer(data, np.uint8, n, 8).astype(np.int64)
+    values[values == 255] = np.frombuffer(data[8 + n :], "<i8")
+    return values
 
 
 def _planes(keys: np.ndarray) -> bytes:
@@ -61,12 +64,13 @@ class Block:
         self.part = np.frombuffer(row["part"], np.int8)
         self.sizes = _counts(row["sizes"])
         words = _keys(row["words"])
-        self.at = _counts(row["tokens"])
+        self.at = np.frombuffer(row["tokens"], "<i4")
         tokens = words[self.at]
         # The token before a text's first one is the end token of the text before it.
-        self.context = np.concatenate(([np.searchsorted(words, _END | np.uint64(1))], self.at[:-1]))
+        self.context = np.concatenate(([np.searchsorted(words, _END | np.uint64(1))], self.at[:-1])).astype(np.int32)
         pairs = arrays.mix(words[self.context] * np.uint64(3) + tokens) & ~np.uint64(1)
-        self.pairs, self.pair_at = np.unique(pairs, return_inverse=True)
+        self.pairs, at = np.unique(pairs, return_inverse=True)
+        self.pair_at = at.astype(np.int32)
         self.keys = np.concatenate([words, self.pairs])
         self.order = np.argsort(self.keys, kind="stable")
         self.words = len(words)
@@ -96,7 +100,7 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def close() -> pa.RecordBatch:
         ids, part, sizes, tokens = (np.concatenate(x) for x in zip(*held))
         words, at = np.unique(tokens, return_inverse=True)
-        row = {"block": uuid.uuid4().hex, "ids": ids.tobytes(), "part": part.astype(np.int8).tobytes(), "sizes": _small(sizes), "tokens": _small(at), "words": _planes(words)}
+        row = {"block": uuid.uuid4().hex, "ids": ids.tobytes(), "part": part.astype(np.int8).tobytes(), "sizes": _small(sizes), "tokens": at.astype("<i4").tobytes(), "words": _planes(words)}
         return pa.RecordBatch.from_pylist([row], pa.schema([(k, pa.string() if k == "block" else pa.binary()) for k in row]))
 
     for batch in arrays.slices(batches, "text"):
