@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tidepool.session import ensure_importable, scratch_path
 
 MAGIC = b"TPDAC1\0\0"
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 
 class WordEncoder:
@@ -37,26 +38,43 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, bytes] = {}
+
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words with the space before each. They are encoded as one text: only a word's first token opens with a space."""
+        if not words:
+            return []
+        data = self._encode([" " + " ".join(words)])[0]
+        cuts = [*(4 * np.flatnonzero(self.opens[np.frombuffer(data, "<u4")])).tolist(), len(data)]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed 32-bit ids of each text, equal to those of the whole text."""
         cuts = [chunks.cut(t) for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = list(set().union(*(c[1:] for c in cuts)) - self.known.keys()) if cuts else []
-        inner = [w for w in new if not chunks.joins_neighbour(w)]
-        self.known.update(dict.fromkeys(new))
-        self.known.update(zip(inner, self._encode([" " + w for w in inner])))
-        heads = self._encode([c[0] for c in cuts])
-        out = []
-        for text, cut, head in zip(texts, cuts, heads):
-            found = [self.known[w] for w in cut[1:]]
-            out.append(self._encode([text])[0] if None in found else b"".join([head, *found]))
-        return out
+        words = set().union(*(c[1:] for c in cuts))
+        new = list(words - self.known.keys())
+        odd = {w for w in new if chunks.joins_neighbour(w)}
+        self.known.update(zip(new := [w for w in new if w not in odd], self._encode_words(new), strict=True))
+        heads, word = self._encode([c[0] for c in cuts]), self.known.__getitem__
+        return [
+            self._encode([text])[0] if odd and not odd.isdisjoint(cut[1:]) else b"".join([head, *map(word, cut[1:])])
+            for text, cut, head in zip(texts, cuts, heads)
+        ]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python process; later tasks of the process know the words of earlier ones."""
+    return WordEncoder(path)
 
 
 def pack(doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
@@ -139,7 +157,7 @@ def write_tokens(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
     target = folder or scratch_path(spark, "tokens")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, keys, parts = WordEncoder(path), [], []
+        encoder, keys, parts = word_encoder(path), [], []
         end = np.array([end_id], "<u4").tobytes()
         for batch in arrays.slices(batches, "text"):
             keys += batch.column("id").to_pylist()
@@ -185,5 +203,6 @@ def read_tokens(manifest: DataFrame) -> DataFrame:
                         ["doc_id", "start", "tokens"],
                     )
 
-    spread = manifest.select("path", "start").repartition(F.col("path"))
+    # A task for each file: the manifest is small, so without a number Spark would read all in one task.
+    spread = manifest.select("path", "start").repartition(max(1, manifest.count()), "path")
     return spread.mapInArrow(read, "doc_id long, start long, tokens binary")

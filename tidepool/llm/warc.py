@@ -151,8 +151,10 @@ def read_archives(index: DataFrame) -> DataFrame:
                     found.append((row["page_id"], row["url"], kind, row["refers_to"], size, digest, payload if kind == "response" else None))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), KINDS)], NAMES)
 
+    # As many tasks as the bytes to read ask for; the index itself is small and would end in one.
+    size = index.agg(F.sum("length")).first()[0] or 0
     place = index.withColumn("stretch", F.expr(f"offset div {STRETCH_BYTES}"))
-    return place.repartition("path", "stretch").sortWithinPartitions("path", "offset").mapInArrow(
+    return place.repartition(1 + size // STRETCH_BYTES, "path", "stretch").sortWithinPartitions("path", "offset").mapInArrow(
         read, "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary")
 
 
