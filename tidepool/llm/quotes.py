@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.components import connected_components
 from tidepool.session import checkpoint_root
 
 _MARK, _AFTER = "\x01", "\x02"
@@ -38,6 +37,19 @@ def normalised(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
+def first_messages(replies: DataFrame) -> DataFrame:
+    """First message of the chain of replies that each message ends: ``message_id`` and ``root``.
+
+    Every pass replaces a message's known ancestor by that one's own, so the distance doubles.
+    """
+    found, moved = replies.select("message_id", F.col("reply_to").alias("root"), F.lit(True).alias("moved")), 1
+    while moved:
+        above = found.select(F.col("message_id").alias("root"), F.col("root").alias("next"))
+        found = found.join(above, "root", "left").select("message_id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
+        moved = found.where("moved").count()
+    return found.select("message_id", "root")
+
+
 def conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
     """Messages without their quotes, in the order of the conversations that the quotes reveal.
 
@@ -53,15 +65,14 @@ def conversations(messages: DataFrame, id_column: str = "message_id", text_colum
     rows = rows.withColumn("parts", passages(F.col("text")))
     parts = rows.where("message_id IS NOT NULL").select("message_id", F.explode("parts").alias("part"))
     parts = parts.select("message_id", F.col("part.level").alias("level"), normalised(F.col("part.body")).alias("body"))
-    parts = parts.where("body <> ''").select("message_id", "level", F.sha2("body", 256).alias("passage"))
+    parts = parts.where("body <> ''").select("message_id", "level", F.sha2("body", 256).alias("passage")).checkpoint()
     # One source for each passage: a phrase that thousands write and quote joins once for each quote.
     sources = parts.where("level = 0").groupBy("passage").agg(F.min("message_id").alias("source")).checkpoint()
     quotes = parts.where("level > 0").join(sources, "passage").where("source < message_id")
     replies = quotes.groupBy("message_id").agg(
         F.max(F.struct(-F.col("level"), "source")).getField("source").alias("reply_to"), F.countDistinct("level", "passage").alias("linked")
     ).checkpoint()
-    roots = connected_components(replies.select(F.col("message_id").alias("src"), F.col("reply_to").alias("dst")))
-    roots = roots.withColumnRenamed("node", "message_id")
+    roots = first_messages(replies)
     own = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
     quoted = F.array_distinct(F.transform(F.filter("parts", lambda p: (p["level"] > 0) & (F.trim(p["body"]) != "")), lambda p: F.struct(p["level"], normalised(p["body"]))))
     return (
