@@ -25,34 +25,33 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
 
     Vectors get one more coordinate that makes all lengths equal, so the largest product is the least
     distance. Each random projection keeps its values sorted. A query's window in every projection widens
-    round by round (the radius doubles, as if all were hashed anew with wider buckets) and only the newly
+    round by round (as if all were hashed anew with wider buckets) and only the newly
     covered vectors are counted. Those that collide often enough are verified with exact products.
     """
     norms = (vectors.astype(float) ** 2).sum(axis=1)
     lifted = np.hstack([vectors, np.sqrt(norms.max() - norms)[:, None]]).astype(np.float32)
     directions = np.random.default_rng(11).normal(size=(lifted.shape[1], PROJECTIONS)).astype(np.float32)
     values = (lifted @ directions).T
-    order = np.argsort(values, axis=1).astype(np.int32)
+    order = np.argsort(values, axis=1)
     values = np.take_along_axis(values, order, axis=1)
     # A query is scaled to the length of the vectors, which changes no order.
     scale = np.sqrt(norms.max() / (queries.astype(float) ** 2).sum(axis=1))
     centres = (queries * scale[:, None]).astype(np.float32) @ directions[:-1]
-    width, needed = float(np.sqrt(norms.max())) * 0.5, max(min(len(ids), 4 * k + 20), int(VERIFIED * len(ids)))
-    limit = int(np.ceil(COLLISIONS * PROJECTIONS))
+    needed, limit = max(min(len(ids), 4 * k + 20), int(VERIFIED * len(ids))), int(np.ceil(COLLISIONS * PROJECTIONS))
+    rounds: list[np.ndarray] = [np.stack([np.searchsorted(v, c) for v, c in zip(values, centres.T)], axis=1).repeat(2, axis=1)]
     for q in range(len(queries)):
-        counts, radius = np.zeros(len(ids), np.uint8), width
-        low = high = np.array([np.searchsorted(values[j], centres[q, j]) for j in range(PROJECTIONS)])
+        counts, r = 0, 0
         while True:
-            new_low = [np.searchsorted(values[j], centres[q, j] - radius) for j in range(PROJECTIONS)]
-            new_high = [np.searchsorted(values[j], centres[q, j] + radius, "right") for j in range(PROJECTIONS)]
-            for j in range(PROJECTIONS):
-                counts[order[j, new_low[j] : low[j]]] += 1
-                counts[order[j, high[j] : new_high[j]]] += 1
-            low, high = new_low, new_high
+            r += 1
+            if r == len(rounds):
+                radius = float(np.sqrt(norms.max())) * 1.35**r * 0.6
+                rounds.append(np.stack([x for v, c in zip(values, centres.T) for x in (np.searchsorted(v, c - radius), np.searchsorted(v, c + radius, "right"))], axis=1))
+            old, new = rounds[r - 1][q].tolist(), rounds[r][q].tolist()
+            fresh = [order[j, a:b] for j in range(PROJECTIONS) for a, b in ((new[2 * j], old[2 * j]), (old[2 * j + 1], new[2 * j + 1]))]
+            counts = counts + np.bincount(np.concatenate(fresh), minlength=len(ids))
             found = np.flatnonzero(counts >= limit)
             if len(found) >= needed:
                 break
-            radius *= 1.4
         found = found[ids[found] != query_ids[q]]
         if not len(found):
             continue
