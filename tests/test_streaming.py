@@ -172,18 +172,30 @@ def test_sql_top_n_stream_ranks_closed_windows(spark, odd, scratch):
     assert per and all(r["c"] == r["m"] <= 3 for r in per)
 
 
-def test_consumer_group_resumes_after_commit(spark, odd, scratch):
-    from tidepool.sources.messages import commit_offsets, committed_offsets, records_after
-
-    recs = read_table(spark, odd, "messages")
-    offsets = os.path.join(scratch, "group-a")
-    assert records_after(recs, committed_offsets(spark, offsets)).count() == 0  # no commits: start at latest
-    first = records_after(recs, committed_offsets(spark, offsets), default="earliest").where(F.col("offset") < 300)
-    n_first = first.count()
-    commit_offsets(first, offsets)  # after the results are written
-    rest = records_after(recs, committed_offsets(spark, offsets))
-    assert n_first + rest.count() == recs.where(F.col("offset") < 300).count() + recs.where(F.col("offset") >= 300).count()
-    assert rest.where(F.col("offset") < 300).count() == 0
+def test_consumer_group_reads_a_growing_log_without_gaps(spark, scratch):
+    from tidepool.sources.messages import commit_offsets, group_records
+
+    def log(*ends):
+        rows = [("t", p, o) for p, end in enumerate(ends) for o in range(end)]
+        return spark.createDataFrame(rows, "topic string, partition int, offset long")
+
+    def read(records, group, start="latest"):
+        new = group_records(records, os.path.join(scratch, group), start)
+        got = sorted((r.partition, r.offset) for r in new.collect())
+        commit_offsets(new, os.path.join(scratch, group))
+        return got
+
+    assert read(log(5), "a") == []
+    assert read(log(8), "a") == [(0, 5), (0, 6), (0, 7)]
+    assert read(log(9, 2), "a") == [(0, 8), (1, 0), (1, 1)]  # a partition added later, in full
+    assert read(log(9, 2), "a") == []
+    assert read(log(2), "b", "earliest") == [(0, 0), (0, 1)]
+    broken = os.path.join(scratch, "broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "w") as f:
+        f.write("made up for this test: not a parquet file")
+    with pytest.raises(Exception):
+        group_records(log(1), broken).collect()
 
 
 def test_unique_visitors_stream_grows_to_batch_total(spark, odd, scratch):

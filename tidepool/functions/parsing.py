@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 # Time layout of the web server's access lines (day/month/year:hour:minute:second, UTC).
 ACCESS_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
-LONG_PATTERN = r"^[+-]?[0-9]+$"
+# \z, not $: a dollar also matches before a final line break.
+LONG_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def parse_access_line(line: Column) -> Column:

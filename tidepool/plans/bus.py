@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.text import words
 from tidepool.operators.keyed import DEFAULT_ROWS_PER_BUCKET, Running, finish, running
-from tidepool.sources.messages import decode_records, sensor_records, topics_filter
+from tidepool.sources.messages import decode_records, group_records, sensor_records, topics_filter
 from tidepool.sources.tables import read_table
 
 RPB = DEFAULT_ROWS_PER_BUCKET
@@ -17,13 +17,14 @@ def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "messages")
 
 
-def consume_topic(spark: SparkSession, tables_dir: str, topics: list[str] | None = None) -> DataFrame:
-    """Every record of the chosen topics (default all) with its key decoded as text: a full replay.
+def consume_topic(spark: SparkSession, tables_dir: str, topics: list[str] | None = None, group_dir: str | None = None, start: str = "latest") -> DataFrame:
+    """Records of the chosen topics (default all) with their keys decoded as text.
 
-    Resuming a consumer group from its committed offsets is :func:`tidepool.sources.messages.records_after`
-    with :func:`~tidepool.sources.messages.commit_offsets` after the results are written.
+    Without a group this is a full replay. ``group_dir`` holds the offsets of a consumer group: it gets what it
+    has yet to read, and commits with :func:`~tidepool.sources.messages.commit_offsets` after writing its results.
     """
-    return decode_records(topics_filter(messages(spark, tables_dir), topics))
+    records = topics_filter(messages(spark, tables_dir), topics)
+    return decode_records(records if group_dir is None else group_records(records, group_dir, start))
 
 
 CONSUME_TOPIC_SQL = "SELECT topic, partition, \"offset\", CAST(key AS VARCHAR) AS key, value, kafka_ts FROM messages"

@@ -13,7 +13,7 @@ PAGE_VIEW = "pv"
 
 def page_view_rows(behaviors: DataFrame) -> DataFrame:
     """Page views (behavior exactly 'pv'), one row per ``seq``."""
-    return behaviors.where(F.col("behavior") == PAGE_VIEW).select("seq", "user_id", "item_id", "ts").distinct()
+    return behaviors.where(F.col("behavior") == PAGE_VIEW).select("seq", "item_id", "ts").distinct()
 
 
 def hot_items(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int = 1800, delay: int = 5, n: int = 3) -> DataFrame:
@@ -175,21 +175,17 @@ FROM k WHERE prior_max IS NULL OR prior_max < (u + 1) * 3600 + 5 GROUP BY u
 """
 
 
-def hourly_visitors_approx(
-    spark: SparkSession, tables_dir: str, size: int = 3600, delay: int = 5, capacity: int = 1_000_000, fp_rate: float = 0.01
-) -> DataFrame:
-    """Distinct page-view users per hour through a Bloom filter sized for ``capacity`` users.
+def hourly_visitors_approx(spark: SparkSession, tables_dir: str, size: int = 3600, delay: int = 5, bits: int = 1 << 27) -> DataFrame:
+    """Distinct page-view users per hour from a bitmap of ``bits`` bits per window.
 
-    Users are inserted in order of their first kept page view; a user counts when it sets a bit no
-    earlier user set. So the estimate never exceeds the exact count and misses only users whose
-    bits all collide. The work per window is bounded by the filter size, not the user count.
+    Every user sets the bit that their hash picks, so the estimate never exceeds the exact count and misses
+    only users who share a bit (under 1% up to 2.7 million users with the default). Tasks send parts of the
+    bitmap, 4 KB each, never users: a window takes at most 16 MB however many visit.
     """
-    from tidepool.operators.sketches import bloom_new_members
-
-    kept = _hourly_kept(spark, tables_dir, size, delay)
-    firsts = kept.groupBy("_u", "user_id").agg(F.min("seq").alias("first_seq"))
-    counted = bloom_new_members(firsts, ["_u"], "user_id", "first_seq", capacity, fp_rate)
-    return counted.groupBy("_u").agg(F.count(F.lit(1)).alias("uv_estimate")).select(
+    place = F.pmod(F.xxhash64("user_id"), F.lit(bits))
+    kept = _hourly_kept(spark, tables_dir, size, delay).where("user_id IS NOT NULL").withColumn("_bit", place)
+    parts = kept.groupBy("_u", F.bitmap_bucket_number("_bit").alias("_part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_map"))
+    return parts.groupBy("_u").agg(F.sum(F.bitmap_count("_map")).alias("uv_estimate")).select(
         F.timestamp_seconds(F.col("_u") * size).alias("window_start"),
         F.timestamp_seconds(F.col("_u") * size + size).alias("window_end"),
         "uv_estimate",

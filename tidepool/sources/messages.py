@@ -57,31 +57,37 @@ def sensor_records(records: DataFrame, fmt: str) -> tuple[DataFrame, DataFrame]:
 
 
 def committed_offsets(spark: SparkSession, offsets_dir: str) -> DataFrame | None:
-    """Committed offsets ``(topic, partition, offset)`` of a consumer group, or None if it has none."""
-    try:
-        log = spark.read.parquet(offsets_dir)
-    except Exception:
+    """Committed offsets ``(topic, partition, offset)`` of a consumer group, or None if it never committed.
+
+    Only a missing folder means no commits; a folder that can't be read is an error, so a storage fault
+    never looks like a new group.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(offsets_dir)
+    if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
         return None
-    w = Window.partitionBy("topic", "partition")
-    return log.withColumn("_m", F.max("offset").over(w)).where(F.col("offset") == F.col("_m")).select("topic", "partition", "offset").distinct()
+    log = spark.read.schema("topic string, partition int, offset long").parquet(offsets_dir)
+    return log.groupBy("topic", "partition").agg(F.max("offset").alias("offset"))
+
+
+def records_after(records: DataFrame, committed: DataFrame | None) -> DataFrame:
+    """Records past the committed offset of their partition; partitions without a commit are read from their start."""
+    if committed is None:
+        return records
+    done = committed.withColumnRenamed("offset", "_done")
+    return records.join(done, ["topic", "partition"], "left").where(F.col("_done").isNull() | (F.col("offset") > F.col("_done"))).drop("_done")
 
 
-def records_after(records: DataFrame, committed: DataFrame | None, default: str = "latest") -> DataFrame:
-    """Records past the committed offset of their partition.
+def group_records(records: DataFrame, offsets_dir: str, start: str = "latest") -> DataFrame:
+    """Records that a consumer group has yet to read.
 
-    Partitions without a commit start at ``default``: ``latest`` skips what is already in the log,
-    ``earliest`` replays it.
+    The first call of a group that starts at ``latest`` commits the current end offsets, so the group reads
+    whatever arrives from then on; ``earliest`` replays the log. A partition that is added later is new to the
+    group and read in full. Commit with :func:`commit_offsets` once the results are written.
     """
-    if committed is None:
-        if default == "earliest":
-            return records
-        return records.limit(0)
-    c = F.broadcast(committed.withColumnRenamed("offset", "_done"))
-    joined = records.join(c, ["topic", "partition"], "left")
-    keep = F.col("_done").isNotNull() & (F.col("offset") > F.col("_done"))
-    if default == "earliest":
-        keep = keep | F.col("_done").isNull()
-    return joined.where(keep).drop("_done")
+    spark = records.sparkSession
+    if start == "latest" and committed_offsets(spark, offsets_dir) is None:
+        commit_offsets(records, offsets_dir)
+    return records_after(records, committed_offsets(spark, offsets_dir))
 
 
 def commit_offsets(consumed: DataFrame, offsets_dir: str) -> None:
