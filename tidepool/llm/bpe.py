@@ -1,29 +1,23 @@
-"""Byte-level BPE as Spark expressions: ranked merges folded over the distinct words of a block of texts."""
+"""Byte-level BPE: ranked merges folded over the bytes of distinct words, and decoding by joining pieces."""
 
 from __future__ import annotations
 
 import base64
-import json
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm import arrays, chunks
 from tidepool.session import ensure_importable
 
-#: Text whose distinct words are encoded together. Larger blocks repeat fewer words and take more memory.
-BLOCK_BYTES = 24 << 20
-#: Spark searches a map literal entry by entry, so the rank map is kept as many small ones.
-MAPS = 1 << 15
-#: Brackets around each part of a word; words hold one character from U+0000 to U+00FF per byte.
-OPEN, CLOSE = "Ā", "ā"
+#: Distinct words whose ids a Python process remembers.
+REMEMBERED = 1_500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,91 +30,72 @@ def rank_file(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def _halves(token: bytes, ranks: dict[bytes, int]) -> tuple[bytes, bytes]:
-    """The two parts whose merge makes a token: what is left of it after all merges of lower rank."""
-    parts = [token[i : i + 1] for i in range(len(token))]
-    while len(parts) > 2:
-        i = min(range(len(parts) - 1), key=lambda k: ranks.get(parts[k] + parts[k + 1], len(ranks)))
+def merge_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
+    """Token ids of one word: the leftmost pair of lowest rank merges until no pair has a rank."""
+    if word in ranks:
+        return [ranks[word]]
+    none, rank = len(ranks) + 1, ranks.get
+    parts = [word[i : i + 1] for i in range(len(word))]
+    pairs = [rank(word[i : i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (least := min(pairs)) < none:
+        i = pairs.index(least)
         parts[i : i + 2] = [parts[i] + parts[i + 1]]
-    return parts[0], parts[1]
+        del pairs[i]
+        if i:
+            pairs[i - 1] = rank(parts[i - 1] + parts[i], none)
+        if i < len(pairs):
+            pairs[i] = rank(parts[i] + parts[i + 1], none)
+    return [ranks[p] for p in parts]
+
+
+class Encoder:
+    """Encodes each distinct word once and puts the ids of texts together from their words."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        self.ranks, self.split = ranks, regex.compile(chunks.SPLIT).findall
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> bytes:
+        ids = [i for word in self.split(text) for i in merge_word(word.encode(), self.ranks)]
+        return np.array(ids, "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed 32-bit ids of each text."""
+        cuts = [chunks.cut(t) for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        new = set().union(*(c[1:] for c in cuts)) - self.known.keys()
+        odd = {w for w in new if chunks.joins_neighbour(w)}
+        self.known.update((w, self._encode(" " + w)) for w in new - odd)
+        word = self.known.__getitem__
+        return [
+            self._encode(text) if odd and not odd.isdisjoint(cut[1:]) else b"".join([self._encode(cut[0]), *map(word, cut[1:])])
+            for text, cut in zip(texts, cuts)
+        ]
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python process; later tasks of the process know the words of earlier ones."""
+    return Encoder(read_ranks(path))
 
 
-@lru_cache(maxsize=2)
-def _merge_maps(path: str) -> tuple[str, int]:
-    """JSON of the rank maps (token to rank, bracketed halves and bracketed token) by checksum, and the longest token."""
-    ranks = read_ranks(path)
-    maps: list[dict] = [{} for _ in range(MAPS)]
-    for token, rank in ranks.items():
-        text = token.decode("latin-1")
-        halves = "".join(f"{OPEN}{p.decode('latin-1')}{CLOSE}" for p in _halves(token, ranks)) if len(token) > 1 else ""
-        maps[zlib.crc32(text.encode()) % MAPS][text] = {"r": rank, "h": halves, "t": f"{OPEN}{text}{CLOSE}"}
-    return json.dumps(maps), max(map(len, ranks))
-
-
-def _let(value: Column, body) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
-def encode_words(words: Column, path: str) -> Column:
-    """Token ids of each word of an ``array<string>`` column that holds one character per byte.
+def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", ranks: str | None = None) -> DataFrame:
+    """``doc_id`` and ``tokens``: the token ids of each text as packed little-endian 32-bit integers.
 
-    The merges that may apply to a word are its own parts that the literal rank map holds. Folding them
-    in rank order over the word, each replacing its two halves from left to right, is byte-pair encoding.
+    Texts are cut by the published split pattern without special tokens. Nothing is shuffled. Null counts as
+    empty and gives no tokens; repeated rows come back repeatedly.
     """
-    maps, longest = _merge_maps(path)
-
-    def encode(word: Column, table: Column) -> Column:
-        def look(part: Column) -> Column:
-            return F.get(table, F.pmod(F.crc32(part), F.lit(MAPS)).cast("int"))[part]
-
-        def merges_from(i: Column, size: Column) -> Column:
-            ends = F.slice(lengths, 1, F.least(size - i - 1, F.lit(longest - 1)))
-            return F.transform(ends, lambda k: look(word.substr(i + 1, k)))
-
-        def fold(letters: Column) -> Column:
-            merges = F.flatten(F.transform(letters, lambda _, i: merges_from(i, F.size(letters))))
-            start = F.concat(F.lit(OPEN), F.array_join(letters, CLOSE + OPEN), F.lit(CLOSE))
-            return F.aggregate(F.array_sort(F.array_compact(merges)), start, lambda text, m: F.replace(text, m["h"], m["t"]))
-
-        merged = _let(F.split(word, ""), fold)
-        parts = F.transform(F.split(F.translate(merged, OPEN, ""), CLOSE, -1), lambda p: look(p)["r"])
-        return _let(look(word)["r"], lambda whole: F.when(whole.isNotNull(), F.array(whole)).otherwise(F.array_compact(parts)))
-
-    lengths = F.array(*map(F.lit, range(2, longest + 1)))  # sequence() is slow inside a lambda
-    table = F.from_json(F.lit(maps), "array<map<string,struct<r:int,h:string,t:string>>>")
-    return _let(table, lambda t: F.transform(words, lambda w: encode(w, t)))
-
-
-class _Block:
-    """Distinct words of the texts so far, and each text as numbers of words."""
-
-    def __init__(self) -> None:
-        self.split = regex.compile(chunks.SPLIT).findall
-        self.number: dict[str, int] = {}
-        self.first: dict[str, list[int]] = {}
-        self.later: dict[str, list[int] | None] = {}
-        self.ids: list = []
-        self.texts: list[bytes] = []
-        self.size = 0
-
-    def numbers(self, text: str) -> list[int]:
-        return [self.number.setdefault(w, len(self.number)) for w in self.split(text)]
+    ensure_importable(docs.sparkSession)
+    path = rank_file(ranks)
+    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
-    def add(self, key, text: str) -> None:
-        head, *rest = chunks.cut(text)
-        for word in set(rest) - self.later.keys():
-            self.later[word] = None if chunks.joins_neighbour(word) else self.numbers(" " + word)
-        found = [self.later[w] for w in rest]
-        numbers = self.numbers(text) if None in found else [*self.numbers(head), *(n for ns in found for n in ns)]
-        self.ids.append(key)
-        self.texts.append(np.array(numbers, np.int32).tobytes())
-        self.size += len(text)
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text"):
+            tokens = encoder(path).encode([t or "" for t in batch.column("text").to_pylist()])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
 
-    def batch(self, kind: pa.DataType) -> pa.RecordBatch:
-        words = [w.encode().decode("latin-1") for w in self.number]
-        columns = [pa.array([self.ids], pa.list_(kind)), pa.array([self.texts], pa.list_(pa.binary())), pa.array([words], pa.list_(pa.string()))]
-        return pa.RecordBatch.from_arrays(columns, ["ids", "texts", "words"])
+    return rows.mapInArrow(scan, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, tokens binary")
 
 
 def _pick(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -130,46 +105,6 @@ def _pick(values: np.ndarray, ends: np.ndarray, chosen: np.ndarray) -> np.ndarra
     return values[np.repeat(ends[chosen] - stops + sizes, sizes) + np.arange(stops[-1] if len(stops) else 0)]
 
 
-def encode(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", ranks: str | None = None) -> DataFrame:
-    """``doc_id`` and ``tokens``: the token ids of each text as packed little-endian 32-bit integers.
-
-    Texts are cut by the published split pattern without special tokens. Blocks of texts are turned into
-    their distinct words and word numbers; Spark encodes each distinct word once and the numbers put the
-    ids in place, so texts are never shuffled. Null counts as empty and gives no tokens; repeated rows come
-    back repeatedly.
-    """
-    ensure_importable(docs.sparkSession)
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, of = _Block(), pa.int64()
-        for batch in batches:
-            of = batch.schema.field("doc_id").type
-            for key, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                block.add(key, text or "")
-                if block.size >= BLOCK_BYTES:
-                    yield block.batch(of)
-                    block = _Block()
-        if block.ids:
-            yield block.batch(of)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                one = batch.slice(i, 1)
-                ids, texts, words = (one.column(c).flatten() for c in ("ids", "texts", "codes"))
-                codes = words.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-                ends = np.concatenate(([0], np.cumsum(pa.compute.list_value_length(words).to_numpy(zero_copy_only=False)))).astype(np.int64)
-                for at in range(0, len(ids), 500):
-                    tokens = [_pick(codes, ends, np.frombuffer(t.as_py(), np.int32)).tobytes() for t in texts[at : at + 500]]
-                    yield pa.RecordBatch.from_arrays([ids[at : at + 500], pa.array(tokens, pa.binary())], ["doc_id", "tokens"])
-
-    blocks = rows.mapInArrow(number, f"ids array<{kind}>, texts array<binary>, words array<string>")
-    coded = blocks.select("ids", "texts", encode_words(F.col("words"), rank_file(ranks)).alias("codes"))
-    return coded.mapInArrow(place, f"doc_id {kind}, tokens binary")
-
-
 def decode(tokens: DataFrame, ranks: str | None = None) -> DataFrame:
     """Adds ``decoded``: the bytes of the tokens of each row, joined."""
     ensure_importable(tokens.sparkSession)
