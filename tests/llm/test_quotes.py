@@ -30,6 +30,23 @@ def test_replies_and_texts(spark):
     assert by[19][:3] == (19, 19, None) and by[20][:3] == (11, 20, 11)
 
 
+def test_parts_of_a_message_are_enough_for_a_link(spark):
+    # Mail made up for this test.
+    letter = "Dear all,\n\nThe boat leaves at nine. Bring a warm coat. Lunch is on board.\n\n- two ropes\n- one lamp\n\nAnn\nHarbour office"
+    rows = [
+        (1, letter), (2, "Yes."),
+        (3, "> The boat leaves at nine. Bring a warm coat. Lunch is on board.\nThe paragraph"),
+        (4, "> Bring a warm coat.\nThe sentence"),
+        (5, "> - one lamp\nThe line"),
+        (6, "> Dear all,\n>\n> The boat leaves at nine. Bring a\n> warm coat. Lunch is on board.\n>\n> - two ropes\n> - one lamp\nWrapped anew, no signature"),
+        (7, "> A letter from elsewhere that this table does not hold. Yes.\nUnknown"),
+        (8, "> Lunch is\n> on board.\nNew break"),
+    ]
+    got = {r.message_id: r for r in quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {k: r.reply_to for k, r in got.items()} == {1: None, 2: None, 3: 1, 4: 1, 5: 1, 6: 1, 7: None, 8: 1}
+    assert all(r.linked == r.quotes == 1 and r.conversation == 1 for k, r in got.items() if k in (3, 4, 5, 6, 8))
+
+
 def test_no_python_in_the_plan_and_empty_table(spark):
     frame = spark.createDataFrame([], "message_id long, text string")
     out = quotes.conversations(frame)

@@ -37,6 +37,31 @@ def normalised(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(text, r"\s+", " ")))
 
 
+def pieces(body: Column) -> Column:
+    """What a reply may quote of a text: three arrays of normalised pieces.
+
+    The first holds the whole text, its paragraphs and every two neighbouring sentences; the second the
+    sentences of each line, for lists and verse; the third the sentences of each paragraph, which stay
+    the same when lines are wrapped anew.
+    """
+    paragraphs = F.split(body, r"\n\s*\n")
+
+    def sentences(blocks: Column) -> Column:
+        return F.filter(F.flatten(F.transform(blocks, lambda x: F.split(normalised(x), r"(?<=[.!?]) "))), lambda x: x != "")
+
+    def with_longer(split: Column) -> Column:
+        pairs = F.transform(split, lambda units: F.zip_with(units, F.slice(units, 2, F.greatest(F.size(units), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b)))
+        longer = F.concat(F.array(normalised(body)), F.transform(paragraphs, normalised), F.flatten(pairs))
+        return F.concat(F.array(F.array_distinct(F.filter(longer, lambda x: x != ""))), split)
+
+    return F.element_at(F.transform(F.array(F.array(sentences(F.split(body, "\n")), sentences(paragraphs))), with_longer), 1)
+
+
+def digest(text: Column) -> Column:
+    """128 bits that stand for a text."""
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def first_messages(replies: DataFrame) -> DataFrame:
     """First message of the chain of replies that each message ends: ``message_id`` and ``root``.
 
@@ -50,12 +75,30 @@ def first_messages(replies: DataFrame) -> DataFrame:
     return found.select("message_id", "root")
 
 
+def partly_known(quoted: DataFrame, sources: DataFrame) -> DataFrame:
+    """Sources of the passages that nobody wrote in one piece: of their known pieces, the one with fewest writers decides."""
+    rows = quoted.select("message_id", "level", "passage", F.posexplode(pieces(F.col("body"))).alias("split", "texts"))
+    rows = rows.select("message_id", "level", "passage", "split", F.explode("texts").alias("text"))
+    rows = rows.select("message_id", "level", "passage", "split", F.length(F.translate("text", " ", "")).alias("chars"), digest(F.col("text")).alias("piece"))
+    known = F.col("source") < F.col("message_id")
+
+    def share(split: int) -> Column:
+        here = F.col("split") == split
+        return F.coalesce(F.sum(F.when(here & known, F.col("chars"))) / F.sum(F.when(here, F.col("chars"))), F.lit(0.0))
+
+    best = F.max(F.when(known, F.struct(-F.col("writers"), "chars", "source")))
+    found = rows.join(sources, "piece", "left").groupBy("message_id", "level", "passage").agg(best.alias("best"), F.greatest(share(1), share(2)).alias("share"))
+    return found.where("share >= 0.5").select("message_id", "level", "passage", "best.source")
+
+
 def conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
     """Messages without their quotes, in the order of the conversations that the quotes reveal.
 
     Ids are longs that rise with time. A passage is a run of lines at one quote level; a quoted passage
-    belongs to the earliest message that wrote it, and a message replies to the latest of those in its
-    outermost linked quotes. Only earlier messages count. Returns ``conversation`` (the id of its first
+    belongs to the earliest message that wrote it, whole or as part of a longer text, and a message replies
+    to the latest of those in its outermost linked quotes. If nobody wrote all of it in one piece, the
+    sentence or pair of sentences that fewest messages wrote decides, provided that at least half of the
+    passage is known. Only earlier messages count. Returns ``conversation`` (the id of its first
     message), ``message_id``, ``reply_to`` (null for the first and for unknown sources), ``text`` (null stays
     null, quotes only gives an empty text), ``quotes`` and ``linked`` (quoted passages, and those whose source
     is known), sorted by conversation and id. Repeated rows stay; rows with a null id link to nothing.
@@ -63,21 +106,23 @@ def conversations(messages: DataFrame, id_column: str = "message_id", text_colum
     checkpoint_root(messages.sparkSession)
     rows = messages.select(F.col(id_column).cast("long").alias("message_id"), F.col(text_column).alias("text"))
     rows = rows.withColumn("parts", passages(F.col("text")))
-    parts = rows.where("message_id IS NOT NULL").select("message_id", F.explode("parts").alias("part"))
-    parts = parts.select("message_id", F.col("part.level").alias("level"), normalised(F.col("part.body")).alias("body"))
-    parts = parts.where("body <> ''").select("message_id", "level", F.sha2("body", 256).alias("passage")).checkpoint()
-    # One source for each passage: a phrase that thousands write and quote joins once for each quote.
-    sources = parts.where("level = 0").groupBy("passage").agg(F.min("message_id").alias("source")).checkpoint()
-    quotes = parts.where("level > 0").join(sources, "passage").where("source < message_id")
-    replies = quotes.groupBy("message_id").agg(
+    parts = rows.where("message_id IS NOT NULL").select("message_id", F.explode("parts").alias("part")).select("message_id", "part.*")
+    own = parts.where("level = 0").select("message_id", F.explode(F.array_distinct(F.flatten(pieces(F.col("body"))))).alias("piece"))
+    # One source for each piece: a phrase that thousands write and quote joins once for each quote.
+    sources = own.groupBy(digest(F.col("piece")).alias("piece")).agg(F.min("message_id").alias("source"), F.count("*").alias("writers")).checkpoint()
+    quoted = parts.where("level > 0").withColumn("passage", normalised(F.col("body"))).where("passage <> ''").withColumn("passage", digest(F.col("passage"))).checkpoint()
+    whole = quoted.select("message_id", "level", "passage").distinct().join(sources.withColumnRenamed("piece", "passage"), "passage").where("source < message_id")
+    whole = whole.select("message_id", "level", "passage", "source").checkpoint()
+    links = whole.unionByName(partly_known(quoted.join(whole, ["message_id", "level", "passage"], "left_anti"), sources))
+    replies = links.groupBy("message_id").agg(
         F.max(F.struct(-F.col("level"), "source")).getField("source").alias("reply_to"), F.countDistinct("level", "passage").alias("linked")
     ).checkpoint()
     roots = first_messages(replies)
-    own = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
-    quoted = F.array_distinct(F.transform(F.filter("parts", lambda p: (p["level"] > 0) & (F.trim(p["body"]) != "")), lambda p: F.struct(p["level"], normalised(p["body"]))))
+    text = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
+    quotes = F.array_distinct(F.transform(F.filter("parts", lambda p: (p["level"] > 0) & (F.trim(p["body"]) != "")), lambda p: F.struct(p["level"], normalised(p["body"]))))
     return (
         rows.join(replies, "message_id", "left").join(roots, "message_id", "left")
-        .select(F.coalesce("root", "message_id").alias("conversation"), "message_id", "reply_to", F.regexp_replace(own, r"^\s+|\s+$", "").alias("text"),
-                F.coalesce(F.size(quoted), F.lit(0)).alias("quotes"), F.coalesce("linked", F.lit(0)).cast("int").alias("linked"))
+        .select(F.coalesce("root", "message_id").alias("conversation"), "message_id", "reply_to", F.regexp_replace(text, r"^\s+|\s+$", "").alias("text"),
+                F.coalesce(F.size(quotes), F.lit(0)).alias("quotes"), F.coalesce("linked", F.lit(0)).cast("int").alias("linked"))
         .orderBy("conversation", "message_id")
     )
