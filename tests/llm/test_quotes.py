@@ -27,7 +27,7 @@ def test_replies_and_texts(spark):
     assert by[16] == (16, 16, None, None, 0, 0) and by[17] == (17, 17, None, "", 0, 0)
     assert by[18] == (10, 18, 13, "", 1, 1)
     assert by[None][:4] == (None, None, None, "no id")
-    assert by[19][:3] == (19, 19, None) and by[20][:3] == (11, 20, 11)
+    assert by[19][:3] == (19, 19, None) and by[20][:3] == (19, 20, 19)
 
 
 def test_parts_of_a_message_are_enough_for_a_link(spark):
@@ -47,6 +47,20 @@ def test_parts_of_a_message_are_enough_for_a_link(spark):
     assert all(r.linked == r.quotes == 1 and r.conversation == 1 for k, r in got.items() if k in (3, 4, 5, 6, 8))
 
 
+def test_repeated_phrases_stay_in_their_conversations(spark, monkeypatch):
+    # Mail made up for this test: two talks at the same time, and "Thanks" from an older one.
+    rows = [
+        (1, "Thanks"), (2, "Is the shop open?"), (3, "Where is the key?"),
+        (4, "> Is the shop open?\nYes"), (5, "> Where is the key?\nThanks"), (6, "> Where is the key?\nYes"),
+        (7, "> Yes\n>> Is the shop open?\nGood"), (8, "> Thanks\n>> Where is the key?\nWelcome"),
+        (9, "Thanks"), (10, "> Thanks\nNo other quote"), (11, "> Thanks\n>> Where is the key?\nLate"),
+    ]
+    for rows_per_range in (quotes.ROWS_PER_RANGE, 2):
+        monkeypatch.setattr(quotes, "ROWS_PER_RANGE", rows_per_range)
+        got = {r.message_id: (r.reply_to, r.conversation) for r in quotes.conversations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+        assert got == {1: (None, 1), 2: (None, 2), 3: (None, 3), 4: (2, 2), 5: (3, 3), 6: (3, 3), 7: (4, 2), 8: (5, 3), 9: (None, 9), 10: (9, 9), 11: (5, 3)}
+
+
 def test_no_python_in_the_plan_and_empty_table(spark):
     frame = spark.createDataFrame([], "message_id long, text string")
     out = quotes.conversations(frame)

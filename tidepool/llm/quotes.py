@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators import keyed
 from tidepool.session import checkpoint_root
 
 _MARK, _AFTER = "\x01", "\x02"
 _QUOTE = r"^(?:[ \t]*>)+ ?"
+#: Rows of one phrase that are scanned in one task.
+ROWS_PER_RANGE = 1 << 16
 
 
 def passages(text: Column) -> Column:
@@ -62,6 +65,11 @@ def digest(text: Column) -> Column:
     return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
 
 
+def letters(text: Column) -> Column:
+    """Length without spaces, which line breaks don't change."""
+    return F.length(F.translate(text, " ", ""))
+
+
 def first_messages(replies: DataFrame) -> DataFrame:
     """First message of the chain of replies that each message ends: ``message_id`` and ``root``.
 
@@ -75,47 +83,76 @@ def first_messages(replies: DataFrame) -> DataFrame:
     return found.select("message_id", "root")
 
 
-def partly_known(quoted: DataFrame, sources: DataFrame) -> DataFrame:
+def latest_writers(quoted: DataFrame, own: DataFrame, keys: list[str]) -> DataFrame:
+    """Add to each quoted piece ``source``, the latest earlier message that wrote it, and ``writers``, how many did.
+
+    ``own`` has the ``message_id`` of each writer. Both sides run through one ordered scan per key, which
+    splits a phrase that thousands write by ranges of ids, so no pairs of quotes and writers arise.
+    """
+    wanted = own.join(quoted.select(*keys).distinct(), keys, "left_semi").withColumn("writer", F.col("message_id"))
+    rows = quoted.withColumn("writer", F.lit(None).cast("long")).unionByName(wanted, allowMissingColumns=True)
+    # Null writers sort first: a message is never the source of its own quotes.
+    aggs = [keyed.Running("source", "max", F.col("writer")), keyed.Running("writers", "count", F.col("writer"))]
+    found = keyed.running(rows, keys, ["message_id", "writer"], aggs, rows_per_bucket=ROWS_PER_RANGE, dedup_col=None)
+    return keyed.finish(found.where("writer IS NULL")).select(*quoted.columns, "source", "writers")
+
+
+def partly_known(quoted: DataFrame, own: DataFrame) -> DataFrame:
     """Sources of the passages that nobody wrote in one piece: of their known pieces, the one with fewest writers decides."""
     rows = quoted.select("message_id", "level", "passage", F.posexplode(pieces(F.col("body"))).alias("split", "texts"))
     rows = rows.select("message_id", "level", "passage", "split", F.explode("texts").alias("text"))
-    rows = rows.select("message_id", "level", "passage", "split", F.length(F.translate("text", " ", "")).alias("chars"), digest(F.col("text")).alias("piece"))
-    known = F.col("source") < F.col("message_id")
+    rows = rows.select("message_id", "level", "passage", "split", letters(F.col("text")).alias("chars"), digest(F.col("text")).alias("piece")).checkpoint()
 
     def share(split: int) -> Column:
         here = F.col("split") == split
-        return F.coalesce(F.sum(F.when(here & known, F.col("chars"))) / F.sum(F.when(here, F.col("chars"))), F.lit(0.0))
+        return F.coalesce(F.sum(F.when(here & (F.col("writers") > 0), F.col("chars"))) / F.sum(F.when(here, F.col("chars"))), F.lit(0.0))
+
+    best = F.max(F.when(F.col("writers") > 0, F.struct(-F.col("writers"), "chars", "source", "piece", "writers")))
+    found = latest_writers(rows, own, ["piece"]).groupBy("message_id", "level", "passage").agg(best.alias("best"), F.greatest(share(1), share(2)).alias("share"))
+    return found.where("share >= 0.5").select("message_id", "level", "passage", "best.chars", "best.piece", "best.source", "best.writers")
+
 
-    best = F.max(F.when(known, F.struct(-F.col("writers"), "chars", "source")))
-    found = rows.join(sources, "piece", "left").groupBy("message_id", "level", "passage").agg(best.alias("best"), F.greatest(share(1), share(2)).alias("share"))
-    return found.where("share >= 0.5").select("message_id", "level", "passage", "best.source")
+def within_conversations(links: DataFrame, own: DataFrame) -> DataFrame:
+    """Links whose piece has several writers moved to the latest one in the message's own conversation, if there is one.
+
+    The quote with fewest writers tells which conversation a message belongs to.
+    """
+    surest = F.max(F.struct(-F.col("writers"), "chars", "source")).getField("source")
+    roots = first_messages(links.groupBy("message_id").agg(surest.alias("reply_to")))
+    several = links.where("writers > 1").withColumnRenamed("source", "latest").withColumnRenamed("writers", "all_writers")
+    several = several.join(roots.withColumnRenamed("root", "conversation"), "message_id").checkpoint()
+    writers = own.join(several.select("piece").distinct(), "piece", "left_semi").join(roots, "message_id", "left")
+    writers = writers.select("message_id", "piece", F.coalesce("root", "message_id").alias("conversation"))
+    moved = latest_writers(several, writers, ["piece", "conversation"]).withColumn("source", F.coalesce("source", "latest")).withColumn("writers", F.col("all_writers"))
+    return links.where("writers = 1").unionByName(moved.select(links.columns))
 
 
 def conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
     """Messages without their quotes, in the order of the conversations that the quotes reveal.
 
     Ids are longs that rise with time. A passage is a run of lines at one quote level; a quoted passage
-    belongs to the earliest message that wrote it, whole or as part of a longer text, and a message replies
-    to the latest of those in its outermost linked quotes. If nobody wrote all of it in one piece, the
-    sentence or pair of sentences that fewest messages wrote decides, provided that at least half of the
-    passage is known. Only earlier messages count. Returns ``conversation`` (the id of its first
+    belongs to the latest earlier message that wrote it, whole or as part of a longer text. If nobody wrote
+    all of it in one piece, the sentence or pair of sentences that fewest messages wrote decides, provided
+    that at least half of the passage is known. Of several writers, those in the conversation that the
+    message's rarest quote points to come first. A message replies to the latest source of its outermost
+    linked quotes, and to one that alone wrote its quote before others. Returns ``conversation`` (the id of its first
     message), ``message_id``, ``reply_to`` (null for the first and for unknown sources), ``text`` (null stays
     null, quotes only gives an empty text), ``quotes`` and ``linked`` (quoted passages, and those whose source
     is known), sorted by conversation and id. Repeated rows stay; rows with a null id link to nothing.
     """
     checkpoint_root(messages.sparkSession)
-    rows = messages.select(F.col(id_column).cast("long").alias("message_id"), F.col(text_column).alias("text"))
-    rows = rows.withColumn("parts", passages(F.col("text")))
+    rows = messages.select(F.col(id_column).cast("long").alias("message_id"), passages(F.col(text_column)).alias("parts")).checkpoint()
     parts = rows.where("message_id IS NOT NULL").select("message_id", F.explode("parts").alias("part")).select("message_id", "part.*")
     own = parts.where("level = 0").select("message_id", F.explode(F.array_distinct(F.flatten(pieces(F.col("body"))))).alias("piece"))
-    # One source for each piece: a phrase that thousands write and quote joins once for each quote.
-    sources = own.groupBy(digest(F.col("piece")).alias("piece")).agg(F.min("message_id").alias("source"), F.count("*").alias("writers")).checkpoint()
-    quoted = parts.where("level > 0").withColumn("passage", normalised(F.col("body"))).where("passage <> ''").withColumn("passage", digest(F.col("passage"))).checkpoint()
-    whole = quoted.select("message_id", "level", "passage").distinct().join(sources.withColumnRenamed("piece", "passage"), "passage").where("source < message_id")
-    whole = whole.select("message_id", "level", "passage", "source").checkpoint()
-    links = whole.unionByName(partly_known(quoted.join(whole, ["message_id", "level", "passage"], "left_anti"), sources))
+    own = own.select("message_id", digest(F.col("piece")).alias("piece")).checkpoint()
+    quoted = parts.where("level > 0").withColumn("text", normalised(F.col("body"))).where("text <> ''")
+    quoted = quoted.select("message_id", "level", "body", letters(F.col("text")).alias("chars"), digest(F.col("text")).alias("passage"))
+    whole = quoted.select("message_id", "level", "passage", "chars", F.col("passage").alias("piece")).distinct().checkpoint()
+    whole = latest_writers(whole, own, ["piece"]).where("writers > 0").checkpoint()
+    parted = partly_known(quoted.join(whole, ["message_id", "level", "passage"], "left_anti"), own)
+    links = within_conversations(whole.unionByName(parted).checkpoint(), own)
     replies = links.groupBy("message_id").agg(
-        F.max(F.struct(-F.col("level"), "source")).getField("source").alias("reply_to"), F.countDistinct("level", "passage").alias("linked")
+        F.max(F.struct(-F.col("level"), F.col("writers") == 1, "source")).getField("source").alias("reply_to"), F.countDistinct("level", "passage").alias("linked")
     ).checkpoint()
     roots = first_messages(replies)
     text = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
