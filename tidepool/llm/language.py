@@ -20,6 +20,9 @@ HASH_BITS = 18
 #: Documents of each language that a model is fitted on, and how many of them are landmarks.
 PER_LANGUAGE = 300
 LANDMARKS = 16
+#: Kernels that are fitted to find the limit for unknown languages; each leaves out its part of the languages.
+LEFT_OUT = 4
+LOST_WEIGHT = 10
 UNKNOWN = "und"
 _letter = regex.compile(r"\p{L}").search
 
@@ -49,11 +52,27 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def presence(texts: pa.Array, columns: np.ndarray, width: int) -> np.ndarray:
     """Rows of length one that mark which known n-grams each text has."""
+    return _marked(texts, columns, width)[0]
+
+
+def _marked(texts: pa.Array, columns: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of ``presence`` and the share of each text's n-grams that are known."""
     found = np.zeros((len(texts), width + 1), np.float32)
+    known, every = np.zeros(len(texts)), np.zeros(len(texts))
     for doc, code in _grams(texts):
-        found[doc, columns[code]] = 1
+        column = columns[code]
+        found[doc, column] = 1
+        known += np.bincount(doc[column >= 0], minlength=len(texts))
+        every += np.bincount(doc, minlength=len(texts))
     found = found[:, :width]
-    return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1))
+    return found / np.sqrt(np.maximum(found.sum(axis=1, keepdims=True), 1)), known / np.maximum(every, 1)
+
+
+def predict(kernel: Kernel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of the best language of each text, its score from 0 to 1, and the share of known n-grams."""
+    rows, known = _marked(texts, kernel.columns, kernel.landmarks.shape[1])
+    values = rows @ kernel.landmarks.T @ kernel.weights
+    return values.argmax(axis=1), ((values.max(axis=1) + 1) / 2).clip(0, 1), known
 
 
 def fit(texts: list[str], languages: list[str], ridge: float = 0.1) -> Kernel:
@@ -75,23 +94,55 @@ def fit(texts: list[str], languages: list[str], ridge: float = 0.1) -> Kernel:
     return Kernel(names, columns, landmarks, np.linalg.solve(left, (rows * share[:, None]).T @ targets).astype(np.float32))
 
 
-def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", per_language: int = PER_LANGUAGE) -> Kernel:
-    """A kernel fitted on at most ``per_language`` documents of each language that have a letter."""
+def limit(texts: list[str], languages: list[str]) -> float:
+    """Score times share of known n-grams that best parts texts in known languages from all others.
+
+    Kernels are fitted without some of the languages, which then stand for unknown ones, and on every
+    other text of the rest, whose remaining texts stand for known ones. The limit makes the share of known
+    texts below it and of unknown texts above it smallest together, where a lost text counts as
+    ``LOST_WEIGHT`` strange ones; a single language has its lowest text.
+    """
+    names, known, unknown = sorted(set(languages)), [], []
+    for k in range(min(len(names), LEFT_OUT)):
+        out = set(names[k::LEFT_OUT]) if len(names) > 1 else set()
+        inside = [(t, x) for t, x in zip(texts, languages) if x not in out]
+        kernel = fit(*map(list, zip(*inside[::2])))
+        for found, rows in ((known, [t for t, _ in inside[1::2]]), (unknown, [t for t, x in zip(texts, languages) if x in out])):
+            for i in range(0, len(rows), 100):
+                _, score, share = predict(kernel, pa.array(rows[i : i + 100]))
+                found.extend(score * share)
+    if not known:
+        return 0.0
+    known, unknown = np.sort(known), np.sort(unknown)
+    wrong = LOST_WEIGHT * np.arange(len(known)) / len(known) + (len(unknown) - np.searchsorted(unknown, known)) / max(len(unknown), 1)
+    return float(known[wrong.argmin()])
+
+
+def examples(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", per_language: int = PER_LANGUAGE) -> tuple[list[str], list[str]]:
+    """Texts and languages of at most ``per_language`` documents of each language that have a letter."""
     chosen = sampling.sample_by_class(docs, language_column, id_column, per_language)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
     found = sorted((r.id, r.text, r.label) for r in rows.where("text IS NOT NULL").collect())
     found = [r for r in found if _letter(r[1])]
-    return fit([t for _, t, _ in found], [x for *_, x in found])
+    return [t for _, t, _ in found], [x for *_, x in found]
+
+
+def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", per_language: int = PER_LANGUAGE) -> Kernel:
+    """A kernel fitted on at most ``per_language`` documents of each language that have a letter."""
+    return fit(*examples(docs, id_column, text_column, language_column, per_language))
 
 
-def with_languages(docs: DataFrame, kernel: Kernel, text_column: str = "text", name_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
+def with_languages(docs: DataFrame, kernel: Kernel, text_column: str = "text", name_column: str = "lang_pred", score_column: str = "score", known_column: str | None = None) -> DataFrame:
     """All rows and columns with the predicted language and its score (0 to 1) added.
 
     The score is the regression value moved from -1..1 to 0..1. Null texts and texts without a letter are
-    ``und`` with score 0, as is every text if the kernel knows no language.
+    ``und`` with score 0, as is every text if the kernel knows no language. The score compares the known
+    languages only; ``known_column`` adds the share of a text's n-grams that the kernel knows, which is low
+    for texts in none of them.
     """
-    if {name_column, score_column} & set(docs.columns):
-        raise ValueError(f"the rows have a column {name_column!r} or {score_column!r}; name others")
+    added = [name_column, score_column, *([known_column] if known_column else [])]
+    if set(added) & set(docs.columns):
+        raise ValueError(f"the rows have one of the columns {added}; name others")
     ensure_importable(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(kernel)
 
@@ -100,13 +151,12 @@ def with_languages(docs: DataFrame, kernel: Kernel, text_column: str = "text", n
         for batch in arrays.slices(batches, text_column):
             texts = batch.column(text_column)
             lettered = np.array([t is not None and _letter(t) is not None for t in texts.to_pylist()], bool)
-            names, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+            names, scores, known = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts)), np.zeros(len(texts))
             if own.languages:
-                near = presence(texts, own.columns, own.landmarks.shape[1]) @ own.landmarks.T
-                values = near @ own.weights
-                best = values.argmax(axis=1)
+                best, score, share = predict(own, texts)
                 names[lettered] = np.array(own.languages, object)[best[lettered]]
-                scores[lettered] = ((values.max(axis=1) + 1) / 2).clip(0, 1)[lettered]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], [*batch.schema.names, name_column, score_column])
+                scores[lettered], known[lettered] = score[lettered], share[lettered]
+            columns = [pa.array(names, pa.string()), pa.array(scores), pa.array(known)][: len(added)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
-    return docs.mapInArrow(add, docs.withColumns({name_column: F.lit(""), score_column: F.lit(0.0)}).schema)
+    return docs.mapInArrow(add, docs.withColumns(dict(zip(added, (F.lit(""), F.lit(0.0), F.lit(0.0))))).schema)
