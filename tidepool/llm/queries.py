@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm import bpe, decontaminate, language, neighbours, ngram_lm, quality, sampling, simhash, token_store, warc
+from tidepool.llm import bpe, decontaminate, language, neighbours, ngram_lm, quality, sampling, simhash, token_store, url_rules, warc
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,12 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = sampling.remainder("doc_id", 10)
     scores = ngram_lm.score_texts(table(spark, tables_dir, "documents"), F.when(left > 1, 1).when(left == 1, 2).otherwise(0))
     return scores.select("doc_id", (left == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+#: Verdict, host and path of the rules that decide which pages to keep.
+URL_RULES = [("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"), ("block", "net", "/es/"), ("block", "net", "/fr/")]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the URL of every page is allowed, and by which rule; pages that no rule fits are."""
+    return url_rules.judge_urls(table(spark, tables_dir, "pages"), spark.createDataFrame(URL_RULES, "verdict string, host string, path string"))
