@@ -3,6 +3,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
 from tidepool.llm import bpe, chunks
@@ -37,5 +38,21 @@ def test_documents(spark, sf001):
         assert np.frombuffer(row.tokens, "<u4").tolist() == known.encode_ordinary(texts[row.doc_id])
 
 
+def test_a_million_letters_without_a_space():
+    word = "".join(np.random.default_rng(8).choice(list("thera"), 1_000_000))
+    ranks = bpe.read_ranks(bpe.rank_file(None))
+    assert bpe.merge_word(word[:3000].encode(), ranks) == plain().encode_ordinary(word[:3000])
+    ids = bpe.merge_word(word.encode(), ranks)
+    pieces = {rank: token for token, rank in ranks.items()}
+    assert b"".join(pieces[i] for i in ids) == word.encode() and ids == plain().encode_ordinary(word)
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(chunks, "REMEMBERED", 5)
+    encoder, known = bpe.encoder(bpe.rank_file(None)), plain()
+    for texts in (TEXTS, TEXTS[::-1], TEXTS[3:9]):
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(pa.array(texts, pa.string()))] == [known.encode_ordinary(t or "") for t in texts]
+
+
 def test_empty_table(spark):
     assert bpe.decode(bpe.encode(spark.createDataFrame([], "doc_id long, text string"))).collect() == []

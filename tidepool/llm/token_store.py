@@ -25,56 +25,29 @@ from tidepool.llm import arrays, chunks, files
 from tidepool.session import ensure_importable, scratch_path
 
 MAGIC = b"TPDAC1\0\0"
-#: Distinct words whose ids a task remembers.
-REMEMBERED = 1_500_000
-
-
-class WordEncoder:
-    """The tokenizers library behind a memory of words, so that a repeated word is encoded once."""
-
-    def __init__(self, path: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-        vocabulary = self.tokenizer.get_vocab()
-        self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words with the space before each. They are encoded as one text: only a word's first token opens with a space."""
-        if not words:
-            return []
-        data = self._encode([" " + " ".join(words)])[0]
-        cuts = [*(4 * np.flatnonzero(self.opens[np.frombuffer(data, "<u4")])).tolist(), len(data)]
-        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed 32-bit ids of each text, equal to those of the whole text."""
-        cuts = [chunks.cut(t) for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        words = set().union(*(c[1:] for c in cuts))
-        new = list(words - self.known.keys())
-        odd = {w for w in new if chunks.joins_neighbour(w)}
-        self.known.update(zip(new := [w for w in new if w not in odd], self._encode_words(new), strict=True))
-        heads, word = self._encode([c[0] for c in cuts]), self.known.__getitem__
-        return [
-            self._encode([text])[0] if odd and not odd.isdisjoint(cut[1:]) else b"".join([head, *map(word, cut[1:])])
-            for text, cut, head in zip(texts, cuts, heads)
-        ]
-
 
 @lru_cache(maxsize=1)
-def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this Python process; later tasks of the process know the words of earlier ones."""
-    return WordEncoder(path)
+def word_encoder(path: str) -> chunks.WordMemory:
+    """The tokenizers library behind a memory of words; later tasks of a process know the words of earlier ones."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True
+    vocabulary = tokenizer.get_vocab()
+    opens = np.zeros(max(vocabulary.values()) + 1, bool)
+    opens[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+
+    def encode(texts: list[str]) -> chunks.Ids:
+        found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate(found), np.fromiter(map(len, found), np.int64)
+
+    def encode_words(words: list[str]) -> chunks.Ids:
+        # One text holds them all: only a word's first token opens with a space.
+        ids, _ = encode([" " + " ".join(words)])
+        return ids, np.diff(np.append(np.flatnonzero(opens[ids]), len(ids)))
+
+    return chunks.WordMemory(encode, encode_words)
 
 
 def pack(doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
@@ -159,9 +132,9 @@ def write_tokens(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2,
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, keys, parts = word_encoder(path), [], []
         end = np.array([end_id], "<u4").tobytes()
-        for batch in arrays.slices(batches, "text"):
+        for batch in arrays.slices(batches, "text", chunks.SLICE_BYTES):
             keys += batch.column("id").to_pylist()
-            parts += [ids + end for ids in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
+            parts += [ids + end for ids in encoder.encode(batch.column("text"))]
         if not keys:
             return
         ends = np.cumsum([len(p) // 4 for p in parts])
