@@ -73,58 +73,55 @@ def letters(text: Column) -> Column:
 def first_messages(replies: DataFrame) -> DataFrame:
     """First message of the chain of replies that each message ends: ``message_id`` and ``root``.
 
-    Every pass replaces a message's known ancestor by that one's own, so the distance doubles.
+    Every pass replaces a message's known ancestor by that one's own, so the distance doubles. A message
+    whose ancestor replies to nothing is done and takes part in no later pass.
     """
-    found, moved = replies.select("message_id", F.col("reply_to").alias("root"), F.lit(True).alias("moved")), 1
-    while moved:
+    found, moving = replies.select("message_id", F.col("reply_to").alias("root"), F.lit(True).alias("moving")), 1
+    while moving:
         above = found.select(F.col("message_id").alias("root"), F.col("root").alias("next"))
-        found = found.join(above, "root", "left").select("message_id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")).checkpoint()
-        moved = found.where("moved").count()
+        moved = found.where("moving").join(above, "root", "left").select("message_id", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moving"))
+        found = found.where("NOT moving").unionByName(moved).checkpoint()
+        moving = found.where("moving").count()
     return found.select("message_id", "root")
 
 
-def latest_writers(quoted: DataFrame, own: DataFrame, keys: list[str]) -> DataFrame:
+def latest_writers(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Add to each quoted piece ``source``, the latest earlier message that wrote it, and ``writers``, how many did.
 
-    ``own`` has the ``message_id`` of each writer. Both sides run through one ordered scan per key, which
-    splits a phrase that thousands write by ranges of ids, so no pairs of quotes and writers arise.
+    ``rows`` holds quotes, whose ``writer`` is null, and writers. Both run through one ordered scan per key,
+    which splits a phrase that thousands write by ranges of ids, so no pairs of quotes and writers arise.
     """
-    wanted = own.join(quoted.select(*keys).distinct(), keys, "left_semi").withColumn("writer", F.col("message_id"))
-    rows = quoted.withColumn("writer", F.lit(None).cast("long")).unionByName(wanted, allowMissingColumns=True)
     # Null writers sort first: a message is never the source of its own quotes.
     aggs = [keyed.Running("source", "max", F.col("writer")), keyed.Running("writers", "count", F.col("writer"))]
-    found = keyed.running(rows, keys, ["message_id", "writer"], aggs, rows_per_bucket=ROWS_PER_RANGE, dedup_col=None)
-    return keyed.finish(found.where("writer IS NULL")).select(*quoted.columns, "source", "writers")
+    return keyed.finish(keyed.running(rows, keys, ["message_id", "writer"], aggs, rows_per_bucket=ROWS_PER_RANGE, dedup_col=None).where("writer IS NULL"))
 
 
-def partly_known(quoted: DataFrame, own: DataFrame) -> DataFrame:
-    """Sources of the passages that nobody wrote in one piece: of their known pieces, the one with fewest writers decides."""
-    rows = quoted.select("message_id", "level", "passage", F.posexplode(pieces(F.col("body"))).alias("split", "texts"))
-    rows = rows.select("message_id", "level", "passage", "split", F.explode("texts").alias("text"))
-    rows = rows.select("message_id", "level", "passage", "split", letters(F.col("text")).alias("chars"), digest(F.col("text")).alias("piece")).checkpoint()
+def links_of(found: DataFrame) -> DataFrame:
+    """The source of each quoted passage, of one piece if nobody wrote all of it: that with fewest writers decides.
+
+    A passage of which less than half is known has none.
+    """
+    known, whole = F.col("writers") > 0, F.col("piece") == F.col("passage")
+    link = F.struct(-F.col("writers"), "chars", "source", "piece", "writers")
 
     def share(split: int) -> Column:
         here = F.col("split") == split
-        return F.coalesce(F.sum(F.when(here & (F.col("writers") > 0), F.col("chars"))) / F.sum(F.when(here, F.col("chars"))), F.lit(0.0))
+        return F.coalesce(F.sum(F.when(here & known, F.col("chars"))) / F.sum(F.when(here, F.col("chars"))), F.lit(0.0))
 
-    best = F.max(F.when(F.col("writers") > 0, F.struct(-F.col("writers"), "chars", "source", "piece", "writers")))
-    found = latest_writers(rows, own, ["piece"]).groupBy("message_id", "level", "passage").agg(best.alias("best"), F.greatest(share(1), share(2)).alias("share"))
-    return found.where("share >= 0.5").select("message_id", "level", "passage", "best.chars", "best.piece", "best.source", "best.writers")
+    links = found.groupBy("message_id", "level", "passage").agg(
+        F.max(F.when(known & whole, link)).alias("whole"), F.max(F.when(known, link)).alias("best"), F.greatest(share(1), share(2)).alias("share"))
+    return links.select("message_id", "level", "passage", F.coalesce("whole", F.when(F.col("share") >= 0.5, F.col("best"))).alias("link")) \
+        .where("link IS NOT NULL").select("message_id", "level", "passage", "link.chars", "link.piece", "link.source", "link.writers")
 
 
-def within_conversations(links: DataFrame, own: DataFrame) -> DataFrame:
-    """Links whose piece has several writers moved to the latest one in the message's own conversation, if there is one.
-
-    The quote with fewest writers tells which conversation a message belongs to.
-    """
-    surest = F.max(F.struct(-F.col("writers"), "chars", "source")).getField("source")
-    roots = first_messages(links.groupBy("message_id").agg(surest.alias("reply_to")))
-    several = links.where("writers > 1").withColumnRenamed("source", "latest").withColumnRenamed("writers", "all_writers")
-    several = several.join(roots.withColumnRenamed("root", "conversation"), "message_id").checkpoint()
-    writers = own.join(several.select("piece").distinct(), "piece", "left_semi").join(roots, "message_id", "left")
-    writers = writers.select("message_id", "piece", F.coalesce("root", "message_id").alias("conversation"))
-    moved = latest_writers(several, writers, ["piece", "conversation"]).withColumn("source", F.coalesce("source", "latest")).withColumn("writers", F.col("all_writers"))
-    return links.where("writers = 1").unionByName(moved.select(links.columns))
+def within_conversations(links: DataFrame, own: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links whose piece has several writers moved to the latest one in the message's own conversation, if there is one."""
+    several = links.where("writers > 1").select("message_id", "level", "passage", "piece", F.col("source").alias("latest"), F.col("writers").alias("all_writers"))
+    writers = own.join(several.select("piece").distinct(), "piece", "left_semi").withColumn("writer", F.col("message_id"))
+    rows = several.unionByName(writers, allowMissingColumns=True).join(roots, "message_id", "left").withColumn("conversation", F.coalesce("root", "message_id"))
+    moved = latest_writers(rows.drop("root"), ["piece", "conversation"])
+    moved = moved.select("message_id", "level", "passage", F.coalesce("source", "latest").alias("source"), F.col("all_writers").alias("writers"))
+    return links.where("writers = 1").select(moved.columns).unionByName(moved)
 
 
 def conversations(messages: DataFrame, id_column: str = "message_id", text_column: str = "text") -> DataFrame:
@@ -133,32 +130,34 @@ def conversations(messages: DataFrame, id_column: str = "message_id", text_colum
     Ids are longs that rise with time. A passage is a run of lines at one quote level; a quoted passage
     belongs to the latest earlier message that wrote it, whole or as part of a longer text. If nobody wrote
     all of it in one piece, the sentence or pair of sentences that fewest messages wrote decides, provided
-    that at least half of the passage is known. Of several writers, those in the conversation that the
-    message's rarest quote points to come first. A message replies to the latest source of its outermost
-    linked quotes, and to one that alone wrote its quote before others. Returns ``conversation`` (the id of its first
+    that at least half of the passage is known. The quote with fewest writers, the longest of several, tells the
+    conversation of a message; writers in it come before others. A message replies to the latest source of its outermost
+    quotes from its conversation, and to one that alone wrote its quote before others. Returns ``conversation`` (the id of its first
     message), ``message_id``, ``reply_to`` (null for the first and for unknown sources), ``text`` (null stays
     null, quotes only gives an empty text), ``quotes`` and ``linked`` (quoted passages, and those whose source
-    is known), sorted by conversation and id. Repeated rows stay; rows with a null id link to nothing.
+    is known), sorted by conversation and id. Repeated rows stay; rows with a null id link to nothing; an empty
+    table gives none. Long texts are cut into passages and pieces whole.
     """
     checkpoint_root(messages.sparkSession)
     rows = messages.select(F.col(id_column).cast("long").alias("message_id"), passages(F.col(text_column)).alias("parts")).checkpoint()
     parts = rows.where("message_id IS NOT NULL").select("message_id", F.explode("parts").alias("part")).select("message_id", "part.*")
-    own = parts.where("level = 0").select("message_id", F.explode(F.array_distinct(F.flatten(pieces(F.col("body"))))).alias("piece"))
-    own = own.select("message_id", digest(F.col("piece")).alias("piece")).checkpoint()
-    quoted = parts.where("level > 0").withColumn("text", normalised(F.col("body"))).where("text <> ''")
-    quoted = quoted.select("message_id", "level", "body", letters(F.col("text")).alias("chars"), digest(F.col("text")).alias("passage"))
-    whole = quoted.select("message_id", "level", "passage", "chars", F.col("passage").alias("piece")).distinct().checkpoint()
-    whole = latest_writers(whole, own, ["piece"]).where("writers > 0").checkpoint()
-    parted = partly_known(quoted.join(whole, ["message_id", "level", "passage"], "left_anti"), own)
-    links = within_conversations(whole.unionByName(parted).checkpoint(), own)
-    replies = links.groupBy("message_id").agg(
-        F.max(F.struct(-F.col("level"), F.col("writers") == 1, "source")).getField("source").alias("reply_to"), F.countDistinct("level", "passage").alias("linked")
-    ).checkpoint()
-    roots = first_messages(replies)
+    texts = F.when(F.col("level") == 0, F.transform(F.array(pieces(F.col("body"))), lambda x: F.array_distinct(F.flatten(x)))).otherwise(pieces(F.col("body")))
+    parts = parts.select("message_id", "level", digest(normalised(F.col("body"))).alias("passage"), F.posexplode(texts).alias("split", "texts"))
+    parts = parts.select("message_id", "level", "passage", "split", F.explode("texts").alias("text"))
+    parts = parts.select("message_id", "level", "passage", "split", letters(F.col("text")).alias("chars"), digest(F.col("text")).alias("piece")).checkpoint()
+    links = links_of(latest_writers(parts.withColumn("writer", F.when(F.col("level") == 0, F.col("message_id"))), ["piece"])).checkpoint()
+    surest = F.max(F.struct(-F.col("writers"), "chars", "source")).getField("source")
+    roots = first_messages(links.groupBy("message_id").agg(surest.alias("reply_to")))
+    links = within_conversations(links, parts.where("level = 0").select("message_id", "piece"), roots)
+    above = roots.select(F.col("message_id").alias("source"), F.col("root").alias("above"))
+    inside = F.coalesce("above", "source") == F.col("root")
+    replies = links.join(roots, "message_id").join(above, "source", "left").groupBy("message_id").agg(
+        F.max(F.struct(inside, -F.col("level"), F.col("writers") == 1, "source")).getField("source").alias("reply_to"),
+        F.countDistinct("level", "passage").alias("linked"), F.first("root").alias("root"))
     text = F.array_join(F.transform(F.filter("parts", lambda p: p["level"] == 0), lambda p: p["body"]), "\n")
     quotes = F.array_distinct(F.transform(F.filter("parts", lambda p: (p["level"] > 0) & (F.trim(p["body"]) != "")), lambda p: F.struct(p["level"], normalised(p["body"]))))
     return (
-        rows.join(replies, "message_id", "left").join(roots, "message_id", "left")
+        rows.join(replies, "message_id", "left")
         .select(F.coalesce("root", "message_id").alias("conversation"), "message_id", "reply_to", F.regexp_replace(text, r"^\s+|\s+$", "").alias("text"),
                 F.coalesce(F.size(quotes), F.lit(0)).alias("quotes"), F.coalesce("linked", F.lit(0)).cast("int").alias("linked"))
         .orderBy("conversation", "message_id")
