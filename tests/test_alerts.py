@@ -57,6 +57,6 @@ def test_approx_visitors_never_overcount(spark, request, which):
 
 def test_approx_visitors_tiny_filter_still_bounded(spark, sf001):
     exact = {r["window_start"]: r["uv"] for r in shop.hourly_visitors(spark, sf001).collect()}
-    approx = {r["window_start"]: r["uv_estimate"] for r in shop.hourly_visitors_approx(spark, sf001, capacity=20).collect()}
+    approx = {r["window_start"]: r["uv_estimate"] for r in shop.hourly_visitors_approx(spark, sf001, bits=64).collect()}
     assert all(approx[w] <= uv for w, uv in exact.items())
     assert any(approx[w] < uv for w, uv in exact.items())

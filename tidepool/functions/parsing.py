@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 # Time layout of the web server's access lines (day/month/year:hour:minute:second, UTC).
 ACCESS_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss"
 # \z, not $: a dollar also matches before a final line break.
-LONG_PATTERN = r"^[+-]?[0-9]+\z"
+LONG_PATTERN = r"^-?[0-9]+\z"
 
 
 def parse_access_line(line: Column) -> Column:
-    """Struct ``(ok, ip, event_time, method, url)`` of a line split on single spaces.
+    """Struct ``(ok, ip, event_time, method, url, status, bytes)`` of a line split on single spaces.
 
-    Fields 0, 3, 5 and 6 are the address, the time, the method and the URL; values are kept as
-    written. ``ok`` is false for lines with fewer than 7 fields or an unreadable time.
+    Fields 0, 3 and 5 to 8 are the address, the time, the method, the URL, the status and the size; values are kept as
+    written. Empty fields at the end of a line don't count. ``ok`` is false for lines with fewer than 7
+    fields or an unreadable time.
     """
-    parts = F.split(line, " ")
+    parts = F.split(F.rtrim(line), " ")
     when_text = F.try_element_at(parts, F.lit(4))
     # The time carries no zone; the explicit offset reads it as UTC whatever the session zone is.
     event_time = F.try_to_timestamp(F.concat(when_text, F.lit(" +0000")), F.lit(ACCESS_TIME_PATTERN + " Z"))
@@ -33,13 +34,15 @@ def parse_access_line(line: Column) -> Column:
         event_time.alias("event_time"),
         F.try_element_at(parts, F.lit(6)).alias("method"),
         F.try_element_at(parts, F.lit(7)).alias("url"),
+        F.try_element_at(parts, F.lit(8)).alias("status"),
+        F.try_element_at(parts, F.lit(9)).alias("bytes"),
     )
 
 
 def split_access_log(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
     """(good, bad) access lines: good rows are typed, bad rows keep ``seq`` and the raw text."""
     parsed = lines.withColumn("_p", parse_access_line(F.col(line_col)))
-    good = parsed.where(F.col("_p.ok")).select("seq", "_p.ip", "_p.event_time", "_p.method", "_p.url")
+    good = parsed.where(F.col("_p.ok")).select("seq", "_p.ip", "_p.event_time", "_p.method", "_p.url", "_p.status", "_p.bytes")
     bad = parsed.where(~F.col("_p.ok")).select("seq", F.col(line_col).alias("raw"))
     return good, bad
 

@@ -50,19 +50,19 @@ def ingest_sensor_records(spark: SparkSession, tables_dir: str, fmt: str, valid_
     bad.write.mode("errorifexists").parquet(quarantine_path)
 
 
-_CSV = """c AS (SELECT partition, "offset", string_split(value, ',') AS f FROM messages WHERE topic = 'sensor-csv' AND value IS NOT NULL),
+VALID_CSV_SQL = """c AS (SELECT partition, "offset", string_split(value, ',') AS f FROM messages WHERE topic = 'sensor-csv' AND value IS NOT NULL),
 cv AS (SELECT partition, "offset", f[1] AS id, TRY_CAST(f[2] AS BIGINT) AS ts, TRY_CAST(f[3] AS INTEGER) AS vc FROM c
-       WHERE len(f) = 3 AND length(f[1]) > 0 AND regexp_matches(f[2], '^[+-]?[0-9]+$') AND regexp_matches(f[3], '^[+-]?[0-9]+$')
+       WHERE len(f) = 3 AND length(f[1]) > 0 AND regexp_matches(f[2], '^-?[0-9]+$') AND regexp_matches(f[3], '^-?[0-9]+$')
        AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL AND TRY_CAST(f[3] AS INTEGER) IS NOT NULL)"""
 
-_JSON = """j AS (SELECT partition, "offset", TRY_CAST(value AS JSON) AS v FROM messages WHERE topic = 'sensor-json' AND value IS NOT NULL),
+VALID_JSON_SQL = """j AS (SELECT partition, "offset", TRY_CAST(value AS JSON) AS v FROM messages WHERE topic = 'sensor-json' AND value IS NOT NULL),
 jv AS (SELECT partition, "offset", v ->> 'id' AS id, CAST(v ->> 'ts' AS BIGINT) AS ts, CAST(v ->> 'vc' AS INTEGER) AS vc FROM j
        WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.id') = 'VARCHAR'
        AND json_type(v, '$.ts') IN ('BIGINT', 'UBIGINT') AND json_type(v, '$.vc') IN ('BIGINT', 'UBIGINT')
        AND TRY_CAST(v ->> 'ts' AS BIGINT) IS NOT NULL AND TRY_CAST(v ->> 'vc' AS INTEGER) IS NOT NULL)"""
 
-INGEST_SENSOR_CSV_SQL = f"WITH {_CSV} SELECT partition, \"offset\", id, ts, vc FROM cv"
-INGEST_SENSOR_JSON_SQL = f"WITH {_JSON} SELECT partition, \"offset\", id, ts, vc FROM jv"
+INGEST_SENSOR_CSV_SQL = f"WITH {VALID_CSV_SQL} SELECT partition, \"offset\", id, ts, vc FROM cv"
+INGEST_SENSOR_JSON_SQL = f"WITH {VALID_JSON_SQL} SELECT partition, \"offset\", id, ts, vc FROM jv"
 
 
 def sensor_csv_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def sensor_csv_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.select("partition", "offset", F.to_json(F.struct("id", "vc")).alias("value"))
 
 
-SENSOR_CSV_TO_JSON_SQL = f"WITH {_CSV} SELECT partition, \"offset\", json_object('id', id, 'vc', vc) AS value FROM cv"
+SENSOR_CSV_TO_JSON_SQL = f"WITH {VALID_CSV_SQL} SELECT partition, \"offset\", json_object('id', id, 'vc', vc) AS value FROM cv"
 
 
 def merge_sensor_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def merge_sensor_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 MERGE_SENSOR_FEEDS_SQL = f"""
-WITH {_CSV}, {_JSON}
+WITH {VALID_CSV_SQL}, {VALID_JSON_SQL}
 SELECT 'table' AS source, id, ts, vc FROM sensor_readings
 UNION ALL SELECT 'csv', id, ts, vc FROM cv
 UNION ALL SELECT 'json', id, ts, vc FROM jv
@@ -120,3 +120,26 @@ c AS (SELECT word, count(*) AS n FROM w GROUP BY word),
 k AS (SELECT word, unnest(range(1, n + 1)) AS k FROM c)
 SELECT word, CAST(k AS BIGINT) AS k, word || '_' || CAST(k AS VARCHAR) AS message FROM k
 """
+
+
+def json_field(records: DataFrame, topic: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """(good, bad) records of a topic of JSON objects: the text of a top-level field, or the raw value of what is no object.
+
+    No schema is declared: every value is parsed as it comes. A missing key and a JSON null give NULL.
+    """
+    rows = records.where(F.col("topic") == topic).withColumn("_v", F.try_parse_json("value"))
+    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    path = "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
+    good = rows.where(is_object).select("partition", "offset", F.try_variant_get("_v", path, "string").alias("field_value"))
+    return good, rows.where(~is_object).select("partition", "offset", F.col("value").alias("raw"))
+
+
+def topic_json_field(spark: SparkSession, tables_dir: str, topic: str = "sensor-json", field: str = "vc") -> DataFrame:
+    """One field of every JSON record of a topic, picked by name; bad records are what :func:`json_field` returns second."""
+    return json_field(messages(spark, tables_dir), topic, field)[0]
+
+
+TOPIC_JSON_FIELD_SQL = """
+SELECT partition, "offset", value::JSON ->> 'vc' AS field_value FROM messages
+WHERE topic = 'sensor-json' AND json_valid(value) AND json_type(CASE WHEN json_valid(value) THEN value END) = 'OBJECT'
+"""

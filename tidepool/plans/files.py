@@ -26,7 +26,7 @@ SOURCE_TEXT_SQL = "SELECT value FROM text_lines"
 def source_csv(spark: SparkSession, tables_dir: str, folder: str | None = None, sep: str = ",") -> DataFrame:
     """Readings written as headerless CSV and read back with a declared schema."""
     folder = folder or scratch_path(spark, "csv")
-    read_table(spark, tables_dir, "sensor_readings").select("id", "ts", "vc").write.options(sep=sep, ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false").csv(folder)
+    read_table(spark, tables_dir, "sensor_readings").select("id", "ts", "vc").write.options(sep=sep, **files.EXACT_CSV).csv(folder)
     return files.read_csv(spark, folder, READING, sep)
 
 

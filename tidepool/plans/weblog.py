@@ -11,9 +11,8 @@ from tidepool.sources.tables import read_table
 
 
 def access_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(good, bad) access lines, one row per ``seq``."""
-    lines = read_table(spark, tables_dir, "access_log").distinct()
-    return split_access_log(lines)
+    """(good, bad) access lines; a repeated line is there as often as it came."""
+    return split_access_log(read_table(spark, tables_dir, "access_log"))
 
 
 def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,18 +21,18 @@ def ingest_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     Bad lines (too few fields, unreadable time) are available from :func:`quarantined_access_lines`.
     """
     good, _ = access_records(spark, tables_dir)
-    return good
+    return good.select("seq", "ip", "event_time", "method", "url").distinct()
 
 
 def quarantined_access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines :func:`ingest_access_log` rejects, with ``seq`` and the raw text."""
     _, bad = access_records(spark, tables_dir)
-    return bad
+    return bad.distinct()
 
 
 INGEST_ACCESS_LOG_SQL = """
 WITH d AS (SELECT DISTINCT seq, line FROM access_log),
-p AS (SELECT seq, string_split(line, ' ') AS f FROM d)
+p AS (SELECT seq, string_split(rtrim(line, ' '), ' ') AS f FROM d)
 SELECT seq, f[1] AS ip, CAST(try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS TIMESTAMP) AS event_time, f[6] AS method, f[7] AS url
 FROM p WHERE len(f) >= 7 AND try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL
 """
@@ -46,14 +45,14 @@ def hot_pages(spark: SparkSession, tables_dir: str, size: int = 3600, slide: int
     arriving after it passed a window's end plus ``delay`` is left out of that window.
     """
     good, _ = access_records(spark, tables_dir)
-    timed = good.select("seq", F.unix_seconds("event_time").alias("ts"), "url")
+    timed = good.select("seq", F.unix_seconds("event_time").alias("ts"), "url").distinct()
     top = sliding_top_n(timed.select("seq", "ts"), timed, "url", size, slide, delay, n)
     return top.select("window_start", "window_end", "rank", "url", F.col("count").alias("page_count"))
 
 
 HOT_PAGES_SQL = """
 WITH d AS (SELECT DISTINCT seq, line FROM access_log),
-p AS (SELECT seq, string_split(line, ' ') AS f FROM d),
+p AS (SELECT seq, string_split(rtrim(line, ' '), ' ') AS f FROM d),
 g AS (SELECT seq, f[7] AS url, epoch(CAST(try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') AS TIMESTAMP)) AS ts
       FROM p WHERE len(f) >= 7 AND try_strptime(f[4], '%d/%m/%Y:%H:%M:%S') IS NOT NULL),
 pm AS (SELECT seq, url, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM g),

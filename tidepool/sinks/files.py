@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-
-#: CSV that gives text back as it was: outer spaces stay, NULL is ``\\N`` and empty text ``""``, quotes double.
-EXACT_CSV = {"header": "false", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N", "escape": '"'}
+from tidepool.sources.files import EXACT_CSV
 
 
 def write_csv_folder(df: DataFrame, path: str, mode: str = "append") -> None:

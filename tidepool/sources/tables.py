@@ -49,10 +49,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Read one feed as a stream of files with its declared schema."""
+    """Read one feed as a stream of files with its declared schema, from a folder or from a single file."""
     ensure_importable(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    # Spark takes a single file only where the path is a pattern.
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}[.]parquet")
 
