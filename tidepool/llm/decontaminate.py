@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,16 +19,34 @@ MAX_BENCHMARK_BYTES = 64 << 20
 #: ASCII letters and digits and every byte of other characters; the rest separates words.
 IS_WORD = np.zeros(256, bool)
 IS_WORD[[*range(0x30, 0x3A), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-_WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
 
 class Windows(NamedTuple):
-    """Benchmark windows: by length the sorted hashes, a bit table of their leading bits, and exact text to items."""
+    """Benchmark windows: by length their sorted hashes and first words, and a bit table of the leading bits of all hashes.
+
+    ``data`` holds the item texts, ``starts`` and ``ends`` their words, ``owners`` the item of each word.
+    """
 
     hashes: dict[int, np.ndarray]
+    places: dict[int, np.ndarray]
     seen: np.ndarray
-    items: dict[bytes, tuple]
+    data: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    owners: np.ndarray
+    ids: list
+
+    def items(self, length: int, at: int) -> dict[bytes, set]:
+        """Items of each text among the windows that share the hash at place ``at`` of the sorted ones."""
+        hashes, found = self.hashes[length], {}
+        for place in self.places[length][at : np.searchsorted(hashes, hashes[at], "right")].tolist():
+            found.setdefault(_text(self, place, length), set()).add(self.ids[self.owners[place]])
+        return found
+
+
+def _text(words: Windows | arrays.Words, first: int, length: int) -> bytes:
+    return b" ".join(words.data[words.starts[k] : words.ends[k]].tobytes() for k in range(first, first + length))
 
 
 def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -46,20 +63,28 @@ def _window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
 
 def index_items(items: list[tuple], length: int = 10) -> Windows:
     """Windows of ``(item_id, text)`` rows; an item of fewer words is one window, rows with a null have none."""
-    found: dict[bytes, set] = {}
-    for item, text in items:
-        words = _WORD.findall(text.encode().lower()) if item is not None and text is not None else []
-        for k in range(max(1, len(words) - length + 1) if words else 0):
-            found.setdefault(b" ".join(words[k : k + length]), set()).add(item)
-    by_length: dict[int, list] = {}
-    for window in found:
-        hashes = arrays.words(pa.array([window]), IS_WORD).hashes
-        by_length.setdefault(len(hashes), []).append(_window_hashes(hashes, len(hashes))[0])
-    hashes = {k: np.unique(np.array(v, np.uint64)) for k, v in by_length.items()}
-    seen = np.zeros(1 << 22, bool)
-    for v in hashes.values():
-        seen[v >> np.uint64(42)] = True
-    return Windows(hashes, seen, {k: tuple(v) for k, v in found.items()})
+    items = [(i, t) for i, t in items if i is not None and t is not None]
+    batch = pa.RecordBatch.from_arrays([pa.array([t for _, t in items], pa.large_string())], ["text"])
+    parts = [arrays.words(part.column("text"), IS_WORD) for part in arrays.slices(iter([batch]), "text")]
+    before = np.cumsum([0, *(len(p.data) for p in parts)]).astype(np.int64)
+    data, starts, ends = (np.concatenate([np.zeros(0, t), *x]) for t, x in (
+        (np.uint8, [p.data for p in parts]), (np.int64, [p.starts + b for p, b in zip(parts, before)]), (np.int64, [p.ends + b for p, b in zip(parts, before)])))
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(p.hashes for p in parts)])
+    counts = np.concatenate([np.zeros(0, np.int64), *(np.diff(p.first) for p in parts)])
+    owners = np.repeat(np.arange(len(items), dtype=np.int32), counts)
+    left, whole = np.repeat(np.cumsum(counts), counts) - np.arange(len(hashes)), np.repeat(counts, counts)
+    found, places, seen = {}, {}, np.zeros(1 << 22, bool)
+    for size in {min(c, length) for c in np.unique(counts).tolist() if c}:
+        at = np.flatnonzero((left >= size) & ((whole >= length) if size == length else (whole == size)))
+        windows = _window_hashes(hashes, size)[at]
+        # A window that an item repeats is kept once.
+        order = np.lexsort((owners[at], windows))
+        at, windows = at[order], windows[order]
+        new = np.ones(len(at), bool)
+        new[1:] = (windows[1:] != windows[:-1]) | (owners[at[1:]] != owners[at[:-1]])
+        found[size], places[size] = windows[new], at[new].astype(np.int32)
+        seen[windows >> np.uint64(42)] = True
+    return Windows(found, places, seen, data, starts.astype(np.int32), ends.astype(np.int32), owners, [i for i, _ in items])
 
 
 def scan_slice(texts: pa.Array, index: Windows) -> tuple[arrays.Words, np.ndarray, list[set]]:
@@ -71,13 +96,16 @@ def scan_slice(texts: pa.Array, index: Windows) -> tuple[arrays.Words, np.ndarra
         hashes = _window_hashes(words.hashes, length)
         at = np.flatnonzero(index.seen[hashes >> np.uint64(42)])
         near = np.minimum(np.searchsorted(known, hashes[at]), len(known) - 1)
-        at = at[known[near] == hashes[at]]
+        same = known[near] == hashes[at]
+        at, near = at[same], near[same]
         doc = np.searchsorted(words.first, at, "right") - 1
         inside = at + length <= words.first[doc + 1]
-        for i, d in zip(at[inside].tolist(), doc[inside].tolist()):
-            text = b" ".join(words.data[words.starts[k] : words.ends[k]].tobytes() for k in range(i, i + length))
-            if text in index.items:
-                items[d].update(index.items[text])
+        met: dict[int, dict[bytes, set]] = {}
+        for i, d, k in zip(at[inside].tolist(), doc[inside].tolist(), near[inside].tolist()):
+            if k not in met:
+                met[k] = index.items(length, k)
+            if found := met[k].get(_text(words, i, length)):
+                items[d] |= found
                 cover[i] += 1
                 cover[i + length] -= 1
     return words, np.cumsum(cover[:-1]) > 0, items
