@@ -127,10 +127,14 @@ def json_field(records: DataFrame, topic: str, name: str) -> tuple[DataFrame, Da
 
     No schema is declared: every value is parsed as it comes. A missing key and a JSON null give NULL.
     """
-    rows = records.where(F.col("topic") == topic).withColumn("_v", F.try_parse_json("value"))
+    # The parser stops after the first value. What follows it can't end both an array and an object around it.
+    alone = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]"))).try_cast("array<variant>")
+    closed = F.try_parse_json(F.concat(F.lit('{"a":'), "value", F.lit(',"b":0}'))).isNotNull()
+    rows = records.where(F.col("topic") == topic).withColumn("_v", F.when(closed & (F.size(alone) == 1), F.get(alone, F.lit(0))))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
-    path = "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
-    good = rows.where(is_object).select("partition", "offset", F.try_variant_get("_v", path, "string").alias("field_value"))
+    # A path can't name every key, a map can.
+    value = F.try_element_at(F.col("_v").try_cast("map<string, variant>"), F.lit(name))
+    good = rows.where(is_object).select("partition", "offset", F.try_variant_get(value, "$", "string").alias("field_value"))
     return good, rows.where(~is_object).select("partition", "offset", F.col("value").alias("raw"))
 
 

@@ -38,8 +38,15 @@ _BY_TIME = "PARTITION BY id ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AN
 # ---------------------------------------------------------------- running aggregates in arrival order
 
 
-def rolling_sum(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
-    """Running level sum per gauge after each reading; ``first_ts`` is the gauge's first reading's time."""
+def rolling_sum(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB, final_only: bool = False) -> DataFrame:
+    """Running level sum per gauge after each reading; ``first_ts`` is the gauge's first reading's time.
+
+    With ``final_only``, each gauge's last row alone, from one aggregation.
+    """
+    if final_only:
+        rows = readings(spark, tables_dir).select("seq", "id", "ts", "vc").distinct()
+        last = rows.groupBy("id").agg(F.max("seq").alias("seq"), F.min_by("ts", "seq").alias("first_ts"), F.sum("vc").cast("long").alias("vc_sum"))
+        return last.select("seq", "id", "first_ts", "vc_sum")
     r = running(
         readings(spark, tables_dir), ["id"], ["seq"],
         [Running("first_ts", "first", F.col("ts")), Running("vc_sum", "sum", F.col("vc"))], rows_per_bucket,
@@ -68,15 +75,19 @@ SELECT seq, id, first_value(ts) OVER w AS first_ts, min(vc) OVER w AS vc_min FRO
 """
 
 
-def rolling_max_by(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB) -> DataFrame:
-    """After each reading, the gauge's reading with the highest level so far (ties: earliest)."""
+def rolling_max_by(spark: SparkSession, tables_dir: str, rows_per_bucket: int = RPB, mode: str = "max", ties: str = "earliest") -> DataFrame:
+    """After each reading, the gauge's reading with the highest level so far, or the lowest with ``mode="min"``.
+
+    Of equal levels the earliest reading counts, or the ``latest``. Columns begin with the mode.
+    """
+    up, late = (1 if mode == "max" else -1), (1 if ties == "latest" else -1)
     best = F.when(
         F.col("vc").isNotNull(),
-        F.struct(F.col("vc").alias("v"), (-F.col("seq")).alias("ns"), F.col("ts").alias("t")),
+        F.struct((up * F.col("vc").cast("long")).alias("v"), (late * F.col("seq")).alias("ns"), F.col("ts").alias("t")),
     )
     r = finish(running(readings(spark, tables_dir), ["id"], ["seq"], [Running("_best", "max_struct", best)], rows_per_bucket))
     return r.where(F.col("_best").isNotNull()).select(
-        "seq", "id", (-F.col("_best.ns")).alias("max_seq"), F.col("_best.t").alias("max_ts"), F.col("_best.v").alias("max_vc")
+        "seq", "id", (late * F.col("_best.ns")).alias(f"{mode}_seq"), F.col("_best.t").alias(f"{mode}_ts"), (up * F.col("_best.v")).cast("int").alias(f"{mode}_vc")
     )
 
 
