@@ -8,44 +8,35 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 #: From rows in order, what was remembered and the watermark: results, what to remember and when to be called at the latest.
 Fold = Callable[[list[tuple], list | None, int], tuple[list[tuple], list | None, int | None]]
 
 
-class InOrder(StatefulProcessor):
-    """Each key's waiting rows and the fold's memory. Times are in ms; the first two fields of a row are time and ``seq``."""
+def _stateful(fold: Fold, columns: list[str]) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """Keeps each key's waiting rows and the fold's memory. Times are in ms; the first two fields of a row are time and ``seq``."""
 
-    def __init__(self, fold: Fold, columns: list[str]) -> None:
-        self.fold, self.columns = fold, columns
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.held = handle.getValueState("held", "waiting string, memory string")
-
-    def _advance(self, key: tuple, new: list[tuple], watermark: int) -> Iterator[pd.DataFrame]:
-        waiting, memory = map(json.loads, self.held.get()) if self.held.exists() else ([], None)
+    def advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark = state.getCurrentWatermarkMs()
+        waiting, memory = map(json.loads, state.get) if state.exists else ([], None)
+        new = [] if state.hasTimedOut else [tuple(json.loads(r).values()) for frame in frames for r in frame["row"]]
         # Repeated rows are equal in every column.
         rows = sorted({*map(tuple, waiting), *new}, key=lambda r: r[:2])
         ready = [r for r in rows if r[0] <= watermark]
-        found, memory, deadline = self.fold(ready, memory, watermark)
+        found, memory, deadline = fold(ready, memory, watermark)
         rest = rows[len(ready) :]
-        self.held.update((json.dumps(rest), json.dumps(memory)))
-        for due in {rest[0][0] if rest else None, deadline} - {None}:
-            self.handle.registerTimer(due)
+        if rest or memory:
+            state.update((json.dumps(rest), json.dumps(memory)))
+            due = {rest[0][0] if rest else None, deadline} - {None}
+            if due:
+                state.setTimeoutTimestamp(min(due))
+        elif state.exists:
+            state.remove()
         if found:
-            yield pd.DataFrame([(*key, *r) for r in found], columns=self.columns)
-
-    def handleInputRows(self, key, rows, timerValues):
-        new = [tuple(None if pd.isna(v) else v for v in r) for frame in rows for r in frame["row"].map(lambda x: list((x.asDict() if hasattr(x, "asDict") else x).values()))]
-        yield from self._advance(key, new, timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        yield from self._advance(key, [], timerValues.getCurrentWatermarkInMs())
+            yield pd.DataFrame([(*key, *r) for r in found], columns=columns)
 
-    def close(self) -> None:
-        pass
+    return advance
 
 
 def fold_in_order(rows: DataFrame, key: str, fields: list[str], fold: Fold, result: str, delay: str, matters: str = "true") -> DataFrame:
@@ -55,10 +46,11 @@ def fold_in_order(rows: DataFrame, key: str, fields: list[str], fold: Fold, resu
     dropped, so what comes later never belongs before what was folded. Rows with a null key and those that don't
     match ``matters`` only move the watermark.
     """
-    values = F.struct(*(F.col(c).alias(f"c{k}") for k, c in enumerate(fields)))
+    values = F.to_json(F.struct(*(F.col(c).alias(f"c{k}") for k, c in enumerate(fields))), {"ignoreNullFields": "false"})
     timed = rows.select(F.col(key), F.timestamp_millis(fields[0]).alias("clock"), values.alias("row"), F.coalesce(F.expr(matters), F.lit(False)).alias("matters"))
     # Also reads the clock: a condition on other columns alone would drop rows before they move the watermark.
     kept = timed.withWatermark("clock", delay).where(F.least(F.col("clock").isNotNull().cast("int"), F.col(key).isNotNull().cast("int"), F.col("matters").cast("int")) == 1)
     kind = rows.select(key).schema[0].dataType.simpleString()
     columns = [key, *(c.split()[0] for c in result.split(", "))]
-    return kept.groupBy(key).transformWithStateInPandas(InOrder(fold, columns), f"{key} {kind}, {result}", "Append", "EventTime")
+    return kept.groupBy(key).applyInPandasWithState(
+        _stateful(fold, columns), f"{key} {kind}, {result}", "waiting string, memory string", "append", GroupStateTimeout.EventTimeTimeout)
