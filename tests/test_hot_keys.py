@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck_frame
 from tests.test_oracles import CASES
+from tidepool.operators.keyed import split_hot_keys
 
 SPLITTABLE = sorted(n for n, (fn, *_) in CASES.items() if "rows_per_bucket" in inspect.signature(fn).parameters)
 
@@ -14,3 +15,15 @@ SPLITTABLE = sorted(n for n, (fn, *_) in CASES.items() if "rows_per_bucket" in i
 def test_split_hot_keys_same_result(spark, odd, name):
     fn, sql, *_ = CASES[name]
     assert_same(fn(spark, odd, rows_per_bucket=37), duck_frame(sql, odd))
+
+
+@pytest.mark.parametrize("keys", [["id"], ["_all"]])
+@pytest.mark.parametrize("halo", [0, 10])
+def test_wrong_clocks_leave_ranges_even(spark, keys, halo):
+    # Made up for this test: one reading from the year 1970 and one from 9999 among 100,000 within 100,000 s.
+    rows = spark.range(100_000).selectExpr("'a' AS id", "0 AS _all", "id AS seq", "CASE id WHEN 5 THEN 0 WHEN 6 THEN 253402300799 ELSE 1700000000 + id END AS ts")
+    few = spark.sql("SELECT 'b' AS id, 0 AS _all, -1L AS seq, CAST(NULL AS LONG) AS ts")
+    split = split_hot_keys(rows.unionByName(few), keys, "ts", rows_per_bucket=2048, halo=halo).where("NOT _ctx")
+    found = split.groupBy("_bucket").agg({"*": "count", "ts": "min"}).orderBy("_bucket").collect()
+    assert 40 <= len(found) <= 60 and max(r["count(1)"] for r in found) < 2 * 2048
+    assert [r["min(ts)"] for r in found] == sorted(r["min(ts)"] for r in found)

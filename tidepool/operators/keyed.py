@@ -4,10 +4,11 @@ A running aggregate over ``Window.partitionBy(key).orderBy(seq)`` puts every row
 task, so one hot key (a crawler, a busy gauge) can hold a third of the data in a single task.
 These helpers split such keys first:
 
-1. ``split_hot_keys`` counts rows per key (a partial aggregate, cheap to shuffle). Keys with more
-   than ``rows_per_bucket`` rows are cut into consecutive ranges of their order column, each holding
-   about ``rows_per_bucket`` rows. Other keys stay whole in bucket 0. The table of hot keys has at
-   most ``total_rows / rows_per_bucket`` entries, so broadcasting it is bounded by construction.
+1. ``split_hot_keys`` reads a thin sample of rows, chosen by their hash, so it is the same whenever it is
+   read again. Keys with more than about ``rows_per_bucket`` rows are cut into consecutive ranges of
+   their order column that hold about that many rows each, however uneven the values are. Other keys
+   stay whole in bucket 0. The ranges number at most about ``total_rows / rows_per_bucket``, which bounds
+   the broadcast table of hot keys.
 2. Window functions run per ``(key, bucket)``, which spreads a hot key over many tasks.
 3. For hot keys only, a per-bucket summary is combined over earlier buckets (a small table with one
    row per hot bucket) and merged into each row.
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 ALL = "_all"
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
+#: Sampled rows that stand for a full range: enough to keep ranges below twice their target.
+SAMPLED_PER_BUCKET = 256
 
 
 def _cols(names: Sequence[str] | str) -> list[str]:
@@ -70,40 +73,40 @@ def split_hot_keys(
     Equal values of ``order_col`` always share a bucket, so ties stay together. With ``halo > 0``,
     a hot row whose order value lies within ``halo`` of the next bucket's start is also copied into
     that bucket with ``_ctx`` true, so range frames reaching ``halo`` back see it there; buckets
-    are then at least ``halo`` wide.
+    then start at multiples of ``halo``.
     """
     keys = _cols(keys)
+    sample, step = _sample(df, keys, order_col, rows_per_bucket)
+    place = F.row_number().over(Window.partitionBy(*([] if keys == [ALL] else keys)).orderBy("_at")) - 1
+    start = F.col("_at") + F.pmod(-F.col("_at"), F.lit(halo)) if halo else F.col("_at")
+    starts = sample.withColumn("_place", place).where((F.col("_place") > 0) & (F.col("_place") % step == 0))
+    found = F.sort_array(F.collect_set(start.cast("long")))
     if keys == [ALL]:
-        return _split_global(df, order_col, rows_per_bucket, halo)
-    hot = (
-        df.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min(order_col).alias("_lo"),
-            F.max(order_col).alias("_hi"),
-        )
-        .where(F.col("_n") > F.lit(rows_per_bucket))
-        .select(
-            *keys,
-            "_lo",
-            F.greatest(
-                F.lit(max(1, halo)),
-                F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double") * F.lit(float(rows_per_bucket)) / F.col("_n")),
-            ).cast("long").alias("_width"),
-        )
-    )
-    # At most total_rows / rows_per_bucket hot keys exist, which bounds the broadcast side.
+        # One scalar subquery, no join.
+        return _assign_buckets(df.withColumn("_starts", starts.select(found).scalar()), order_col, halo)
+    hot = starts.groupBy(*keys).agg(found.alias("_starts"))
+    # One start per range, about total_rows / rows_per_bucket in all.
     return _assign_buckets(df.join(F.broadcast(hot), keys, "left"), order_col, halo)
 
 
+def _sample(df: DataFrame, keys: list[str], order_col: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
+    """Keys and order values (``_at``) of a share of the rows, and how many of them stand for a full range."""
+    every = max(1, rows_per_bucket // SAMPLED_PER_BUCKET)
+    rows = df.where(F.col(order_col).isNotNull())
+    if every > 1:
+        rows = rows.where(F.pmod(F.xxhash64(*df.columns), F.lit(every)) == 0)
+    return rows.select(*keys, F.col(order_col).cast("long").alias("_at")), max(1, rows_per_bucket // every)
+
+
 def _assign_buckets(out: DataFrame, order_col: str, halo: int) -> DataFrame:
-    """Range number from ``_lo`` and ``_width`` (NULL width: not split), with halo copies."""
-    bucket = F.when(F.col("_width").isNull(), F.lit(0)).otherwise(
-        F.floor((F.col(order_col) - F.col("_lo")) / F.col("_width"))
-    )
-    out = out.withColumn(BUCKET, bucket.cast("long")).withColumn("_hot", F.col("_width").isNotNull())
+    """Number of range starts (``_starts``, ascending) up to the order value, with halo copies; 0 for keys not split."""
+    hot = F.coalesce(F.size("_starts") > 0, F.lit(False)) & F.col("_starts").isNotNull()
+    # Binary search: halving steps from the largest power of two within the number of starts.
+    steps = F.transform(F.sequence(F.floor(F.log2(F.size("_starts"))).cast("int"), F.lit(0)), lambda k: F.pow(F.lit(2), k).cast("int"))
+    bucket = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.try_element_at("_starts", at + step) <= F.col(order_col), at + step).otherwise(at))
+    out = out.withColumn(BUCKET, F.when(hot, bucket).otherwise(F.lit(0)).cast("long")).withColumn("_hot", hot)
     if halo:
-        next_start = F.col("_lo") + (F.col(BUCKET) + 1) * F.col("_width")
+        next_start = F.try_element_at("_starts", (F.col(BUCKET) + 1).cast("int"))
         copy = F.col("_hot") & (F.col(order_col) >= next_start - F.lit(halo))
         here = F.struct(F.col(BUCKET).alias("b"), F.lit(False).alias("c"))
         there = F.struct((F.col(BUCKET) + 1).alias("b"), F.lit(True).alias("c"))
@@ -111,22 +114,7 @@ def _assign_buckets(out: DataFrame, order_col: str, halo: int) -> DataFrame:
         out = out.withColumn(BUCKET, F.col("_bc.b")).withColumn("_ctx", F.col("_bc.c")).drop("_bc")
     else:
         out = out.withColumn("_ctx", F.lit(False))
-    return out.drop("_lo", "_width")
-
-
-
-
-def _split_global(df: DataFrame, order_col: str, rows_per_bucket: int, halo: int) -> DataFrame:
-    """Ranges of ``order_col`` for a scan over all rows: statistics from one scalar subquery."""
-    stats = df.select(
-        F.struct(F.count(F.lit(1)).alias("n"), F.min(order_col).alias("lo"), F.max(order_col).alias("hi"))
-    ).scalar()
-    hot = stats["n"] > F.lit(rows_per_bucket)
-    width = F.greatest(
-        F.lit(max(1, halo)), F.ceil((stats["hi"] - stats["lo"] + 1).cast("double") * F.lit(float(rows_per_bucket)) / stats["n"])
-    ).cast("long")
-    out = df.withColumn("_lo", stats["lo"]).withColumn("_width", F.when(hot, width))
-    return _assign_buckets(out, order_col, halo)
+    return out.drop("_starts")
 
 
 def key_cols(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
