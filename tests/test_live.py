@@ -1,14 +1,17 @@
 """Jobs on growing feeds against SQL over the whole feed, also after a stop and in another order."""
 
 import glob
+import json
 import os
 import random
 
 import duckdb
+import pandas as pd
 import pytest
 
 from tests.compare import assert_same, duck_frame
 from tidepool.plans import live
+from tidepool.streaming import grouped
 from tidepool.streaming.replay import arrival_files
 
 
@@ -112,3 +115,28 @@ def test_replays_fold_rows_in_event_time_order(spark, odd, job, model, feed, del
     keys = {k: [r for r in rows if feed == "logins" or r["vc"] is not None] for k, rows in arrivals(odd, feed, delay, 7).items()}
     want = [tuple(x) for rows in keys.values() if rows for x in model(rows)]
     assert want and sorted(got, key=repr) == sorted(want, key=repr)
+
+
+class Held:
+    """A group's state as Spark hands it over, kept in memory for this test."""
+
+    exists, hasTimedOut, due = False, False, None
+
+    def getCurrentWatermarkMs(self):
+        return 0
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, due):
+        self.due = due
+
+
+def test_keys_of_a_group_share_one_call_and_one_state_row():
+    step = lambda new, held, now: ([(len(new),)], [len(new) + sum(held or [])], 5000 + new[0][0])
+    rows = pd.DataFrame({"row": [f'{{"key":{{"c0":{k % 100}}},"fields":{{"c0":{k % 100}}}}}' for k in range(300)]})
+    state, advance = Held(), grouped._stateful(step, ["key", "n"])
+    for _ in range(2):
+        (found,) = advance((0,), iter([rows]), state)
+        assert len(found) == 100 and set(found["n"]) == {3}
+    assert state.due == 4999 and [kept for _, kept, _ in json.loads(state.get[0])] == [[6]] * 100
