@@ -2,55 +2,43 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidepool.streaming.grouped import Step, step_by_key
+
+#: Groups of keys: a replay has many small batches.
+GROUPS = 1 << 7
 #: From rows in order, what was remembered and the watermark: results, what to remember and when to be called at the latest.
 Fold = Callable[[list[tuple], list | None, int], tuple[list[tuple], list | None, int | None]]
 
 
-def _stateful(fold: Fold, columns: list[str]) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Keeps each key's waiting rows and the fold's memory. Times are in ms; the first two fields of a row are time and ``seq``."""
+def _in_order(fold: Fold) -> Step:
+    """Keeps a key's waiting rows and the fold's memory. Times are in ms; the first two fields of a row are time and ``seq``."""
 
-    def advance(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs()
-        waiting, memory = map(json.loads, state.get) if state.exists else ([], None)
-        new = [] if state.hasTimedOut else [tuple(json.loads(r).values()) for frame in frames for r in frame["row"]]
+    def step(new: list[tuple], held: list | None, watermark: int) -> tuple[list[tuple], list | None, int | None]:
+        waiting, memory = held or ([], None)
         # Repeated rows are equal in every column.
         rows = sorted({*map(tuple, waiting), *new}, key=lambda r: r[:2])
         ready = [r for r in rows if r[0] <= watermark]
         found, memory, deadline = fold(ready, memory, watermark)
         rest = rows[len(ready) :]
-        if rest or memory:
-            state.update((json.dumps(rest), json.dumps(memory)))
-            due = {rest[0][0] if rest else None, deadline} - {None}
-            if due:
-                state.setTimeoutTimestamp(min(due))
-        elif state.exists:
-            state.remove()
-        if found:
-            yield pd.DataFrame([(*key, *r) for r in found], columns=columns)
+        due = min({rest[0][0] if rest else None, deadline} - {None}, default=None)
+        return found, [rest, memory] if rest or memory else None, due
 
-    return advance
+    return step
 
 
-def fold_in_order(rows: DataFrame, key: str, fields: list[str], fold: Fold, result: str, delay: str, matters: str = "true") -> DataFrame:
+def fold_in_order(rows: DataFrame, key: str, fields: list[str], fold: Fold, result: str, delay: str, matters: str = "true", groups: int = GROUPS) -> DataFrame:
     """Results of ``fold`` over each key's rows in the order of their time and ``seq``.
 
     ``fields`` begins with the time in ms and ``seq``. A row at or behind the watermark of the batch before is late and
     dropped, so what comes later never belongs before what was folded. Rows with a null key and those that don't
     match ``matters`` only move the watermark.
     """
-    values = F.to_json(F.struct(*(F.col(c).alias(f"c{k}") for k, c in enumerate(fields))), {"ignoreNullFields": "false"})
-    timed = rows.select(F.col(key), F.timestamp_millis(fields[0]).alias("clock"), values.alias("row"), F.coalesce(F.expr(matters), F.lit(False)).alias("matters"))
+    timed = rows.select(key, *fields, F.timestamp_millis(fields[0]).alias("clock"), F.coalesce(F.expr(matters), F.lit(False)).alias("matters"))
     # Also reads the clock: a condition on other columns alone would drop rows before they move the watermark.
     kept = timed.withWatermark("clock", delay).where(F.least(F.col("clock").isNotNull().cast("int"), F.col(key).isNotNull().cast("int"), F.col("matters").cast("int")) == 1)
-    kind = rows.select(key).schema[0].dataType.simpleString()
-    columns = [key, *(c.split()[0] for c in result.split(", "))]
-    return kept.groupBy(key).applyInPandasWithState(
-        _stateful(fold, columns), f"{key} {kind}, {result}", "waiting string, memory string", "append", GroupStateTimeout.EventTimeTimeout)
+    return step_by_key(kept, [key], fields, "clock", _in_order(fold), result, groups)
