@@ -133,7 +133,6 @@ WHERE behavior = 'cart' AND (next_ts IS NULL OR next_ts > ts + 86400) AND ts + 8
 
 def _replay(spark: SparkSession, tables_dir: str, feed: str, results: Callable[[DataFrame], DataFrame], folder: str | None, files: int, close: bool = True) -> DataFrame:
     """Run a stream over a stored feed one file at a time, in the order of arrival, and return what it wrote."""
-    runner.use_rocksdb_state(spark)
     folder = folder or scratch_path(spark, f"replay-{feed}")
     rows = read_table(spark, tables_dir, feed)
     arrival_files(rows, f"{folder}/feed", files)
@@ -142,7 +141,9 @@ def _replay(spark: SparkSession, tables_dir: str, feed: str, results: Callable[[
         end = spark.range(1).select(*(F.lit(END_OF_TIME * (1000 if feed == "sensor_readings" else 1) if f.name == "ts" else None).cast(f.dataType).alias(f.name) for f in rows.schema))
         end.write.mode("append").parquet(f"{folder}/feed")
     stream = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/feed")
-    runner.run(runner.to_parquet(results(stream), f"{folder}/results", f"{folder}/progress"))
+    with runner.short_batches(spark):
+        query = runner.to_parquet(results(stream), f"{folder}/results", f"{folder}/progress")
+    runner.run(query)
     return spark.read.parquet(f"{folder}/results")
 
 

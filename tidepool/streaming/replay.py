@@ -16,7 +16,10 @@ def arrival_files(rows: DataFrame, folder: str, files: int = 48) -> None:
     file at a time reads them in this order, as each is written after the one before.
     """
     staged = f"{folder}-staged"
-    ranked = global_rank(rows.distinct(), "seq", "place").withColumn("place", F.col("place") - 1)
+    # Written once: ranks, sizes and files all read it.
+    stored = f"{folder}-distinct"
+    rows.distinct().write.parquet(stored)
+    ranked = global_rank(rows.sparkSession.read.schema(rows.schema).parquet(stored), "seq", "place").withColumn("place", F.col("place") - 1)
     total = ranked.select(F.count("*").alias("n")).scalar()
     size, larger = F.floor(total / files), total % files
     inside = F.col("place") < larger * (size + 1)
