@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import assert_same, duck_frame
 from tests.test_oracles import CASES
+from tidepool.operators import keyed
 from tidepool.operators.keyed import split_hot_keys
 
 SPLITTABLE = sorted(n for n, (fn, *_) in CASES.items() if "rows_per_bucket" in inspect.signature(fn).parameters)
@@ -27,3 +28,9 @@ def test_wrong_clocks_leave_ranges_even(spark, keys, halo):
     found = split.groupBy("_bucket").agg({"*": "count", "ts": "min"}).orderBy("_bucket").collect()
     assert 40 <= len(found) <= 60 and max(r["count(1)"] for r in found) < 2 * 2048
     assert [r["min(ts)"] for r in found] == sorted(r["min(ts)"] for r in found)
+
+
+def test_large_scans_get_more_tasks_instead_of_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).selectExpr("id AS seq", "id % 300 AS user")
+    assert keyed.bucketed(rows, ["user"], "seq", 1 << 20).rdd.getNumPartitions() == 100

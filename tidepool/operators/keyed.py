@@ -30,6 +30,8 @@ ALL = "_all"
 DEFAULT_ROWS_PER_BUCKET = 1 << 20
 #: Sampled rows that stand for a full range: enough to keep ranges below twice their target.
 SAMPLED_PER_BUCKET = 256
+#: Rows of a scan that one task sorts on average; its memory follows from them.
+ROWS_PER_TASK = 1 << 19
 
 
 def _cols(names: Sequence[str] | str) -> list[str]:
@@ -125,6 +127,17 @@ def key_cols(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(ALL, F.lit(0)), [ALL]
 
 
+def spread(df: DataFrame, by: Sequence[str], rows: int) -> DataFrame:
+    """Shuffle ``rows`` rows by the columns ``by`` so that the tasks grow in number with the rows, not in size.
+
+    Adaptive execution would merge the partitions of a large scan again, so their number is given; it sizes small scans.
+    """
+    if rows <= ROWS_PER_TASK:
+        return df.repartition(*by)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(usual, -(-rows // ROWS_PER_TASK)), *by)
+
+
 def bucketed(
     df: DataFrame,
     keys: Sequence[str],
@@ -139,7 +152,7 @@ def bucketed(
     it exceeds ``rows_per_bucket`` rows: a global scan in parallel ranges.
     """
     df, keys = key_cols(df, keys)
-    out = split_hot_keys(df, keys, order_col, rows_per_bucket, halo).repartition(*keys, BUCKET)
+    out = spread(split_hot_keys(df, keys, order_col, rows_per_bucket, halo), [*keys, BUCKET], df.count())
     if dedup_col:
         # Repeats are equal in every column, so a distinct over all of them drops them; it is a
         # hash aggregate on the partitioning already in place (no extra shuffle, no sort).
