@@ -25,9 +25,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in one of the languages that the documents name; text without letters or in none of them goes."""
-    examples = language.examples(docs.where(sampling.remainder("doc_id", 4) != 2))
-    named = language.with_languages(docs, language.fit(*examples), name_column="__language", score_column="__score", known_column="__known")
-    near = F.col("__score") * F.col("__known") >= language.limit(*examples)
+    examples = docs.where(sampling.remainder("doc_id", 4) != 2)
+    named = language.with_languages(docs, language.train(examples), name_column="__language", score_column="__score", known_column="__known")
+    near = F.col("__score") * F.col("__known") >= language.limit(examples)
     return named.where((F.col("__language") != language.UNKNOWN) & near).drop("__language", "__score", "__known")
 
 

@@ -47,6 +47,19 @@ def test_nothing_to_learn(spark):
     assert quality.with_scores(docs.limit(0), quality.train(docs, none)).collect() == []
 
 
+def test_all_texts_count(spark):
+    # Texts made up for this test: most of each language are alike, and the languages share most words.
+    texts = [(f"the {'cat' if k % 7 else 'rat'} sat on mat {k}", "en") for k in range(700)] + [(f"the {'kat' if k % 5 else 'rat'} zat op mat {k}", "nl") for k in range(400)]
+    docs = spark.createDataFrame(texts, "text string, lang string").repartition(3)
+    kernel = language.train(docs)
+    own = np.array([kernel.languages.index(x) for _, x in texts])
+    sums = language._sums(kernel, pa.array([t for t, _ in texts]), own, 1 / np.bincount(own))
+    assert np.allclose(kernel.weights, language._solved(kernel, sums).weights, atol=1e-3)
+    few = language._sums(kernel, pa.array([t for t, _ in texts[:300] + texts[700:1000]]), own[[*range(300), *range(700, 1000)]], np.full(2, 1 / 300))
+    assert not np.allclose(kernel.weights, language._solved(kernel, few).weights, atol=1e-3)
+    assert 0 < language.limit(docs) < 1
+
+
 def test_linear_time_score_equals_all_pairs():
     rng = np.random.default_rng(1)
     texts = pa.array(["one two two", "three", ""])

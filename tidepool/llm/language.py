@@ -17,12 +17,14 @@ from tidepool.session import ensure_importable
 #: Byte n-grams of all these lengths count alike (blended spectrum).
 LENGTHS = (1, 2, 3)
 HASH_BITS = 18
-#: Documents of each language that a model is fitted on, and how many of them are landmarks.
-PER_LANGUAGE = 300
+#: Texts of each language that all others are compared with.
 LANDMARKS = 16
+#: Sums are rounded to this part of one.
+SCALE = 1 << 40
 #: Kernels that are fitted to find the limit for unknown languages; each leaves out its part of the languages.
 LEFT_OUT = 4
 LOST_WEIGHT = 10
+BINS = 10_000
 UNKNOWN = "und"
 _letter = regex.compile(r"\p{L}").search
 
@@ -75,61 +77,125 @@ def predict(kernel: Kernel, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np
     return values.argmax(axis=1), ((values.max(axis=1) + 1) / 2).clip(0, 1), known
 
 
-def fit(texts: list[str], languages: list[str], ridge: float = 0.1) -> Kernel:
-    """Kernel ridge regression of one language against the rest on the span of the landmarks."""
+def _basis(texts: list[str], languages: list[str]) -> Kernel:
+    """A kernel without weights, whose landmarks are the first texts of each language."""
     names = sorted(set(languages))
     if not names:
         return Kernel([], np.full(1 << HASH_BITS, -1), np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32))
-    own = np.array([names.index(x) for x in languages])
-    chosen = np.concatenate([np.flatnonzero(own == k)[:LANDMARKS] for k in range(len(names))])
-    known = np.unique(np.concatenate([code for _, code in _grams(pa.array([texts[i] for i in chosen]))]))
+    chosen = pa.array([t for name in names for t in [t for t, x in zip(texts, languages) if x == name][:LANDMARKS]])
+    known = np.unique(np.concatenate([code for _, code in _grams(chosen)]))
     columns = np.full(1 << HASH_BITS, -1)
     columns[known] = np.arange(len(known))
-    rows = np.vstack([presence(pa.array(texts[i : i + 100]), columns, len(known)) @ presence(pa.array([texts[c] for c in chosen]), columns, len(known)).T for i in range(0, len(texts), 100)])
-    landmarks = presence(pa.array([texts[c] for c in chosen]), columns, len(known))
-    targets = np.where(own[:, None] == np.arange(len(names)), 1.0, -1.0)
-    share = 1 / np.bincount(own)[own]
-    kernel = landmarks @ landmarks.T
-    left = (rows * share[:, None]).T @ rows + ridge * len(names) / len(chosen) * (kernel + 1e-6 * np.eye(len(chosen)))
-    return Kernel(names, columns, landmarks, np.linalg.solve(left, (rows * share[:, None]).T @ targets).astype(np.float32))
+    return Kernel(names, columns, presence(chosen, columns, len(known)), np.zeros((len(chosen), len(names)), np.float32))
 
 
-def limit(texts: list[str], languages: list[str]) -> float:
-    """Score times share of known n-grams that best parts texts in known languages from all others.
+def _sums(kernel: Kernel, texts: pa.Array, own: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """What the regression needs to know of texts in the languages ``own``; the results for several parts add up.
 
-    Kernels are fitted without some of the languages, which then stand for unknown ones, and on every
-    other text of the rest, whose remaining texts stand for known ones. The limit makes the share of known
-    texts below it and of unknown texts above it smallest together, where a lost text counts as
-    ``LOST_WEIGHT`` strange ones; a single language has its lowest text.
+    A row for each landmark with the weighted products of its column, then the weighted sum of each language.
     """
-    names, known, unknown = sorted(set(languages)), [], []
-    for k in range(min(len(names), LEFT_OUT)):
-        out = set(names[k::LEFT_OUT]) if len(names) > 1 else set()
-        inside = [(t, x) for t, x in zip(texts, languages) if x not in out]
-        kernel = fit(*map(list, zip(*inside[::2])))
-        for found, rows in ((known, [t for t, _ in inside[1::2]]), (unknown, [t for t, x in zip(texts, languages) if x in out])):
-            for i in range(0, len(rows), 100):
-                _, score, share = predict(kernel, pa.array(rows[i : i + 100]))
-                found.extend(score * share)
-    if not known:
-        return 0.0
-    known, unknown = np.sort(known), np.sort(unknown)
-    wrong = LOST_WEIGHT * np.arange(len(known)) / len(known) + (len(unknown) - np.searchsorted(unknown, known)) / max(len(unknown), 1)
-    return float(known[wrong.argmin()])
+    rows = (presence(texts, kernel.columns, kernel.landmarks.shape[1]) @ kernel.landmarks.T).astype(float)
+    weighted = rows * share[own][:, None]
+    return np.vstack([weighted.T @ rows, (own == np.arange(len(kernel.languages))[:, None]) @ weighted])
 
 
-def examples(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", per_language: int = PER_LANGUAGE) -> tuple[list[str], list[str]]:
-    """Texts and languages of at most ``per_language`` documents of each language that have a letter."""
-    chosen = sampling.sample_by_class(docs, language_column, id_column, per_language)
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id")
-    found = sorted((r.id, r.text, r.label) for r in rows.where("text IS NOT NULL").collect())
-    found = [r for r in found if _letter(r[1])]
-    return [t for _, t, _ in found], [x for *_, x in found]
+def _solved(kernel: Kernel, sums: np.ndarray, ridge: float = 0.1) -> Kernel:
+    """Kernel ridge regression of one language against the rest on the span of the landmarks."""
+    n, k = len(kernel.landmarks), len(kernel.languages)
+    left = sums[:n] + ridge * k / n * (kernel.landmarks @ kernel.landmarks.T + 1e-6 * np.eye(n))
+    return kernel._replace(weights=np.linalg.solve(left, sums[n:].T @ np.where(np.eye(k), 1.0, -1.0)).astype(np.float32))
 
 
-def train(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang", per_language: int = PER_LANGUAGE) -> Kernel:
-    """A kernel fitted on at most ``per_language`` documents of each language that have a letter."""
-    return fit(*examples(docs, id_column, text_column, language_column, per_language))
+def fit(texts: list[str], languages: list[str], ridge: float = 0.1) -> Kernel:
+    """A kernel fitted on a few texts at hand."""
+    kernel = _basis(texts, languages)
+    if not kernel.languages:
+        return kernel
+    own = np.array([kernel.languages.index(x) for x in languages])
+    share = 1 / np.bincount(own)
+    return _solved(kernel, sum(_sums(kernel, pa.array(texts[i : i + 100]), own[i : i + 100], share) for i in range(0, len(texts), 100)), ridge)
+
+
+def _examples(docs: DataFrame, text_column: str, language_column: str) -> DataFrame:
+    """``text`` and ``label`` of all documents that have a language and a letter."""
+    ensure_importable(docs.sparkSession)
+    return docs.select(F.col(text_column).alias("text"), F.col(language_column).alias("label")).where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+
+
+def _fit_all(rows: DataFrame, left_out: list[set[str]]) -> list[Kernel]:
+    """A kernel for each set of languages to leave out, fitted on every other row.
+
+    Only the landmarks are chosen, by hash. The sums over all rows are taken in tasks; the driver gets one
+    number for each pair of landmarks.
+    """
+    sizes = dict(rows.groupBy("label").count().collect())
+    hashed = rows.withColumn("id", F.xxhash64("text"))
+    chosen = sampling.sample_by_class(hashed, "label", "id", LANDMARKS)
+    found = sorted(hashed.select("id", "text").join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("label").alias("label"), F.min("text").alias("text")).collect())
+    kernels = [_basis(*([r[c] for r in found if r.label not in out] for c in ("text", "label"))) for out in left_out]
+    shares = [1 / np.array([sizes[x] for x in kernel.languages], float) for kernel in kernels]
+    shared = rows.sparkSession.sparkContext.broadcast((kernels, shares))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kernels, shares = shared.value
+        totals = [np.zeros((len(k.landmarks) + len(k.languages), len(k.landmarks))) for k in kernels]
+        for batch in arrays.slices(batches, "text"):
+            labels = batch.column("label").to_pylist()
+            for total, kernel, share in zip(totals, kernels, shares):
+                number = {x: k for k, x in enumerate(kernel.languages)}
+                own = np.array([number.get(x, -1) for x in labels])
+                if (own >= 0).any():
+                    total += _sums(kernel, batch.column("text").filter(pa.array(own >= 0)), own[own >= 0], share)
+        # Whole numbers add up to the same sum in any order.
+        values = np.rint(np.concatenate([t.ravel() for t in totals]) * SCALE).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["at", "value"])
+
+    values = np.array([v for _, v in sorted(rows.mapInArrow(add, "at long, value long").groupBy("at").agg(F.sum("value")).collect())]) / SCALE
+    fitted, at = [], 0
+    for kernel in kernels:
+        n, k = len(kernel.landmarks), len(kernel.languages)
+        fitted.append(_solved(kernel, values[at : at + (n + k) * n].reshape(n + k, n)) if k else kernel)
+        at += (n + k) * n
+    return fitted
+
+
+def train(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> Kernel:
+    """A kernel fitted on all documents that have a language and a letter."""
+    return _fit_all(_examples(docs, text_column, language_column), [set()])[0]
+
+
+def limit(docs: DataFrame, text_column: str = "text", language_column: str = "lang") -> float:
+    """Score times share of known n-grams that best parts texts in known languages from all others.
+
+    Kernels are fitted without some of the languages, which then stand for unknown ones, and on one half of
+    the texts of the rest, whose other half stands for known ones. The limit makes the share of known
+    texts below it and of unknown texts above it smallest together, where a lost text counts as
+    ``LOST_WEIGHT`` strange ones; a single language has its lowest text. All documents count, in ``BINS`` steps.
+    """
+    rows = _examples(docs, text_column, language_column).withColumn("half", F.crc32("text") % 2)
+    names = sorted(r.label for r in rows.select("label").distinct().collect())
+    left_out = [set(names[k::LEFT_OUT]) if len(names) > 1 else set() for k in range(min(len(names), LEFT_OUT))]
+    shared = rows.sparkSession.sparkContext.broadcast(_fit_all(rows.where("half = 0").drop("half"), left_out))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.slices(batches, "text"):
+            labels, second = batch.column("label").to_pylist(), batch.column("half").to_numpy() == 1
+            for kernel, out in zip(shared.value, left_out):
+                strange = np.array([x in out for x in labels], bool)
+                used = strange | second
+                if kernel.languages and used.any():
+                    _, score, share = predict(kernel, batch.column("text").filter(pa.array(used)))
+                    yield pa.RecordBatch.from_arrays([pa.array(~strange[used]), pa.array((score * share).astype(float))], ["known", "value"])
+
+    value = F.when(F.col("known"), F.col("value"))
+    steps = rows.mapInArrow(judge, "known boolean, value double").groupBy(F.floor(F.col("value") * BINS).alias("step")).agg(
+        F.count(value).alias("known"), F.count_if(~F.col("known")).alias("strange"), F.min(value).alias("lowest"))
+    found = sorted(steps.collect())
+    known, strange = (np.array([r[c] for r in found], float) for c in ("known", "strange"))
+    if not known.sum():
+        return 0.0
+    wrong = LOST_WEIGHT * (known.cumsum() - known) / known.sum() + strange[::-1].cumsum()[::-1] / max(strange.sum(), 1)
+    return float(found[np.where(known > 0, wrong, np.inf).argmin()].lowest)
 
 
 def with_languages(docs: DataFrame, kernel: Kernel, text_column: str = "text", name_column: str = "lang_pred", score_column: str = "score", known_column: str | None = None) -> DataFrame:
