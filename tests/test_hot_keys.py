@@ -8,6 +8,7 @@ from tests.compare import assert_same, duck_frame
 from tests.test_oracles import CASES
 from tidepool.operators import keyed
 from tidepool.operators.keyed import split_hot_keys
+from tidepool.plans import reports
 
 SPLITTABLE = sorted(n for n, (fn, *_) in CASES.items() if "rows_per_bucket" in inspect.signature(fn).parameters)
 
@@ -34,3 +35,11 @@ def test_large_scans_get_more_tasks_instead_of_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
     rows = spark.range(1000).selectExpr("id AS seq", "id % 300 AS user")
     assert keyed.bucketed(rows, ["user"], "seq", 1 << 20).rdd.getNumPartitions() == 100
+
+
+@pytest.mark.parametrize("report", [reports.shop_visits])
+def test_reports_group_large_feeds_in_more_tasks(spark, scratch, monkeypatch, report):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
+    rows = spark.range(1000).selectExpr("id AS seq", "id % 7 AS user_id", "id % 50 AS item_id", "1 AS category_id", "'pv' AS behavior", "1000 * id AS ts")
+    rows.write.parquet(f"{scratch}/behaviors.parquet")
+    assert report(spark, scratch).rdd.getNumPartitions() == 100

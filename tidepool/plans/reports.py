@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import split_access_log
 from tidepool.functions.scalars import local_date
-from tidepool.operators.keyed import DEFAULT_ROWS_PER_BUCKET, Running, finish, neighbors, running
+from tidepool.operators.keyed import DEFAULT_ROWS_PER_BUCKET, Running, finish, neighbors, running, spread
 from tidepool.operators.windows import session_numbers
 from tidepool.plans.bus import VALID_CSV_SQL, VALID_JSON_SQL
 from tidepool.session import scratch_path
@@ -106,10 +106,15 @@ def shop_visits(spark: SparkSession, tables_dir: str, gap: int = 1800, rows_per_
     """Visits of each user, ended by more than ``gap`` seconds of silence, and how far they led towards a purchase."""
     rows = read_table(spark, tables_dir, "behaviors").select("seq", "user_id", "item_id", "behavior", "ts")
     numbered = session_numbers(rows, ["user_id"], "ts", F.lit(gap).cast("long"), rows_per_bucket=rows_per_bucket)
-    outcome = F.when(F.max(F.col("behavior") == "buy"), "bought").when(F.max(F.col("behavior") == "cart"), "carted").otherwise("browsed")
-    return numbered.groupBy("user_id", "_session").agg(
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("events"), F.countDistinct("item_id").alias("items"),
-        F.min_by("item_id", F.struct("ts", "seq")).alias("entry_item_id"), outcome.alias("outcome")).drop("_session")
+    visit, n = ["user_id", "_session"], rows.count()
+    # First a row for each item of a visit, so that a crawler's endless visit is not read by one task.
+    items = spread(numbered.select(*visit, "item_id", "seq", "behavior", "ts"), [*visit, "item_id"], n).groupBy(*visit, "item_id").agg(
+        F.min(F.struct("ts", "seq")).alias("first"), F.max("ts").alias("end_ts"), F.count("*").alias("events"),
+        F.max(F.col("behavior") == "buy").alias("bought"), F.max(F.col("behavior") == "cart").alias("carted"))
+    outcome = F.when(F.max("bought"), "bought").when(F.max("carted"), "carted").otherwise("browsed")
+    return spread(items, visit, n).groupBy(*visit).agg(
+        F.min("first.ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("events").alias("events"), F.count("item_id").alias("items"),
+        F.min_by("item_id", "first").alias("entry_item_id"), outcome.alias("outcome")).drop("_session")
 
 
 SHOP_VISITS_SQL = """
