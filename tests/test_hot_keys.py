@@ -37,7 +37,7 @@ def test_large_scans_get_more_tasks_instead_of_larger_ones(spark, monkeypatch):
     assert keyed.bucketed(rows, ["user"], "seq", 1 << 20).rdd.getNumPartitions() == 100
 
 
-@pytest.mark.parametrize("report", [reports.shop_visits])
+@pytest.mark.parametrize("report", [reports.shop_visits, reports.next_items])
 def test_reports_group_large_feeds_in_more_tasks(spark, scratch, monkeypatch, report):
     monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
     rows = spark.range(1000).selectExpr("id AS seq", "id % 7 AS user_id", "id % 50 AS item_id", "1 AS category_id", "'pv' AS behavior", "1000 * id AS ts")

@@ -221,7 +221,10 @@ def next_items(spark: SparkSession, tables_dir: str, within: int = 1800, n: int
     views = read_table(spark, tables_dir, "behaviors").where("behavior = 'pv'").select("seq", "user_id", "item_id", "ts")
     seen = finish(neighbors(views, ["user_id"], ["ts", "seq"], ["item_id", "ts"], before=0, after=1, rows_per_bucket=rows_per_bucket))
     after = F.try_element_at("_next", F.lit(1))
-    steps = seen.where((after["ts"] - F.col("ts") <= within) & (after["item_id"] != F.col("item_id"))).groupBy("item_id", after["item_id"].alias("next_item_id")).agg(F.count("*").alias("steps"))
+    pair, total = ["item_id", "next_item_id"], views.count()
+    found = seen.where((after["ts"] - F.col("ts") <= within) & (after["item_id"] != F.col("item_id"))).select("item_id", after["item_id"].alias("next_item_id"))
+    # Pairs are counted before an item's pairs meet in one task to be ranked.
+    steps = spread(spread(found, pair, total).groupBy(*pair).agg(F.count("*").alias("steps")), ["item_id"], total)
     rank = F.row_number().over(Window.partitionBy("item_id").orderBy(F.desc("steps"), "next_item_id"))
     return steps.withColumn("rank", rank).where(F.col("rank") <= n).select("item_id", "rank", "next_item_id", "steps")
 
