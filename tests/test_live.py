@@ -8,11 +8,12 @@ import random
 import duckdb
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck_frame
 from tidepool.plans import live
 from tidepool.streaming import grouped
-from tidepool.streaming.replay import arrival_files
+from tidepool.streaming.replay import arrival_files, date_in_order
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
@@ -62,6 +63,35 @@ def test_replay_files_hold_consecutive_rows(spark, scratch):
     assert [len(f) for f in found] == [3] * 5 + [2] * 7 and [x for f in found for x, in f] == list(range(29))
 
 
+def test_replay_files_are_written_together(spark, scratch):
+    rows, jobs = spark.range(40).select(F.col("id").alias("seq")), []
+    for files in (2, 20):
+        spark.sparkContext.setJobGroup(f"{scratch}-{files}", "files of a replay")
+        arrival_files(rows, os.path.join(scratch, f"feed-{files}"), files)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{scratch}-{files}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[0] == jobs[1] > 0
+
+
+class Undated:
+    """A store that ignores given dates, as object stores do, made up for this test."""
+
+    def __init__(self, store):
+        self.store = store
+
+    def __getattr__(self, name):
+        return (lambda *a: None) if name == "setTimes" else getattr(self.store, name)
+
+
+def test_replay_files_keep_their_order_without_given_dates(spark, scratch):
+    staged, folder = os.path.join(scratch, "staged"), os.path.join(scratch, "feed")
+    spark.range(0, 12, 1, 4).write.parquet(staged)
+    store = spark._jvm.org.apache.hadoop.fs.Path(staged).getFileSystem(spark._jsc.hadoopConfiguration())
+    date_in_order(spark, staged, folder, Undated(store))
+    files = sorted(glob.glob(f"{folder}/part-*"), key=os.path.getmtime)
+    assert [x for f in files for x, in sorted(duckdb.sql(f"SELECT id FROM '{f}'").fetchall())] == list(range(12))
+
+
 def arrivals(tables, feed, delay, files):
     """Rows of each key that are not late, in event-time order: a plain model of a replay in ``files`` files."""
     rows = duck_frame(f"SELECT DISTINCT * FROM {feed} ORDER BY seq", tables).astype(object).where(lambda f: f.notna(), None).to_dict("records")

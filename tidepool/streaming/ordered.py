@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tidepool.streaming.grouped import Step, step_by_key
 
-#: Groups of keys: a replay has many small batches.
-GROUPS = 1 << 7
+#: Groups of keys: a replay has many small batches, in which a group costs more than its rows.
+GROUPS = 1 << 5
 #: From rows in order, what was remembered and the watermark: results, what to remember and when to be called at the latest.
 Fold = Callable[[list[tuple], list | None, int], tuple[list[tuple], list | None, int | None]]
 
