@@ -8,7 +8,7 @@ from tests.compare import assert_same, duck_frame
 from tests.test_oracles import CASES
 from tidepool.operators import keyed
 from tidepool.operators.keyed import split_hot_keys
-from tidepool.plans import reports
+from tidepool.plans import patterns, reports
 
 SPLITTABLE = sorted(n for n, (fn, *_) in CASES.items() if "rows_per_bucket" in inspect.signature(fn).parameters)
 
@@ -40,6 +40,14 @@ def test_large_scans_get_more_tasks_instead_of_larger_ones(spark, monkeypatch):
 @pytest.mark.parametrize("report", [reports.shop_visits, reports.next_items])
 def test_reports_group_large_feeds_in_more_tasks(spark, scratch, monkeypatch, report):
     monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
-    rows = spark.range(1000).selectExpr("id AS seq", "id % 7 AS user_id", "id % 50 AS item_id", "1 AS category_id", "'pv' AS behavior", "1000 * id AS ts")
+    # Every user looks at two items in a row, then pauses.
+    rows = spark.range(1000).selectExpr("id AS seq", "id % 7 AS user_id", "id % 50 AS item_id", "1 AS category_id", "'pv' AS behavior", "7000 * (id div 14) + 100 * (id % 14) AS ts")
     rows.write.parquet(f"{scratch}/behaviors.parquet")
     assert report(spark, scratch).rdd.getNumPartitions() == 100
+
+
+@pytest.mark.parametrize("job", [patterns.pattern_times_range, patterns.pattern_until, patterns.pattern_combinations])
+def test_pairs_of_large_feeds_are_joined_in_more_tasks(spark, scratch, monkeypatch, job):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
+    spark.range(1000).selectExpr("id AS seq", "id % 7 AS user_id", "'pv' AS behavior", "id AS ts").write.parquet(f"{scratch}/behaviors.parquet")
+    assert job(spark, scratch).rdd.getNumPartitions() == 200

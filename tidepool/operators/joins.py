@@ -7,6 +7,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidepool.operators import keyed
+
 
 def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_ts: str, right_ts: str, size: int) -> DataFrame:
     """Pairs with equal keys whose times fall in the same ``size``-wide tumbling window (``_w``).
@@ -37,17 +39,26 @@ def interval_join(
     return joined.where(cond).drop("_b")
 
 
+def spread_join(a: DataFrame, b: DataFrame, on: Sequence[str], rows: int) -> DataFrame:
+    """Inner join in which the tasks grow in number with ``rows``, the larger side's rows, not in size."""
+    if rows > keyed.ROWS_PER_TASK:
+        a, b = keyed.spread(a, on, rows), keyed.spread(b, on, rows)
+    return a.join(b, on)
+
+
 def time_bucket_self_pairs(
-    rows: DataFrame, keys: Sequence[str], ts_col: str, within: int, cols: Sequence[str], strict_order: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], ts_col: str, within: int, cols: Sequence[str], strict_order: Sequence[str], total: int = 0
 ) -> DataFrame:
     """Pairs (first, second) of rows with equal keys, second after first in ``strict_order`` and
     ``second.ts - first.ts < within``. Columns come out as ``first_<c>`` and ``second_<c>``.
+    ``total``, the most rows there can be, sets the number of tasks of a large join.
     """
     width = max(1, within)
     a = rows.select(*keys, *[F.col(c).alias("first_" + c) for c in cols], F.floor(F.col(ts_col) / F.lit(width)).cast("long").alias("_b"))
     b0 = rows.select(*keys, *[F.col(c).alias("second_" + c) for c in cols], F.floor(F.col(ts_col) / F.lit(width)).cast("long").alias("_bb"))
     b = b0.withColumn("_b", F.explode(F.array(F.col("_bb"), F.col("_bb") - 1))).drop("_bb")
-    joined = a.join(b, [*keys, "_b"]).drop("_b")
+    # Each row is in two buckets of the second side.
+    joined = spread_join(a, b, [*keys, "_b"], 2 * total).drop("_b")
     after = F.struct(*[F.col("second_" + c) for c in strict_order]) > F.struct(*[F.col("first_" + c) for c in strict_order])
     close = F.col("second_" + ts_col) - F.col("first_" + ts_col) < within
     return joined.where(after & close)

@@ -184,9 +184,9 @@ def _numbered_views(spark: SparkSession, tables_dir: str, rows_per_bucket: int)
     return finish(r).where(is_(A))
 
 
-def _loop_pairs(views: DataFrame, within: int, seg: bool) -> DataFrame:
+def _loop_pairs(views: DataFrame, within: int, seg: bool, total: int) -> DataFrame:
     keys = ["user_id", "_seg"] if seg else ["user_id"]
-    pairs = time_bucket_self_pairs(views, keys, "ts", within, ["seq", "ts", "_a_no"], ["ts", "seq"])
+    pairs = time_bucket_self_pairs(views, keys, "ts", within, ["seq", "ts", "_a_no"], ["ts", "seq"], total)
     return pairs.select(
         "user_id", F.col("first_seq").alias("start_seq"), F.col("second_seq").alias("end_seq"),
         (F.col("second__a_no") - F.col("first__a_no") + 1).cast("long").alias("n"),
@@ -195,7 +195,7 @@ def _loop_pairs(views: DataFrame, within: int, seg: bool) -> DataFrame:
 
 def pattern_times_range(spark: SparkSession, tables_dir: str, within: int = 60, rows_per_bucket: int = RPB) -> DataFrame:
     """Runs of two or more page views (other events skipped) spanning less than ``within`` seconds."""
-    return _loop_pairs(_numbered_views(spark, tables_dir, rows_per_bucket), within, seg=False)
+    return _loop_pairs(_numbered_views(spark, tables_dir, rows_per_bucket), within, seg=False, total=events(spark, tables_dir).count())
 
 
 PATTERN_TIMES_RANGE_SQL = f"""
@@ -207,7 +207,7 @@ FROM a x JOIN a y ON x.user_id = y.user_id AND y.i > x.i AND y.ts - x.ts < 60
 
 def pattern_until(spark: SparkSession, tables_dir: str, within: int = 60, rows_per_bucket: int = RPB) -> DataFrame:
     """As :func:`pattern_times_range`, but a favourite event cuts the runs and belongs to none."""
-    return _loop_pairs(_numbered_views(spark, tables_dir, rows_per_bucket), within, seg=True)
+    return _loop_pairs(_numbered_views(spark, tables_dir, rows_per_bucket), within, seg=True, total=events(spark, tables_dir).count())
 
 
 PATTERN_UNTIL_SQL = f"""
@@ -222,7 +222,7 @@ FROM a x JOIN a y ON x.user_id = y.user_id AND x.seg = y.seg AND y.i > x.i AND y
 def pattern_combinations(spark: SparkSession, tables_dir: str, within: int = 60, rows_per_bucket: int = RPB) -> DataFrame:
     """Every ordered pair of a user's page views less than ``within`` seconds apart."""
     views = events(spark, tables_dir).where(is_(A)).distinct()
-    pairs = time_bucket_self_pairs(views, ["user_id"], "ts", within, ["seq", "ts"], ["ts", "seq"])
+    pairs = time_bucket_self_pairs(views, ["user_id"], "ts", within, ["seq", "ts"], ["ts", "seq"], events(spark, tables_dir).count())
     return pairs.select("user_id", "first_seq", "second_seq")
 
 
