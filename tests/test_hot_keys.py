@@ -1,6 +1,7 @@
 """Jobs give the same rows when hot keys are cut into many small ranges."""
 
 import inspect
+import re
 
 import pytest
 
@@ -51,3 +52,10 @@ def test_pairs_of_large_feeds_are_joined_in_more_tasks(spark, scratch, monkeypat
     monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10)
     spark.range(1000).selectExpr("id AS seq", "id % 7 AS user_id", "'pv' AS behavior", "id AS ts").write.parquet(f"{scratch}/behaviors.parquet")
     assert job(spark, scratch).rdd.getNumPartitions() == 200
+
+
+def test_daily_facts_of_large_feeds_are_compared_in_more_tasks(spark, sf001, monkeypatch, capsys):
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 10_000)
+    reports.shop_daily_report(spark, sf001).explain()
+    tasks = [int(n) for n in re.findall(r"hashpartitioning\(day.*?, measure.*?, value.*?, (\d+)\)", capsys.readouterr().out)]
+    assert tasks and min(tasks) > 8

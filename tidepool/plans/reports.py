@@ -67,22 +67,24 @@ def shop_daily_report(spark: SparkSession, tables_dir: str, offset_hours: int =
     Every feed becomes (day, measure, counted value) rows. One shuffle drops repeats; the values of a measure are distinct by then.
     """
 
+    names = ["page_views", "visitors", "buyers", "ad_clicks", "orders_created", "orders_paid", "installs"]
+
     def facts(name: str, key: str, seconds: Column, measures: list[tuple[str, str | None, str]]) -> DataFrame:
         rows = read_table(spark, tables_dir, name)
-        made = [F.when(F.col(key) == kind if kind else F.lit(True), F.struct(F.lit(m).alias("measure"), F.col(value).alias("value"))) for m, kind, value in measures]
+        made = [F.when(F.col(key) == kind if kind else F.lit(True), F.struct(F.lit(names.index(m)).alias("measure"), F.col(value).alias("value"))) for m, kind, value in measures]
         # A row that counts for nothing still shows that its day exists.
-        some = F.struct(F.lit("").alias("measure"), F.lit(0).cast("long").alias("value"))
+        some = F.when(F.coalesce(*made).isNull(), F.struct(F.lit(-1).alias("measure"), F.lit(0).cast("long").alias("value")))
         return rows.select(local_date(seconds, offset_hours).alias("day"), F.explode(F.array(some, *made)).alias("fact")).where("fact IS NOT NULL").select("day", "fact.*")
 
     ts = F.col("ts")
-    rows = reduce(DataFrame.unionByName, [
+    found = reduce(DataFrame.unionByName, [
         facts("behaviors", "behavior", ts, [("page_views", "pv", "seq"), ("visitors", "pv", "user_id"), ("buyers", "buy", "user_id")]),
         facts("ad_clicks", "seq", ts, [("ad_clicks", None, "seq")]),
         facts("order_events", "event_type", ts, [("orders_created", "create", "order_id"), ("orders_paid", "pay", "order_id")]),
         facts("marketing_events", "behavior", F.floor(ts / 1000), [("installs", "install", "seq")]),
-    ]).distinct()
-    names = ["page_views", "visitors", "buyers", "ad_clicks", "orders_created", "orders_paid", "installs"]
-    return rows.groupBy("day").agg(*(F.count_if(F.col("measure") == n).alias(n) for n in names))
+    ])
+    rows = spread(found, found.columns, found.count()).distinct()
+    return rows.groupBy("day").agg(*(F.count_if(F.col("measure") == k).alias(n) for k, n in enumerate(names)))
 
 
 SHOP_DAILY_REPORT_SQL = """
