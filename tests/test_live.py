@@ -170,3 +170,52 @@ def test_keys_of_a_group_share_one_call_and_one_state_row():
         (found,) = advance((0,), iter([rows]), state)
         assert len(found) == 100 and set(found["n"]) == {3}
     assert state.due == 4999 and [kept for _, kept, _ in json.loads(state.get[0])] == [[6]] * 100
+
+
+def rows_of(*keys):
+    """A batch made up for this test: a row for each key, with the key as its only field."""
+    return iter([pd.DataFrame({"row": [f'{{"key":{{"c0":{k}}},"fields":{{"c0":{k}}}}}' for k in keys]})])
+
+
+def test_a_call_for_time_alone_reads_only_keys_that_wait():
+    # Odd keys wait for time 5000 on their first call; each call of a key is counted.
+    step = lambda new, held, now: ([(now,)] if now else [], [len(new) + sum(held or [])], 5000 if new and new[0][0] % 2 else None)
+    state, advance = Held(), grouped._stateful(step, ["key", "at"])
+    list(advance((0,), rows_of(1, 2, 3, 4), state))
+    waiting, settled = state.get[0].split("\n")
+    assert [key for (key,), _, _ in json.loads(waiting)] == [1, 3] and state.due == 4999
+    state.hasTimedOut, state.getCurrentWatermarkMs = True, lambda: 6000
+    (found,) = advance((0,), iter([]), state)
+    assert sorted(found["key"]) == [1, 3] and state.get[0].split("\n")[:2] == ["[]", settled]
+    state.hasTimedOut = False
+    list(advance((0,), rows_of(1, 2), state))
+    assert {key: kept for line in state.get[0].split("\n") for (key,), kept, _ in json.loads(line)} == {1: [2], 2: [2], 3: [1], 4: [1]}
+
+
+def test_state_of_one_line_is_read_on():
+    step = lambda new, held, now: ([], [len(new) + sum(held or [])], None)
+    state, advance = Held(), grouped._stateful(step, ["key", "n"])
+    # Waiting and settled keys together, as jobs that stopped earlier may have left them.
+    state.update((json.dumps([((1,), [1], None), ((2,), [1], 5000), ((3,), [1], None)]),))
+    state.hasTimedOut, state.getCurrentWatermarkMs = True, lambda: 6000
+    list(advance((0,), iter([]), state))
+    state.hasTimedOut = False
+    list(advance((0,), rows_of(3), state))
+    assert {key: kept for line in state.get[0].split("\n") for (key,), kept, _ in json.loads(line)} == {1: [1], 2: [1], 3: [2]}
+
+
+def test_order_verdicts_do_not_depend_on_arrival():
+    judge, choose = live.order_judge(5, 8), random.Random(4)
+    for _ in range(500):
+        rows = [(choose.choice(["create", "pay"]), choose.randint(0, 20)) for _ in range(choose.randint(1, 5))]
+        create, pay = (min((ts for kind, ts in rows if kind == k), default=None) for k in ("create", "pay"))
+        want = set()
+        if create is not None and pay is not None:
+            want.add(("on_time" if pay - create <= 5 else "paid_late", max(create, pay)))
+        if create is not None and (pay is None or pay > create + 8):
+            want.add(("unpaid", create + 8))
+        if pay is not None and (create is None or create > pay + 8):
+            want.add(("no_create", pay + 8))
+        cut = choose.randint(1, len(rows))
+        facts, _, _ = judge(rows[:cut], 0)
+        assert judge([*facts, *rows[cut:]], 60_000)[1] == want

@@ -16,27 +16,36 @@ Step = Callable[[list[tuple], list | None, int], tuple[list[tuple], list | None,
 
 
 def _stateful(step: Step, columns: list[str]) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Calls ``step`` for each key of a group that has new rows or whose time has come."""
+    """Calls ``step`` for each key of a group that has new rows or whose time has come.
+
+    A group's state is lines of JSON. The first has the keys that wait for a time, so a call for that time
+    alone reads and writes no other key.
+    """
 
     def advance(_: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         now = state.getCurrentWatermarkMs()
-        held = {tuple(key): (kept, due) for key, kept, due in json.loads(state.get[0])} if state.exists else {}
         new = defaultdict(list)
         for frame in [] if state.hasTimedOut else frames:
             for r in json.loads(f"[{','.join(frame['row'])}]"):
                 new[tuple(r["key"].values())].append(tuple(r["fields"].values()))
+        lines = state.get[0].split("\n") if state.exists else []
+        read, settled = (lines, []) if new else (lines[:1], lines[1:])
+        held = {tuple(key): (kept, due) for line in read for key, kept, due in json.loads(line)}
         ripe = [key for key, (_, due) in held.items() if due is not None and due <= now and key not in new]
         found = []
         for key in [*new, *ripe]:
             results, kept, due = step(new.get(key, []), held.pop(key, (None, None))[0], now)
-            found.extend((*key, *r) for r in results)
+            found += [(*key, *r) for r in results]
             if kept is not None:
                 held[key] = kept, due
-        if held:
-            state.update((json.dumps([(key, *x) for key, x in held.items()]),))
-            if dues := [due for _, due in held.values() if due is not None]:
+        waiting = [(key, kept, due) for key, (kept, due) in held.items() if due is not None]
+        if len(waiting) < len(held):
+            settled.append(json.dumps([(key, kept, due) for key, (kept, due) in held.items() if due is None]))
+        if waiting or settled:
+            state.update(("\n".join([json.dumps(waiting), *settled]),))
+            if waiting:
                 # Spark calls once the watermark is past this time.
-                state.setTimeoutTimestamp(max(min(dues) - 1, now, 1))
+                state.setTimeoutTimestamp(max(min(due for _, _, due in waiting) - 1, now, 1))
         elif state.exists:
             state.remove()
         if found:

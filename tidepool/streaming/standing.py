@@ -25,9 +25,9 @@ def _judged(judge: Judge) -> Step:
     """Keeps a key's facts and standing reports, and gives the changes."""
 
     def step(new: list[tuple], held: list | None, now: int) -> tuple[list[tuple], list | None, int | None]:
-        facts, before = (map(tuple, x) for x in held or ([], []))
-        facts, reports, due = judge([*facts, *new], now)
-        before = set(before)
+        facts, before = held or ([], [])
+        facts, reports, due = judge([*map(tuple, facts), *new], now)
+        before = set(map(tuple, before))
         changes = [(*r, -1) for r in sorted(before - reports)] + [(*r, 1) for r in sorted(reports - before)]
         return changes, [facts, sorted(reports)], due
 
