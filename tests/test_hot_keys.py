@@ -3,6 +3,7 @@
 import inspect
 import re
 
+import duckdb
 import pytest
 
 from tests.compare import assert_same, duck_frame
@@ -59,3 +60,20 @@ def test_daily_facts_of_large_feeds_are_compared_in_more_tasks(spark, sf001, mon
     reports.shop_daily_report(spark, sf001).explain()
     tasks = [int(n) for n in re.findall(r"hashpartitioning\(day.*?, measure.*?, value.*?, (\d+)\)", capsys.readouterr().out)]
     assert tasks and min(tasks) > 8
+
+
+@pytest.mark.parametrize("rows_per_bucket", [3, 1 << 20])
+def test_visits_of_repeated_and_empty_rows(spark, scratch, rows_per_bucket):
+    # Made up for this test: items and behaviour that are missing, rows that came twice, items seen in several parts of a visit.
+    rows = [(k, user, (None, 7, 8, 7, 9)[k % 5], 1, (None, "pv", "cart", "", "buy")[k * user % 5], 600 * k + 5000 * (k // (11 * user))) for user in (1, 2, 3) for k in range(100 * user, 100 * user + 40)]
+    frame = spark.createDataFrame(rows + rows[::3], "seq long, user_id long, item_id long, category_id int, behavior string, ts long")
+    frame.repartition(3).write.parquet(f"{scratch}/behaviors.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW behaviors AS SELECT * FROM read_parquet('{scratch}/behaviors.parquet/*.parquet')")
+    assert_same(reports.shop_visits(spark, scratch, rows_per_bucket=rows_per_bucket), con.execute(reports.SHOP_VISITS_SQL).df())
+
+
+def test_visits_are_added_up_before_they_are_shuffled(spark, sf001):
+    plan = reports.shop_visits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    first_by_visit = [part for part in plan.split("Exchange hashpartitioning(") if "_session#" in part.split(")")[0]][-1]
+    assert "Aggregate" in first_by_visit.split("Window")[0]

shop_visits: add visits up where their rows lie, before any further shuffle

Symptom: the job shuffled about seven times its input: every row once by user, again by visit and item, and again by visit.
Evidence: over 4,468,230 rows the last two shuffles moved 101 and 109 MB though 734,822 visits came out, and a side branch for users split over tasks read and scanned all 94 MB again to find none.
Fix: a user's rows already lie in one task, so a visit becomes one row there; only users split over tasks keep a row for each item. The side branch drops other users before it scans, and repeats are dropped in scan order instead of by a hash table.
Effect: at 1 GB of input CPU 749 -> 493 s, shuffle 3.35 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 286 -> 273 MB; at 6 GB of input CPU 3205 -> 1736 s, shuffle 20.89 -> 8.04 GB, spill 0.00 -> 0.00 GB, read 7.33 -> 7.33 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 906 -> 1023 MB; with hot keys, at 1 GB of input CPU 687 -> 466 s, shuffle 3.22 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 286 -> 273 MB.

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidepool.operators.keyed import DEFAULT_ROWS_PER_BUCKET, Running, bucketed, finish, running
+from tidepool.operators.keyed import ALL, BUCKET, DEFAULT_ROWS_PER_BUCKET, Running, bucketed, finish, running
 from tidepool.operators.lateness import UNIT, window_units
 
 MILLIS = 1000
@@ -68,18 +68,31 @@ def session_numbers(
     order: Sequence[str] = ("ts", "seq"),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     dedup_col: str | None = "seq",
+    ranges: bool = False,
 ) -> DataFrame:
     """Number each key's sessions (``_session``) and add each row's reach ``_end = ts + gap``.
 
     A row covers ``[ts, ts + gap)``; rows whose covers overlap or touch, directly or through
     others, share a session. In time order, a row starts a new session exactly when its time is
     past the largest reach of all earlier rows. Both steps are running aggregates over one shuffle.
+
+    With ``ranges``, rows keep ``_new`` (1 where a session starts) and their place in that shuffle: ``_hot`` keys are
+    split by ``_bucket``, all others lie whole in one task, where they can be aggregated without another shuffle.
     """
-    b = bucketed(df.withColumn("_end", F.col(ts_col) + gap), keys, ts_col, rows_per_bucket, dedup_col)
+    b = bucketed(df, keys, ts_col, rows_per_bucket, dedup_col=None)
+    # The flag is the same for all rows of a key. As part of the key it lets the second scan's side branch, which
+    # needs hot keys only, leave out the others before the first scan instead of after it.
+    keys = [*(keys or [ALL]), "_hot"]
+    if dedup_col:
+        # Repeats are equal in every column, so in the scan's order they follow each other: no hash table of all rows.
+        row = F.struct(*df.columns)
+        before = F.lag(row).over(Window.partitionBy(*keys, BUCKET).orderBy(*order))
+        b = b.withColumn("_again", before.eqNullSafe(row)).where(~F.col("_again")).drop("_again")
+    b = b.withColumn("_end", F.col(ts_col) + gap)
     r = running(b, keys, list(order), [Running("_reach", "max", F.col("_end"), exclusive=True)], prepared=True)
     r = r.withColumn("_new", (F.col("_reach").isNull() | (F.col(ts_col) > F.col("_reach"))).cast("long"))
-    r = running(r, keys, list(order), [Running("_session", "sum", F.col("_new"))], prepared=True)
-    return finish(r).drop("_reach", "_new")
+    r = running(r, keys, list(order), [Running("_session", "sum", F.col("_new"))], prepared=True).drop("_reach")
+    return r if ranges else finish(r).drop("_new")
 
 
 def sessions(

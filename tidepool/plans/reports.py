@@ -107,16 +107,24 @@ FROM d
 def shop_visits(spark: SparkSession, tables_dir: str, gap: int = 1800, rows_per_bucket: int = RPB) -> DataFrame:
     """Visits of each user, ended by more than ``gap`` seconds of silence, and how far they led towards a purchase."""
     rows = read_table(spark, tables_dir, "behaviors").select("seq", "user_id", "item_id", "behavior", "ts")
-    numbered = session_numbers(rows, ["user_id"], "ts", F.lit(gap).cast("long"), rows_per_bucket=rows_per_bucket)
+    numbered = session_numbers(rows, ["user_id"], "ts", F.lit(gap).cast("long"), rows_per_bucket=rows_per_bucket, ranges=True)
     visit, n = ["user_id", "_session"], rows.count()
-    # First a row for each item of a visit, so that a crawler's endless visit is not read by one task.
-    items = spread(numbered.select(*visit, "item_id", "seq", "behavior", "ts"), [*visit, "item_id"], n).groupBy(*visit, "item_id").agg(
-        F.min(F.struct("ts", "seq")).alias("first"), F.max("ts").alias("end_ts"), F.count("*").alias("events"),
-        F.max(F.col("behavior") == "buy").alias("bought"), F.max(F.col("behavior") == "cart").alias("carted"))
-    outcome = F.when(F.max("bought"), "bought").when(F.max("carted"), "carted").otherwise("browsed")
-    return spread(items, visit, n).groupBy(*visit).agg(
-        F.min("first.ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("events").alias("events"), F.count("item_id").alias("items"),
-        F.min_by("item_id", "first").alias("entry_item_id"), outcome.alias("outcome")).drop("_session")
+
+    def merged(parts: DataFrame, by: list[str], items: Column) -> DataFrame:
+        return parts.groupBy(*by).agg(
+            F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.sum("events").alias("events"), items.alias("items"),
+            F.max("entry_item_id").alias("entry_item_id"), F.max("bought").alias("bought"), F.max("carted").alias("carted"))
+
+    # Before the next shuffle a visit is one row. Only visits of users split over tasks keep a row for each item, as an item
+    # may come in several parts; those meet by item first, so that a crawler's endless visit is not read by one task.
+    place, item = [*visit, "_hot", "_bucket"], F.col("item_id")
+    other = F.coalesce(item != F.lag(item).over(Window.partitionBy(*place).orderBy(item)), item.isNotNull())
+    parts = numbered.withColumns({"other": other, "part": F.when(F.col("_hot"), item)}).groupBy(*place, "part").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("events"), F.count_if("other").alias("items"),
+        F.max(F.when(F.col("_new") == 1, item)).alias("entry_item_id"), F.max(F.col("behavior") == "buy").alias("bought"), F.max(F.col("behavior") == "cart").alias("carted"))
+    parts = merged(spread(parts, [*visit, "part"], n), [*visit, "part"], F.max("items"))
+    outcome = F.when(F.col("bought"), "bought").when(F.col("carted"), "carted").otherwise("browsed")
+    return merged(spread(parts, visit, n), visit, F.sum("items")).select("user_id", "start_ts", "end_ts", "events", "items", "entry_item_id", outcome.alias("outcome"))
 
 
 SHOP_VISITS_SQL = """
