@@ -5,10 +5,12 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck_frame
 from tests.test_oracles import CASES
 from tidepool.operators import keyed
+from tidepool.operators.joins import near_buckets
 from tidepool.operators.keyed import split_hot_keys
 from tidepool.plans import patterns, reports
 
@@ -77,3 +79,30 @@ def test_visits_are_added_up_before_they_are_shuffled(spark, sf001):
     plan = reports.shop_visits(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     first_by_visit = [part for part in plan.split("Exchange hashpartitioning(") if "_session#" in part.split(")")[0]][-1]
     assert "Aggregate" in first_by_visit.split("Window")[0]
+
+
+@pytest.mark.parametrize("rows_per_bucket", [3, 1 << 20])
+@pytest.mark.parametrize("job, sql", [(patterns.pattern_until, patterns.PATTERN_UNTIL_SQL), (patterns.pattern_times_range, patterns.PATTERN_TIMES_RANGE_SQL)])
+def test_pairs_across_minutes_and_ranges(spark, scratch, job, sql, rows_per_bucket):
+    # Made up for this test: views in the same second, around full minutes and exactly a minute apart, rows that came twice.
+    kinds, steps = ("pv", "pv", "fav", "pv", None, "pv", "cart"), (0, 1, 29, 0, 31, 59, 60, 61, 3, 500)
+    rows, ts = [], 0
+    for k in range(480):
+        ts += steps[k * k // 3 % 10] if k % 80 else 1000
+        rows.append((k, k // 80, None, kinds[k % 7], ts))
+    frame = spark.createDataFrame(rows + rows[::4], "seq long, user_id long, item_id long, behavior string, ts long")
+    frame.repartition(3).write.parquet(f"{scratch}/behaviors.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW behaviors AS SELECT * FROM read_parquet('{scratch}/behaviors.parquet/*.parquet')")
+    want = con.execute(sql).df()
+    assert len(want) > 100
+    assert_same(job(spark, scratch, rows_per_bucket=rows_per_bucket), want)
+
+
+def test_only_views_with_others_near_are_paired(spark):
+    # Made up for this test: (user, cut, ts); minutes begin at multiples of 60.
+    rows = [(1, False, t) for t in (10, 100, 170, 185, 200, 400)] + [(2, True, t) for t in (70, 300)]
+    frame = spark.createDataFrame(rows, "user long, cut boolean, ts long")
+    found = near_buckets(frame, ["user"], "ts", ["ts"], 60, cut=F.col("cut")).collect()
+    assert {(r.user, r.ts): sorted(r._near_in) for r in found} == {
+        (1, 10): [], (1, 100): [], (1, 170): [2], (1, 185): [2, 3], (1, 200): [2, 3], (1, 400): [], (2, 70): [0, 1], (2, 300): [5]}

pattern_until: shuffle only views that have others near, once for both join sides

Symptom: finding runs of page views shuffled more than six times the input.
Evidence: over 4,468,230 rows the scan by user ran twice, once for each side of the join, and sent 3,944,294 and 7,888,588 rows (83 and 154 MB) to it, though views without another one within a minute can't match.
Fix: after the scan each view is marked with the minutes in which it can meet another, often none. Only those copies are shuffled, and both sides of the join read the same shuffle.
Effect: at 1 GB of input CPU 675 -> 629 s, shuffle 3.16 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 3125 -> 2662 s, shuffle 19.73 -> 8.79 GB, spill 0.00 -> 0.00 GB, read 5.05 -> 5.05 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 701 -> 617 s, shuffle 3.16 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import keyed
@@ -46,19 +46,42 @@ def spread_join(a: DataFrame, b: DataFrame, on: Sequence[str], rows: int) -> Dat
     return a.join(b, on)
 
 
+def near_buckets(rows: DataFrame, part: Sequence[str], ts_col: str, order: Sequence[str], within: int, cut: Column) -> DataFrame:
+    """Add ``_near_in``: the time buckets in which :func:`time_bucket_self_pairs` can find a pair with the row, often none.
+
+    ``part`` and ``order`` are those of an earlier scan, so this needs no shuffle. Where ``cut`` holds, a key goes on
+    in other parts, and what lies beyond an end counts as near.
+    """
+    ts, w = F.col(ts_col), Window.partitionBy(*part).orderBy(*order)
+    bucket = lambda at: F.floor(at / F.lit(max(1, within))).cast("long")
+    beyond = F.when(cut, ts)
+    out = rows.withColumns({"_before": F.lag(ts).over(w), "_after": F.coalesce(F.lead(ts).over(w), beyond)})
+    # The latest row of the earlier buckets stands before the first row of this one.
+    first = F.col("_before").isNull() | (bucket(F.col("_before")) < bucket(ts))
+    before = F.coalesce("_before", beyond)
+    earlier = F.last(F.when(first, before), ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    own = (F.col("_after") - ts < within) | (bucket(before) == bucket(ts))
+    found = F.array_compact(F.array(F.when(own, bucket(ts)), F.when(ts - earlier < within, bucket(ts) - 1)))
+    return out.withColumn("_near_in", found).drop("_before", "_after")
+
+
 def time_bucket_self_pairs(
     rows: DataFrame, keys: Sequence[str], ts_col: str, within: int, cols: Sequence[str], strict_order: Sequence[str], total: int = 0
 ) -> DataFrame:
     """Pairs (first, second) of rows with equal keys, second after first in ``strict_order`` and
     ``second.ts - first.ts < within``. Columns come out as ``first_<c>`` and ``second_<c>``.
     ``total``, the most rows there can be, sets the number of tasks of a large join.
+
+    With :func:`near_buckets`, only rows that have others near are shuffled, and once for both sides.
     """
-    width = max(1, within)
-    a = rows.select(*keys, *[F.col(c).alias("first_" + c) for c in cols], F.floor(F.col(ts_col) / F.lit(width)).cast("long").alias("_b"))
-    b0 = rows.select(*keys, *[F.col(c).alias("second_" + c) for c in cols], F.floor(F.col(ts_col) / F.lit(width)).cast("long").alias("_bb"))
-    b = b0.withColumn("_b", F.explode(F.array(F.col("_bb"), F.col("_bb") - 1))).drop("_bb")
-    # Each row is in two buckets of the second side.
-    joined = spread_join(a, b, [*keys, "_b"], 2 * total).drop("_b")
+    bucket = lambda at: F.floor(F.col(at) / F.lit(max(1, within))).cast("long")
+    own = bucket(ts_col)
+    first_in, second_in = [F.explode("_near_in")] * 2 if "_near_in" in rows.columns else [own, F.explode(F.array(own, own - 1))]
+    side = lambda name, buckets: rows.select(*keys, *[F.col(c).alias(f"{name}_{c}") for c in cols], buckets.alias("_b"))
+    # Each row is in up to two buckets.
+    joined = spread_join(side("first", first_in), side("second", second_in), [*keys, "_b"], 2 * total)
     after = F.struct(*[F.col("second_" + c) for c in strict_order]) > F.struct(*[F.col("first_" + c) for c in strict_order])
     close = F.col("second_" + ts_col) - F.col("first_" + ts_col) < within
-    return joined.where(after & close)
+    # Two rows may meet in two buckets; their pair belongs to that of the earlier one.
+    once = F.least(bucket("first_" + ts_col), bucket("second_" + ts_col)) == F.col("_b")
+    return joined.where(after & close & once).drop("_b")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.operators.joins import time_bucket_self_pairs
-from tidepool.operators.keyed import DEFAULT_ROWS_PER_BUCKET, Running, finish, running
+from tidepool.operators.joins import near_buckets, time_bucket_self_pairs
+from tidepool.operators.keyed import BUCKET, DEFAULT_ROWS_PER_BUCKET, Running, finish, running
 from tidepool.operators.patterns import first_later, nth, with_next
 from tidepool.sources.tables import read_table
 
@@ -173,15 +173,15 @@ SELECT user_id, seq AS first_seq, nseq AS second_seq FROM n WHERE nseq IS NOT NU
 """
 
 
-def _numbered_views(spark: SparkSession, tables_dir: str, rows_per_bucket: int) -> DataFrame:
-    """Page views with their number among the user's page views and their stop segment."""
+def _numbered_views(spark: SparkSession, tables_dir: str, within: int, rows_per_bucket: int) -> DataFrame:
+    """Page views with their number among the user's page views and their stop segment, and where others are near."""
     ev = events(spark, tables_dir)
     r = running(
         ev, KEY, ORDER,
         [Running("_a_no", "sum", is_(A).cast("long")), Running("_seg", "sum", F.coalesce(is_(STOP), F.lit(False)).cast("long"))],
         rows_per_bucket,
     )
-    return finish(r).where(is_(A))
+    return finish(near_buckets(r.where(is_(A)), [*KEY, BUCKET], "ts", ORDER, within, cut=F.col("_hot")))
 
 
 def _loop_pairs(views: DataFrame, within: int, seg: bool, total: int) -> DataFrame:
@@ -195,7 +195,7 @@ def _loop_pairs(views: DataFrame, within: int, seg: bool, total: int) -> DataFra
 
 def pattern_times_range(spark: SparkSession, tables_dir: str, within: int = 60, rows_per_bucket: int = RPB) -> DataFrame:
     """Runs of two or more page views (other events skipped) spanning less than ``within`` seconds."""
-    return _loop_pairs(_numbered_views(spark, tables_dir, rows_per_bucket), within, seg=False, total=events(spark, tables_dir).count())
+    return _loop_pairs(_numbered_views(spark, tables_dir, within, rows_per_bucket), within, seg=False, total=events(spark, tables_dir).count())
 
 
 PATTERN_TIMES_RANGE_SQL = f"""
@@ -207,7 +207,7 @@ FROM a x JOIN a y ON x.user_id = y.user_id AND y.i > x.i AND y.ts - x.ts < 60
 
 def pattern_until(spark: SparkSession, tables_dir: str, within: int = 60, rows_per_bucket: int = RPB) -> DataFrame:
     """As :func:`pattern_times_range`, but a favourite event cuts the runs and belongs to none."""
-    return _loop_pairs(_numbered_views(spark, tables_dir, rows_per_bucket), within, seg=True, total=events(spark, tables_dir).count())
+    return _loop_pairs(_numbered_views(spark, tables_dir, within, rows_per_bucket), within, seg=True, total=events(spark, tables_dir).count())
 
 
 PATTERN_UNTIL_SQL = f"""
